@@ -61,14 +61,13 @@ def rolling_sum(x: Column, n: int, **kw) -> Column:
 
 def rolling_skew(x: Column, n: int, **kw) -> Column:
     """Unbiased (adjusted Fisher-Pearson) sample skewness, as pandas' ``rolling().skew()``."""
-    g1 = F.skewness(x)
-    return full(g1 * F.lit((n * (n - 1)) ** 0.5 / (n - 2)), x, n, **kw)
+    return full(F.skewness(x), x, n, **kw) * F.lit((n * (n - 1)) ** 0.5 / (n - 2))
 
 
 def rolling_kurt(x: Column, n: int, **kw) -> Column:
     """Unbiased sample excess kurtosis, as pandas' ``rolling().kurt()``."""
-    g2 = F.kurtosis(x)
-    return full((F.lit(n + 1) * g2 + 6) * F.lit((n - 1) / ((n - 2) * (n - 3))), x, n, **kw)
+    g2 = full(F.kurtosis(x), x, n, **kw)
+    return (F.lit(n + 1) * g2 + 6) * F.lit((n - 1) / ((n - 2) * (n - 3)))
 
 
 def lag(x: Column, k: int = 1, key: str = "ticker", order: str = "date") -> Column:
@@ -80,6 +79,17 @@ def safe_div(a: Column, b: Column) -> Column:
     return F.try_divide(a, b)
 
 
+def above(x: Column, bound: Column, rel: float = 1e-12) -> Column:
+    """``x > bound`` that treats a difference within floating rounding as a tie
+    (false), and a NULL side as false."""
+    return F.coalesce(x - bound > F.abs(bound) * rel, F.lit(False))
+
+
+def below(x: Column, bound: Column, rel: float = 1e-12) -> Column:
+    """``x < bound`` with the same tie and NULL handling as :func:`above`."""
+    return F.coalesce(bound - x > F.abs(bound) * rel, F.lit(False))
+
+
 def nan_to_null(x: Column) -> Column:
     """NaN and +/-inf become NULL, so comparisons and ``greatest`` behave."""
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
