@@ -70,6 +70,16 @@ def rolling_kurt(x: Column, n: int, **kw) -> Column:
     return (F.lit(n + 1) * g2 + 6) * F.lit((n - 1) / ((n - 2) * (n - 3)))
 
 
+def rolling_zscore(x: Column, n: int, rel: float = 1e-12, **kw) -> Column:
+    """``(x - mean) / (sample std + 1e-9)`` over a full window.
+
+    A window whose values are all equal gives 0: its deviation is exactly zero,
+    and rounding in the mean must not be blown up by the 1e-9 guard.
+    """
+    m, sd = rolling_mean(x, n, **kw), rolling_std(x, n, **kw)
+    return F.when(sd <= F.abs(m) * rel, F.lit(0.0)).otherwise((x - m) / (sd + EPS))
+
+
 def lag(x: Column, k: int = 1, key: str = "ticker", order: str = "date") -> Column:
     return F.lag(x, k).over(series(key, order))
 

@@ -131,7 +131,7 @@ def volume_features(bars: DataFrame, periods=VOLUME_PERIODS, ratio_window: int =
     step3 = step2.select(
         "*",
         *[W.rolling_mean(obv, n).alias(f"_obv_sma_{n}") for n in periods],
-        *[((obv - W.rolling_mean(obv, n)) / (W.rolling_std(obv, n) + EPS)).alias(f"obv_z_{n}") for n in periods],
+        *[W.rolling_zscore(obv, n).alias(f"obv_z_{n}") for n in periods],
     )
     mom = []
     for n in periods:
@@ -181,7 +181,7 @@ def return_statistics(bars: DataFrame, periods=STAT_PERIODS, vol_window: int = 2
         *[W.rolling_skew(r, n).alias(f"skew_{n}") for n in periods],
         *[W.rolling_kurt(r, n).alias(f"kurt_{n}") for n in periods],
         (W.rolling_std(r, vol_window) * math.sqrt(252)).alias(f"hist_vol_{vol_window}"),
-        ((c - W.rolling_mean(c, z_window)) / (W.rolling_std(c, z_window) + EPS)).alias(f"zscore_{z_window}"),
+        W.rolling_zscore(c, z_window).alias(f"zscore_{z_window}"),
         _prev(r, ac_lag).alias("_r_lag"),
         F.count(r).over(W.trailing(ac_window)).alias("_r_n"),
     )
@@ -253,8 +253,7 @@ def flow_indicators(bars: DataFrame, cci_window: int = 20, mfi_window: int = 14,
         F.when(F.col("_pvt").isNotNull(), F.sum("_pvt").over(W.cumulative())).alias("pvt"),
     )
     p = F.col("pvt")
-    step4 = step3.select("*", ((p - W.rolling_mean(p, pvt_window)) / (W.rolling_std(p, pvt_window) + EPS))
-                         .alias(f"pvt_z_{pvt_window}"))
+    step4 = step3.select("*", W.rolling_zscore(p, pvt_window).alias(f"pvt_z_{pvt_window}"))
     return step4.drop("_tp", "_pos", "_neg", "_ad", "_pvt")
 
 
