@@ -30,7 +30,10 @@ STAT_PERIODS = (7, 14, 21)
 MOMENTUM_PERIODS = (3, 5, 7, 10, 14, 21, 30, 60, 100)
 ROC_PERIODS = (5, 10, 20)
 
-c, o, h, l, v = (F.col(x) for x in ("close", "open", "high", "low", "volume"))
+
+
+def _bar_cols() -> tuple[Column, Column, Column, Column, Column]:
+    return tuple(F.col(x) for x in ("close", "open", "high", "low", "volume"))
 
 
 def _prev(x: Column, k: int = 1) -> Column:
@@ -45,6 +48,7 @@ def _row_number() -> Column:
 
 def moving_averages(bars: DataFrame, periods=SMA_PERIODS) -> DataFrame:
     """``sma_n`` of the close and the distance of open, high, low and close from it."""
+    c, o, h, l, v = _bar_cols()
     with_sma = bars.select("*", *[W.rolling_mean(c, n).alias(f"sma_{n}") for n in periods])
     dist = []
     for n in periods:
@@ -78,6 +82,7 @@ def sma_crosses(with_sma: DataFrame, pairs=CROSS_PAIRS) -> DataFrame:
 def range_oscillators(bars: DataFrame, k: int = 14, d: int = 3, smooth_k: int = 3,
                       williams=WILLIAMS_PERIODS) -> DataFrame:
     """Stochastic %K/%D and Williams %R over trailing high-low ranges."""
+    c, o, h, l, v = _bar_cols()
     lo, hi = W.rolling_min(l, k), W.rolling_max(h, k)
     raw = F.try_divide(100 * (c - lo), hi - lo)
     wr = [F.try_divide(-100 * (W.rolling_max(h, n) - c), W.rolling_max(h, n) - W.rolling_min(l, n)).alias(f"williams_r_{n}")
@@ -90,6 +95,7 @@ def range_oscillators(bars: DataFrame, k: int = 14, d: int = 3, smooth_k: int =
 
 def bollinger(bars: DataFrame, n: int = 20, k: float = 2.0) -> DataFrame:
     """Bollinger bands (population sigma) with bandwidth, width, %B and breakout flags."""
+    c, o, h, l, v = _bar_cols()
     step1 = bars.select("*", W.rolling_mean(c, n).alias(f"bb_mid_{n}"), W.rolling_pop_std(c, n).alias("_bb_sd"))
     mid, sd = F.col(f"bb_mid_{n}"), F.col("_bb_sd")
     step2 = step1.select("*", (mid + k * sd).alias(f"bb_upper_{n}"), (mid - k * sd).alias(f"bb_lower_{n}"))
@@ -109,6 +115,7 @@ def bollinger(bars: DataFrame, n: int = 20, k: float = 2.0) -> DataFrame:
 def volume_features(bars: DataFrame, periods=VOLUME_PERIODS, ratio_window: int = 20) -> DataFrame:
     """Relative volume and turnover, on-balance volume with its z-score and momentum,
     and the up-day / down-day volume ratio."""
+    c, o, h, l, v = _bar_cols()
     rn = _row_number()
     move = c - _prev(c)
     obv_term = F.when(rn == 1, v).otherwise(F.signum(move) * v)
@@ -146,6 +153,7 @@ def volume_features(bars: DataFrame, periods=VOLUME_PERIODS, ratio_window: int =
 def candle_features(bars: DataFrame, rel_volume_window: int = 20) -> DataFrame:
     """Bar shape relative to the close, overnight gap, range expansion and the
     volume-weighted intraday move."""
+    c, o, h, l, v = _bar_cols()
     ce = c + EPS
     pc = _prev(c)
     return bars.select(
@@ -171,6 +179,7 @@ def return_statistics(bars: DataFrame, periods=STAT_PERIODS, vol_window: int = 2
                       ac_window: int = 10, ac_lag: int = 5) -> DataFrame:
     """Simple and log returns, rolling close dispersion, skew and kurtosis of log
     returns, historical volatility, close z-score and in-window autocorrelation."""
+    c, o, h, l, v = _bar_cols()
     pc = _prev(c)
     step1 = bars.select("*", (F.try_divide(c, pc) - 1).alias("ret"), F.ln(F.try_divide(c, pc)).alias("log_ret"))
     r = F.col("log_ret")
@@ -195,6 +204,7 @@ def momentum_features(bars: DataFrame, periods=MOMENTUM_PERIODS, roc_periods=ROC
                       slope_window: int = 20, rank_period: int = 5) -> DataFrame:
     """Momentum, rate of change, momentum Sharpe, normalised regression slope and the
     cross-sectional momentum rank."""
+    c, o, h, l, v = _bar_cols()
     pc = _prev(c)
     step1 = bars.select("*", F.ln(F.try_divide(c, pc)).alias("_log_ret"), _row_number().alias("_rn"))
     r = F.col("_log_ret")
@@ -225,6 +235,7 @@ def cross_sectional_rank(df: DataFrame, col: str, out: str, by: str = "date") ->
 def flow_indicators(bars: DataFrame, cci_window: int = 20, mfi_window: int = 14, pvt_window: int = 50) -> DataFrame:
     """Commodity channel index, money flow index, accumulation/distribution line and
     price-volume trend with its z-score."""
+    c, o, h, l, v = _bar_cols()
     tp = (h + l + c) / 3
     pc = _prev(c)
     step1 = bars.select("*", tp.alias("_tp"))
