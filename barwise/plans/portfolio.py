@@ -19,13 +19,18 @@ def target_weights(spark: SparkSession, root: str) -> DataFrame:
     return pf.carry_weights(pf.equal_weights(signals), bars, cal, clean.last_trading_dates(bars))
 
 
-def portfolio_returns(spark: SparkSession, root: str, fee: float = 0.005, cash: float = 1_000_000.0) -> DataFrame:
+def backtest(spark: SparkSession, root: str, fee: float = 0.005, cash: float = 1_000_000.0) -> DataFrame:
+    """Daily ``ret``, ``equity``, ``turnover`` and gross exposure per strategy."""
     bars = panel.bars(spark, root)
     cal = pf.trading_calendar(bars)
     returns = pf.ticker_returns(panel.normalized(spark, root))
     return pf.rebalanced_returns(target_weights(spark, root), returns, cal, fee, cash)
 
 
+def portfolio_returns(spark: SparkSession, root: str, fee: float = 0.005, cash: float = 1_000_000.0) -> DataFrame:
+    return backtest(spark, root, fee, cash).select("strategy", "date", "ret", "equity")
+
+
 def drawdowns(spark: SparkSession, root: str) -> DataFrame:
     return pf.drawdowns(portfolio_returns(spark, root))
 
@@ -175,3 +180,44 @@ r AS (SELECT strategy, date, CAST(row_number() OVER (PARTITION BY strategy, date
              AS rank, ticker, weight FROM tw WHERE weight > 0)
 SELECT * FROM r WHERE rank <= 10
 """
+
+
+def performance_report(spark: SparkSession, root: str, fee: float = 0.005, cash: float = 1_000_000.0) -> DataFrame:
+    """All report statistics, one wide row per strategy."""
+    from barwise.operators import report
+    norm = panel.normalized(spark, root)
+    return report.performance_report(backtest(spark, root, fee, cash), target_weights(spark, root),
+                                     norm.select("ticker", "date", "close"), pf.ticker_returns(norm), fee, cash)
+
+
+def strategy_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report as ``(strategy, metric, value)`` text rows, the layout of the landed report files."""
+    from barwise.sources.reports import metric_rows
+    return metric_rows(performance_report(spark, root))
+
+
+def write_strategy_reports(spark: SparkSession, root: str, out: str) -> None:
+    """Write one CSV report per strategy under ``out``."""
+    from barwise.sources.reports import write_reports
+    write_reports(strategy_report(spark, root), out)
+
+
+def compare_reports(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    from barwise.sources.reports import best_reports, typed_reports
+    return best_reports(typed_reports(read_table(spark, root, "strategy_report_rows")), k)
+
+
+COMPARE_REPORTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (report_file, line_no) * FROM strategy_report_rows),
+w AS (SELECT report_file, max(CASE WHEN metric = 'Total Return [%]' THEN value END) AS tr,
+             max(CASE WHEN metric = 'Sharpe Ratio' THEN value END) AS sh,
+             max(CASE WHEN metric = 'Max Drawdown [%]' THEN value END) AS md,
+             max(CASE WHEN metric = 'Period' THEN value END) AS pd FROM r GROUP BY report_file),
+t AS (SELECT regexp_replace(report_file, '\\.csv$', '') AS strategy,
+             CASE WHEN lower(trim(tr)) IN ('nan', '-nan', '+nan') THEN NULL ELSE TRY_CAST(trim(tr) AS DOUBLE) END AS total_return,
+             CASE WHEN lower(trim(sh)) IN ('nan', '-nan', '+nan') THEN NULL ELSE TRY_CAST(trim(sh) AS DOUBLE) END AS sharpe,
+             CASE WHEN lower(trim(md)) IN ('nan', '-nan', '+nan') THEN NULL ELSE TRY_CAST(trim(md) AS DOUBLE) END AS max_drawdown,
+             TRY_CAST(nullif(regexp_extract(pd, '^\\s*(-?[0-9]+) days', 1), '') AS INTEGER) AS period_days FROM w),
+k AS (SELECT CAST(row_number() OVER (ORDER BY total_return DESC NULLS LAST, strategy) AS INTEGER) AS rank, * FROM t)
+SELECT * FROM k WHERE rank <= 3
+"""
