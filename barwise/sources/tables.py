@@ -101,3 +101,20 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return True
+
+
+def stream_table(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A landed table read as a stream with its declared schema.
+
+    ``path`` is a landing folder, or a single file; a single file is read by
+    watching its folder with a file-name filter.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)
