@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,15 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written state.
 
     It comes from ``spark.checkpoint.dir`` (or a checkpoint directory set on the
-    context).  Jobs never invent a machine-local folder: when nothing is
-    configured they fail loudly, so a cluster run cannot silently write state to
-    an executor's local disk.
+    context).  Only a single-machine ``local`` session without one gets its own
+    temporary folder; on a cluster an unset root fails loudly, so state is never
+    written to one executor's local disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job state")
+        root = tempfile.mkdtemp(prefix="barwise-state-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
