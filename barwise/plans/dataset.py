@@ -10,6 +10,7 @@ rank shuffles by date.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barwise.operators import clean
@@ -17,6 +18,7 @@ from barwise.operators import features as fx
 from barwise.operators import labels as lb
 from barwise.operators.recursive import series_kernel
 from barwise.plans import panel
+from barwise.sources import market
 from barwise.plans.labels import EMA_OUTPUTS, KAMA_OUTPUTS, WILDER_OUTPUTS
 
 # Headline columns of each feature family, in family order.
@@ -66,3 +68,24 @@ def all_features(spark: SparkSession, root: str, horizons=lb.HORIZONS) -> DataFr
 def feature_panel(spark: SparkSession, root: str) -> DataFrame:
     """Bars, the headline feature columns and the headline labels (the diagnostics input)."""
     return all_features(spark, root).select(*BAR_COLUMNS, *HEADLINE_FEATURES, *HEADLINE_LABELS)
+
+
+WARMUP_ROWS = 200
+
+
+def feature_table(spark: SparkSession, root: str, warmup: int = WARMUP_ROWS) -> DataFrame:
+    """The training table: every feature and label per bar, each ticker's first
+    ``warmup`` rows and rows with a missing or non-finite value dropped, and
+    features on the feature deny list removed.
+
+    The deny list is a handful of names; it is read on the driver to decide
+    which columns exist, which the plan needs before it runs.
+    """
+    df = all_features(spark, root)
+    names = market.deny_names(panel.deny_lists(spark, root), "feature_exclude")
+    # Feature names are lower snake case, so a listed name matches regardless of case and padding.
+    deny = {r[0].strip().lower() for r in names.collect()}
+    df = df.drop(*[c for c in df.columns if c in deny and c not in BAR_COLUMNS])
+    rank = F.row_number().over(Window.partitionBy("ticker").orderBy("date"))
+    df = df.withColumn("_rn", rank).filter(F.col("_rn") > warmup).drop("_rn")
+    return df.dropna()

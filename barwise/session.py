@@ -57,3 +57,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_state_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/barwise/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used before iterative work (model folds, several reports over one table):
+    the long lineage is cut, and a lost executor re-reads the checkpoint instead
+    of recomputing every window above it.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
