@@ -104,9 +104,11 @@ def assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
 
 
-def boosted_estimator(seed: int = 42, trees: int = 100, depth: int = 10):
+def boosted_estimator(seed: int = 42, trees: int = 100, depth: int = 10, min_leaf: int = 20):
+    """One-vs-rest gradient-boosted trees; a leaf keeps at least ``min_leaf`` rows,
+    the usual default of leaf-wise boosting libraries."""
     base = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, weightCol="weight", labelCol="label",
-                         featuresCol="features", cacheNodeIds=True)
+                         featuresCol="features", minInstancesPerNode=min_leaf, maxMemoryInMB=1024)
     return OneVsRest(classifier=base, labelCol="label", featuresCol="features", weightCol="weight", parallelism=3)
 
 
@@ -245,5 +247,5 @@ def logistic(penalty: str, n_train: int, c: float = 1.0, l1_ratio: float = 0.5)
     """Binary logistic regression with the penalty scaled like ``C`` on the summed loss."""
     reg = 0.0 if penalty == "none" else 1.0 / (c * n_train)
     mix = {"none": 0.0, "l1": 1.0, "l2": 0.0, "elasticnet": l1_ratio}[penalty]
-    return LogisticRegression(regParam=reg, elasticNetParam=mix, standardization=False, maxIter=200,
+    return LogisticRegression(regParam=reg, elasticNetParam=mix, standardization=False, maxIter=100, tol=1e-4,
                               labelCol="label", featuresCol="features", family="binomial")

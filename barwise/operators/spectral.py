@@ -102,15 +102,17 @@ def wavelet_features(bars: DataFrame, length: int = SEGMENT, step: int = STEP) -
 STL_COLUMNS = ["stl_trend", "stl_seasonal", "stl_resid"]
 
 
-def _loess(y: np.ndarray, w: np.ndarray, span: int) -> np.ndarray:
-    """Locally linear tricube-weighted fit of each row of ``y`` at every position."""
+def _loess(y: np.ndarray, w: np.ndarray, span: int, at: np.ndarray | None = None) -> np.ndarray:
+    """Locally linear tricube-weighted fit of each row of ``y`` (observed at
+    0..n-1) evaluated at positions ``at`` (default: every observation)."""
     b, n = y.shape
     t = np.arange(n, dtype=float)
+    at = t if at is None else np.asarray(at, dtype=float)
     q = min(span, n)
-    out = np.empty_like(y)
-    for i in range(n):
+    out = np.empty((b, len(at)))
+    for col, i in enumerate(at):
         dist = np.abs(t - i)
-        h = np.sort(dist)[q - 1] * max(1.0, span / n)
+        h = np.sort(dist)[q - 1] + max(0.0, (span - n) / 2.0)
         u = np.clip(dist / max(h, 1e-12), 0.0, 1.0)
         k = (1 - u ** 3) ** 3 * w
         sw = k.sum(axis=1)
@@ -119,20 +121,27 @@ def _loess(y: np.ndarray, w: np.ndarray, span: int) -> np.ndarray:
         stt = (k * t * t).sum(axis=1)
         sty = (k * t * y).sum(axis=1)
         den = sw * stt - st * st
-        slope = np.where(np.abs(den) > 1e-12, (sw * sty - st * sy) / np.where(den == 0, 1, den), 0.0)
-        icpt = np.where(sw > 0, (sy - slope * st) / np.where(sw == 0, 1, sw), 0.0)
-        out[:, i] = icpt + slope * i
+        ok = np.abs(den) > 1e-12 * np.maximum(sw * stt, 1e-300)
+        slope = np.where(ok, (sw * sty - st * sy) / np.where(ok, den, 1.0), 0.0)
+        icpt = np.where(sw > 0, (sy - slope * st) / np.where(sw > 0, sw, 1.0), 0.0)
+        out[:, col] = icpt + slope * i
     return out
 
 
+def _moving_average(x: np.ndarray, k: int) -> np.ndarray:
+    c = np.cumsum(np.pad(x, ((0, 0), (1, 0))), axis=1)
+    return (c[:, k:] - c[:, :-k]) / k
+
+
 def stl_decompose(y: np.ndarray, period: int = 14, robust_iter: int = 2, inner_iter: int = 2):
     """Robust seasonal-trend decomposition by LOESS of a batch of equal-length series.
 
-    Inner loop: detrend, smooth each cycle-subseries, remove its low-pass
-    part, then smooth the deseasonalised series for the trend.  Outer loop:
-    bisquare robustness weights from the residuals.  Spans follow the usual
-    defaults (seasonal 7, trend the next odd integer above
-    1.5 period / (1 - 1.5/7), low-pass the next odd integer above period).
+    Inner loop: smooth each cycle-subseries of the detrended series (extended
+    by one period at both ends), remove its low-pass part (moving averages of
+    period, period and 3, then LOESS), and smooth the deseasonalised series for
+    the trend.  Outer loop: bisquare robustness weights from the residuals.
+    Spans are the usual defaults: seasonal 7, trend the next odd integer above
+    1.5 period / (1 - 1.5/7), low-pass the next odd integer above period.
     """
     b, n = y.shape
     ns = 7
@@ -145,12 +154,15 @@ def stl_decompose(y: np.ndarray, period: int = 14, robust_iter: int = 2, inner_i
     for _ in range(robust_iter + 1):
         for _ in range(inner_iter):
             detr = y - trend
-            cyc = np.zeros_like(y)
+            ext = np.zeros((b, n + 2 * period))
             for p in range(period):
                 idx = np.arange(p, n, period)
-                cyc[:, idx] = _loess(detr[:, idx], rw[:, idx], ns)
-            low = _loess(cyc, np.ones_like(cyc), nl)
-            seasonal = cyc - low
+                m = len(idx)
+                fit = _loess(detr[:, idx], rw[:, idx], ns, at=np.arange(-1, m + 1))
+                ext[:, p + period * np.arange(m + 2)] = fit
+            low = _moving_average(_moving_average(_moving_average(ext, period), period), 3)
+            low = _loess(low, np.ones_like(low), nl)
+            seasonal = ext[:, period:period + n] - low
             trend = _loess(y - seasonal, rw, nt)
         resid = y - trend - seasonal
         h = 6 * np.median(np.abs(resid), axis=1, keepdims=True)

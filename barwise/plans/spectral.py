@@ -1,9 +1,11 @@
-"""Spectral and decomposition features of 128-close segments taken every fifth bar."""
+"""Spectral and decomposition features of 128-close segments taken every fifth bar,
+and rolling ARIMA forecasts of the close."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwise.operators import forecast as fc
 from barwise.operators import spectral as sp
 from barwise.plans import panel
 from barwise.plans.panel import NORMALIZED_SQL
@@ -21,6 +23,10 @@ def stl_features(spark: SparkSession, root: str) -> DataFrame:
     return sp.stl_features(panel.normalized(spark, root))
 
 
+def rolling_arima_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return fc.rolling_arima_forecast(panel.normalized(spark, root))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _MAGS = ", ".join(
