@@ -3,14 +3,18 @@ out-of-fold predictions, meta-labelling and ensemble voting."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.operators import clean
 from barwise.operators import models as md
-from barwise.plans import dataset, labels
+from barwise.operators import portfolio as pf
+from barwise.plans import dataset, labels, panel
 from barwise.plans.dataset import HEADLINE_FEATURES
 from barwise.plans.labels import TRIPLE_BARRIER_LABELS_SQL
 from barwise.session import fresh_state_dir, materialize
@@ -225,3 +229,71 @@ HOLDOUT_SPLIT_SQL = f"""
 WITH {_LABELS}, c AS (SELECT CAST(max(date) - INTERVAL 2 MONTH AS DATE) AS cut FROM lab)
 SELECT ticker, date, CASE WHEN date >= cut THEN 'test' ELSE 'train' END AS role FROM lab, c
 """
+
+
+# ---------------------------------------------------------------- model-driven signals
+
+def weekly_signal_dates(bars: DataFrame, first_year: int = 2016) -> DataFrame:
+    """The last trading date of every calendar week from ``first_year``."""
+    days = bars.select("date").distinct()
+    return (days.groupBy(F.date_trunc("week", F.col("date").cast("timestamp")).alias("w"))
+            .agg(F.max("date").alias("signal_date"))
+            .filter(F.year("signal_date") >= first_year).select("signal_date"))
+
+
+def signal_forest():
+    """The default signal model: a balanced forest of 50 trees of depth up to 6 with
+    leaves of at least 20 rows, small enough to refit many times."""
+    return md.RandomForestClassifier(numTrees=50, maxDepth=6, minInstancesPerNode=20, seed=42, weightCol="weight",
+                                     labelCol="label", featuresCol="features")
+
+
+def model_signals(spark: SparkSession, root: str, refit_weeks: int = 26, embargo_days: int = 15,
+                  threads: int = 8, make_estimator=signal_forest) -> DataFrame:
+    """``strategy, signal_date, ticker, signal`` from a balanced classifier refitted
+    every ``refit_weeks`` signal dates on rows labelled before the refit.
+
+    A training row must be dated ``embargo_days`` before the refit, so the
+    10-bar label horizon of every training row has closed by then.  Refits are
+    independent and run concurrently.
+    """
+    data = training_rows(spark, root)
+    feats = md.feature_columns(data)
+    weekly = weekly_signal_dates(panel.bars(spark, root))
+    # The refit calendar is one date per quarter or so: a handful of rows on the driver.
+    dates = [r[0] for r in weekly.orderBy("signal_date").collect()]
+    refits = dates[::refit_weeks]
+    spans = list(zip(refits, refits[1:] + [None]))
+    base = data.withColumn("label", md.class_index(F.col(md.TARGET)))
+    weekly_rows = base.join(F.broadcast(weekly.withColumnRenamed("signal_date", "date")), "date", "left_semi")
+
+    def one(span):
+        start, end = span
+        train = base.filter(F.col("date") < F.date_sub(F.lit(start), embargo_days))
+        if train.select("label").distinct().count() < 2:
+            return None
+        test = weekly_rows.filter(F.col("date") >= F.lit(start))
+        if end is not None:
+            test = test.filter(F.col("date") < F.lit(end))
+        model = Pipeline(stages=[md.assembler(feats), make_estimator()]).fit(md.with_balanced_weights(train))
+        return model.transform(test).select(
+            F.lit("random_forest").alias("strategy"), F.col("date").alias("signal_date"), "ticker",
+            (F.col("prediction") - 1).cast("int").alias("signal"))
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        parts = [p for p in pool.map(one, spans) if p is not None]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def model_signal_backtest(spark: SparkSession, root: str, fee: float = 0.005, cash: float = 1_000_000.0) -> DataFrame:
+    """Daily return and equity of the long-only book built from the model's weekly signals."""
+    signals = materialize(model_signals(spark, root))
+    bars = panel.bars(spark, root)
+    cal = pf.trading_calendar(bars)
+    weights = pf.carry_weights(pf.equal_weights(pf.clean_signals(signals, cal)), bars, cal,
+                               clean.last_trading_dates(bars))
+    returns = pf.ticker_returns(panel.normalized(spark, root))
+    return pf.rebalanced_returns(weights, returns, cal, fee, cash).select("strategy", "date", "ret", "equity")
