@@ -249,3 +249,80 @@ def logistic(penalty: str, n_train: int, c: float = 1.0, l1_ratio: float = 0.5)
     mix = {"none": 0.0, "l1": 1.0, "l2": 0.0, "elasticnet": l1_ratio}[penalty]
     return LogisticRegression(regParam=reg, elasticNetParam=mix, standardization=False, maxIter=100, tol=1e-4,
                               labelCol="label", featuresCol="features", family="binomial")
+
+
+# ---------------------------------------------------------------- evaluation tables
+
+def classification_report(pred: DataFrame, label: str = TARGET, predicted: str = "pred", by: list[str] | None = None,
+                          classes=CLASSES) -> DataFrame:
+    """Per class precision, recall, F1 and support, then macro and weighted means and
+    accuracy, per group ``by``.  An empty denominator gives 0.
+
+    One aggregation pass: each class's counts are conditional sums, so the rows
+    are never exploded per class.
+    """
+    by = by or []
+    y, p = F.col(label), F.col(predicted)
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum((y == p).cast("long")).alias("hits")]
+    for c in classes:
+        k = str(c).replace("-", "m")
+        aggs += [F.sum(((y == c) & (p == c)).cast("long")).alias(f"tp_{k}"),
+                 F.sum((p == c).cast("long")).alias(f"pp_{k}"), F.sum((y == c).cast("long")).alias(f"sup_{k}")]
+    counts = pred.groupBy(*by).agg(*aggs)
+
+    def ratio(a, b):
+        return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
+
+    rows = []
+    for c in classes:
+        k = str(c).replace("-", "m")
+        prec, rec = ratio(F.col(f"tp_{k}"), F.col(f"pp_{k}")), ratio(F.col(f"tp_{k}"), F.col(f"sup_{k}"))
+        f1 = F.coalesce(F.try_divide(2 * prec * rec, prec + rec), F.lit(0.0))
+        rows.append(F.struct(F.lit(str(c)).alias("label"), prec.alias("precision"), rec.alias("recall"),
+                             f1.alias("f1"), F.col(f"sup_{k}").alias("support")))
+    per_class = counts.select(*by, "n", "hits", F.explode(F.array(*rows)).alias("r")).select(*by, "n", "hits", "r.*")
+    means = per_class.groupBy(*by).agg(
+        F.first("n").alias("n"), F.first("hits").alias("hits"),
+        F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"),
+        (F.sum(F.col("precision") * F.col("support")) / F.sum("support")).alias("wp"),
+        (F.sum(F.col("recall") * F.col("support")) / F.sum("support")).alias("wr"),
+        (F.sum(F.col("f1") * F.col("support")) / F.sum("support")).alias("wf"))
+    summary = means.select(*by, F.explode(F.array(
+        F.struct(F.lit("macro avg").alias("label"), F.col("mp").alias("precision"), F.col("mr").alias("recall"),
+                 F.col("mf").alias("f1"), F.col("n").alias("support")),
+        F.struct(F.lit("weighted avg").alias("label"), F.col("wp").alias("precision"), F.col("wr").alias("recall"),
+                 F.col("wf").alias("f1"), F.col("n").alias("support")),
+        F.struct(F.lit("accuracy").alias("label"), ratio(F.col("hits"), F.col("n")).alias("precision"),
+                 ratio(F.col("hits"), F.col("n")).alias("recall"), ratio(F.col("hits"), F.col("n")).alias("f1"),
+                 F.col("n").alias("support")))).alias("r")).select(*by, "r.*")
+    return per_class.drop("n", "hits").unionByName(summary)
+
+
+def threshold_metrics(pred: DataFrame, proba: str, label: str, cutoffs=(0.5, 0.6, 0.7, 0.8, 0.9)) -> DataFrame:
+    """Precision, recall, F1 and the number of positive calls of ``proba >= cutoff``
+    against a 0/1 ``label`` for each cutoff, from one pass of conditional sums."""
+    p, y = F.col(proba), F.col(label)
+    aggs = [F.sum((y == 1).cast("long")).alias("pos")]
+    for i, c in enumerate(cutoffs):
+        aggs += [F.sum(((p >= c) & (y == 1)).cast("long")).alias(f"tp{i}"), F.sum((p >= c).cast("long")).alias(f"pp{i}")]
+    counts = pred.agg(*aggs)
+    rows = []
+    for i, c in enumerate(cutoffs):
+        prec = F.coalesce(F.try_divide(F.col(f"tp{i}").cast("double"), F.col(f"pp{i}")), F.lit(0.0))
+        rec = F.coalesce(F.try_divide(F.col(f"tp{i}").cast("double"), F.col("pos")), F.lit(0.0))
+        rows.append(F.struct(F.lit(float(c)).alias("cutoff"), prec.alias("precision"), rec.alias("recall"),
+                             F.coalesce(F.try_divide(2 * prec * rec, prec + rec), F.lit(0.0)).alias("f1"),
+                             F.col(f"pp{i}").alias("calls")))
+    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def one_vs_rest_auc(scored: DataFrame, label: str = TARGET, classes=CLASSES,
+                    proba_cols=("p_sell", "p_hold", "p_buy")) -> dict:
+    """Area under ROC of each class against the rest and their mean (NULL when undefined)."""
+    out = {}
+    for c, col in zip(classes, proba_cols):
+        binary = scored.select((F.col(label) == c).cast("double").alias("y"), F.col(col).alias("s"))
+        out[c] = auc(binary, label="y", raw="s")
+    defined = [v for v in out.values() if v is not None]
+    out["mean"] = sum(defined) / len(defined) if defined else None
+    return out

@@ -288,12 +288,25 @@ def model_signals(spark: SparkSession, root: str, refit_weeks: int = 26, embargo
     return out
 
 
-def model_signal_backtest(spark: SparkSession, root: str, fee: float = 0.005, cash: float = 1_000_000.0) -> DataFrame:
-    """Daily return and equity of the long-only book built from the model's weekly signals."""
-    signals = materialize(model_signals(spark, root))
+def signal_backtest(spark: SparkSession, root: str, signals: DataFrame, fee: float = 0.005,
+                    cash: float = 1_000_000.0) -> DataFrame:
+    """Daily return and equity of the long-only equal-weight book built from weekly ``signals``."""
     bars = panel.bars(spark, root)
     cal = pf.trading_calendar(bars)
     weights = pf.carry_weights(pf.equal_weights(pf.clean_signals(signals, cal)), bars, cal,
                                clean.last_trading_dates(bars))
     returns = pf.ticker_returns(panel.normalized(spark, root))
     return pf.rebalanced_returns(weights, returns, cal, fee, cash).select("strategy", "date", "ret", "equity")
+
+
+def model_signal_backtest(spark: SparkSession, root: str, fee: float = 0.005, cash: float = 1_000_000.0) -> DataFrame:
+    """Daily return and equity of the book built from the refitted model's weekly signals."""
+    return signal_backtest(spark, root, materialize(model_signals(spark, root)), fee, cash)
+
+
+def random_signal_backtest(spark: SparkSession, root: str, seed: int = 42, fee: float = 0.005,
+                           cash: float = 1_000_000.0) -> DataFrame:
+    """The same book built from seeded random weekly signals: the baseline any model must beat."""
+    bars = panel.bars(spark, root)
+    signals = pf.random_signals(weekly_signal_dates(bars), bars, seed)
+    return signal_backtest(spark, root, signals, fee, cash)

@@ -92,3 +92,29 @@ def test_argmax_ties_go_to_the_lower_class(spark):
     df = spark.createDataFrame([(0.4, 0.4, 0.2), (0.2, 0.4, 0.4), (1 / 3, 1 / 3, 1 / 3)], "s double, h double, b double")
     got = [r[0] for r in df.select(models.argmax_class(F.col("s"), F.col("h"), F.col("b"))).collect()]
     assert got == [-1, 0, -1]
+
+
+def test_classification_report_matches_hand_counts(spark):
+    # Made-up labels and predictions.
+    rows = [(-1, -1), (-1, 0), (0, 0), (0, 0), (1, 1), (1, 0), (1, -1), (0, 1)]
+    df = spark.createDataFrame(rows, "tbm_10d int, pred int")
+    rep = {r.label: r for r in models.classification_report(df).collect()}
+    assert rep["1"].precision == pytest.approx(1 / 2) and rep["1"].recall == pytest.approx(1 / 3)
+    assert rep["0"].precision == pytest.approx(2 / 4) and rep["0"].support == 3
+    assert rep["accuracy"].precision == pytest.approx(4 / 8)
+    f1 = [2 * p * r / (p + r) if p + r else 0.0 for p, r in ((1 / 2, 1 / 2), (2 / 4, 2 / 3), (1 / 2, 1 / 3))]
+    assert rep["macro avg"].f1 == pytest.approx(sum(f1) / 3)
+
+
+def test_threshold_metrics_brute_force(spark):
+    rng = np.random.default_rng(1)
+    p = rng.uniform(size=200)
+    y = (rng.uniform(size=200) < p).astype(int)
+    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(p, y)], "p double, y int")
+    got = {r.cutoff: r for r in models.threshold_metrics(df, "p", "y").collect()}
+    for c in (0.5, 0.6, 0.7, 0.8, 0.9):
+        call = p >= c
+        tp = int((call & (y == 1)).sum())
+        assert got[c].calls == int(call.sum())
+        assert got[c].precision == pytest.approx(tp / call.sum() if call.sum() else 0.0)
+        assert got[c].recall == pytest.approx(tp / y.sum())
