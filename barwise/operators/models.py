@@ -326,3 +326,67 @@ def one_vs_rest_auc(scored: DataFrame, label: str = TARGET, classes=CLASSES,
     defined = [v for v in out.values() if v is not None]
     out["mean"] = sum(defined) / len(defined) if defined else None
     return out
+
+
+# ---------------------------------------------------------------- meta-labelling and voting
+
+META_INPUTS = ["pred_proba_buy", "pred_proba_sell", "proba_diff", "atr_14", "rsi_14"]
+
+
+def meta_label(oof: DataFrame, data: DataFrame, threshold: float = 0.30, folds: int = 5) -> DataFrame:
+    """Meta-model approval of the primary model's buy and sell calls.
+
+    ``oof``: out-of-fold ``pred_proba_*`` and ``primary_pred``; ``data``: the
+    target, ``atr_14`` and ``rsi_14`` per row.  Rows with a non-zero call get
+    ``y_meta`` (the call was right) and ``proba_diff``; a balanced logistic model
+    on the meta inputs is validated over walk-forward folds of those rows,
+    skipping folds whose training or test side has one class, and a call is
+    approved when its out-of-fold meta probability exceeds ``threshold``.
+    """
+    rows = (oof.join(data, KEYS).filter(F.col("primary_pred") != 0)
+            .withColumn("y_meta", (F.col("primary_pred") == F.col(TARGET)).cast("int"))
+            .withColumn("proba_diff", F.col("pred_proba_buy") - F.col("pred_proba_sell"))).persist()
+    base = rows.select(*KEYS, "primary_pred", "y_meta", "proba_diff")
+    parts = []
+    if not rows.isEmpty():
+        split = walk_forward_folds(rows, folds)
+        for i in range(folds):
+            part = (rows.join(split.filter(F.col("fold") == i).select(*KEYS, "role"), KEYS)
+                    .withColumn("label", F.col("y_meta").cast("double")))
+            train, test = part.filter("role = 'train'"), part.filter("role = 'test'")
+            if train.select("label").distinct().count() < 2 or test.select("label").distinct().count() < 2:
+                continue
+            model = Pipeline(stages=[assembler(META_INPUTS), LogisticRegression(
+                weightCol="weight", labelCol="label", featuresCol="features", maxIter=100, tol=1e-4)]).fit(
+                with_balanced_weights(train))
+            parts.append(model.transform(test).select(*KEYS, vector_to_array("probability")[1].alias("meta_proba")))
+    if parts:
+        proba = parts[0]
+        for p in parts[1:]:
+            proba = proba.unionByName(p)
+        meta = base.join(proba, KEYS, "left")
+    else:
+        meta = base.withColumn("meta_proba", F.lit(None).cast("double"))
+    return meta.withColumn("approved", F.coalesce((F.col("meta_proba") > threshold).cast("int"), F.lit(0)))
+
+
+def vote(members: dict[str, DataFrame]) -> DataFrame:
+    """Soft and hard votes over member outputs ``ticker, date, p_sell, p_hold, p_buy, pred``.
+
+    Soft: the mean of the members' probabilities and its argmax; hard: the
+    most frequent member prediction.  Ties go to the lower class.  Only rows
+    every member scored are voted on.
+    """
+    names = list(members)
+    joined = None
+    for name, df in members.items():
+        part = df.select(*KEYS, *[F.col(c).alias(f"{name}_{c}") for c in ("p_sell", "p_hold", "p_buy", "pred")])
+        joined = part if joined is None else joined.join(part, KEYS)
+    soft = {c: sum((F.col(f"{m}_{c}") for m in names), F.lit(0.0)) / len(names) for c in ("p_sell", "p_hold", "p_buy")}
+    votes = {k: sum(((F.col(f"{m}_pred") == k).cast("int") for m in names), F.lit(0)) for k in CLASSES}
+    hard = (F.when((votes[-1] >= votes[0]) & (votes[-1] >= votes[1]), F.lit(-1))
+            .when(votes[0] >= votes[1], F.lit(0)).otherwise(F.lit(1)))
+    return joined.select(*KEYS, soft["p_sell"].alias("soft_proba_sell"), soft["p_hold"].alias("soft_proba_hold"),
+                         soft["p_buy"].alias("soft_proba_buy"),
+                         argmax_class(soft["p_sell"], soft["p_hold"], soft["p_buy"]).alias("soft_pred"),
+                         hard.alias("hard_pred"))

@@ -6,8 +6,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,17 +40,38 @@ def sequence_windows(spark: SparkSession, root: str, lookback: int = 32) -> Data
 
 # ---------------------------------------------------------------- classifiers
 
-def _boosted_runs(spark: SparkSession, root: str):
-    data = training_rows(spark, root)
-    feats = md.feature_columns(data)
-    folds = md.walk_forward_folds(data)
-    return data, feats, folds, md.fit_fold_models(data, folds, feats, md.boosted_estimator, one_vs_rest=True)
+# Boosted fold results already written in this session, by input folder.
+_BOOSTED: dict[tuple[str, str], tuple[str, str]] = {}
+
+
+def boosted_folds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Fold report and scored test rows of the walk-forward boosted classifier.
+
+    The fits are the most expensive step of the project, and the fold report,
+    the out-of-fold predictions, meta-labelling and the ensemble all need the
+    same ones; they are written once under the checkpoint folder and read back.
+    """
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _BOOSTED:
+        data = training_rows(spark, root)
+        feats = md.feature_columns(data)
+        folds = md.walk_forward_folds(data)
+        runs = md.fit_fold_models(data, folds, feats, md.boosted_estimator, one_vs_rest=True)
+        base = fresh_state_dir(spark, "boosted_folds")
+        md.fold_report(runs, folds).write.mode("overwrite").parquet(f"{base}/report")
+        scored = None
+        for i, _, s in runs:
+            part = s.select(F.lit(i).cast("int").alias("fold"), *KEYS, md.TARGET, "p_sell", "p_hold", "p_buy", "pred")
+            scored = part if scored is None else scored.unionByName(part)
+        scored.write.mode("overwrite").parquet(f"{base}/scored")
+        _BOOSTED[key] = (f"{base}/report", f"{base}/scored")
+    report, scored = _BOOSTED[key]
+    return spark.read.parquet(report), spark.read.parquet(scored)
 
 
 def train_boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fold report of the walk-forward boosted-tree classifier of the 10-bar label."""
-    _, _, folds, runs = _boosted_runs(spark, root)
-    return md.fold_report(runs, folds)
+    return boosted_folds(spark, root)[0]
 
 
 def save_boosted_classifier(spark: SparkSession, root: str, out: str) -> dict:
@@ -123,50 +142,16 @@ def logistic_experiment(spark: SparkSession, root: str) -> DataFrame:
 
 def oof_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Class probabilities of the boosted model for every test-fold row, from the fold that tests it."""
-    _, _, _, runs = _boosted_runs(spark, root)
-    parts = [s.select(*KEYS, F.col("p_sell").alias("pred_proba_sell"), F.col("p_hold").alias("pred_proba_hold"),
-                      F.col("p_buy").alias("pred_proba_buy"), F.col("pred").alias("primary_pred"))
-             for _, _, s in runs]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    scored = boosted_folds(spark, root)[1]
+    return scored.select(*KEYS, F.col("p_sell").alias("pred_proba_sell"), F.col("p_hold").alias("pred_proba_hold"),
+                         F.col("p_buy").alias("pred_proba_buy"), F.col("pred").alias("primary_pred"))
 
 
 def meta_labeling(spark: SparkSession, root: str, threshold: float = 0.30) -> DataFrame:
     """Approve or reject each buy or sell signal of the primary model with a
     balanced logistic meta-model validated walk-forward."""
-    oof = materialize(oof_predictions(spark, root))
     data = training_rows(spark, root).select(*KEYS, md.TARGET, "atr_14", "rsi_14")
-    rows = (oof.join(data, KEYS).filter(F.col("primary_pred") != 0)
-            .withColumn("y_meta", (F.col("primary_pred") == F.col(md.TARGET)).cast("int"))
-            .withColumn("proba_diff", F.col("pred_proba_buy") - F.col("pred_proba_sell")))
-    rows = materialize(rows)
-    inputs = ["pred_proba_buy", "pred_proba_sell", "proba_diff", "atr_14", "rsi_14"]
-    base = rows.select(*KEYS, "primary_pred", "y_meta", "proba_diff")
-    if rows.isEmpty():
-        return base.withColumn("meta_proba", F.lit(None).cast("double")).withColumn("approved", F.lit(0))
-    folds = md.walk_forward_folds(rows)
-    scored_parts = []
-    for i in range(5):
-        f = folds.filter(F.col("fold") == i)
-        part = rows.join(f.select(*KEYS, "role"), KEYS).withColumn("label", F.col("y_meta").cast("double"))
-        train, test = part.filter("role = 'train'"), part.filter("role = 'test'")
-        if test.select("label").distinct().count() < 2 or train.select("label").distinct().count() < 2:
-            continue
-        model = Pipeline(stages=[md.assembler(inputs), LogisticRegression(
-            weightCol="weight", labelCol="label", featuresCol="features", maxIter=200)]).fit(
-            md.with_balanced_weights(train))
-        scored = model.transform(test).select(*KEYS, vector_to_array("probability")[1].alias("meta_proba"))
-        scored_parts.append(scored)
-    if not scored_parts:
-        meta = base.withColumn("meta_proba", F.lit(None).cast("double"))
-    else:
-        proba = scored_parts[0]
-        for p in scored_parts[1:]:
-            proba = proba.unionByName(p)
-        meta = base.join(proba, KEYS, "left")
-    return meta.withColumn("approved", F.coalesce((F.col("meta_proba") > threshold).cast("int"), F.lit(0)))
+    return md.meta_label(oof_predictions(spark, root), data, threshold)
 
 
 def ensemble_vote(spark: SparkSession, root: str) -> DataFrame:
@@ -182,27 +167,20 @@ def ensemble_vote(spark: SparkSession, root: str) -> DataFrame:
     calendar = {"day_of_week", "quarter", "is_month_start", "is_month_end", "is_quarter_start", "is_quarter_end",
                 "is_year_start", "is_year_end", "season"}
     mlp_feats = [c for c in HEADLINE_FEATURES if c in feats]
+    boosted = boosted_folds(spark, root)[1]
     members = {
-        "boosted": md.fit_fold_models(data, folds, feats, md.boosted_estimator, one_vs_rest=True),
+        "boosted": [(i, None, boosted.filter(F.col("fold") == i)) for i in range(5)],
         "forest": md.fit_fold_models(data, folds, [c for c in feats if c not in calendar], md.forest_estimator),
         "mlp": md.fit_fold_models(data, folds, mlp_feats, lambda: md.mlp_estimator(len(mlp_feats)), balanced=False),
     }
-    probs = None
+    scored = {}
     for name, runs in members.items():
         part = None
-        for _, _, s in runs:
-            s = s.select(*KEYS, *[F.col(c).alias(f"{name}_{c}") for c in ("p_sell", "p_hold", "p_buy", "pred")])
-            part = s if part is None else part.unionByName(s)
-        probs = part if probs is None else probs.join(part, KEYS)
-    names = list(members)
-    soft = {c: sum((F.col(f"{m}_{c}") for m in names), F.lit(0.0)) / len(names) for c in ("p_sell", "p_hold", "p_buy")}
-    votes = {k: sum(((F.col(f"{m}_pred") == k).cast("int") for m in names), F.lit(0)) for k in md.CLASSES}
-    hard = (F.when((votes[-1] >= votes[0]) & (votes[-1] >= votes[1]), F.lit(-1))
-            .when(votes[0] >= votes[1], F.lit(0)).otherwise(F.lit(1)))
-    return probs.select(*KEYS, soft["p_sell"].alias("soft_proba_sell"), soft["p_hold"].alias("soft_proba_hold"),
-                        soft["p_buy"].alias("soft_proba_buy"),
-                        md.argmax_class(soft["p_sell"], soft["p_hold"], soft["p_buy"]).alias("soft_pred"),
-                        hard.alias("hard_pred"))
+        for _, _, sc in runs:
+            sc = sc.select(*KEYS, "p_sell", "p_hold", "p_buy", "pred")
+            part = sc if part is None else part.unionByName(sc)
+        scored[name] = part
+    return md.vote(scored)
 
 
 def write_boosted_bundle(spark: SparkSession, root: str) -> str:

@@ -118,3 +118,39 @@ def test_threshold_metrics_brute_force(spark):
         assert got[c].calls == int(call.sum())
         assert got[c].precision == pytest.approx(tp / call.sum() if call.sum() else 0.0)
         assert got[c].recall == pytest.approx(tp / y.sum())
+
+
+def test_vote_soft_and_hard(spark):
+    # Made-up member outputs for two rows.
+    d1, d2 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    schema = "ticker string, date date, p_sell double, p_hold double, p_buy double, pred int"
+    a = spark.createDataFrame([("T", d1, 0.5, 0.25, 0.25, -1), ("T", d2, 0.125, 0.625, 0.25, 0)], schema)
+    b = spark.createDataFrame([("T", d1, 0.25, 0.25, 0.5, 1), ("T", d2, 0.5, 0.25, 0.25, -1)], schema)
+    c = spark.createDataFrame([("T", d1, 0.25, 0.5, 0.25, 0), ("T", d2, 0.25, 0.5, 0.25, 0)], schema)
+    got = {r.date: r for r in models.vote({"a": a, "b": b, "c": c}).collect()}
+    assert got[d1].soft_proba_sell == pytest.approx(1 / 3) and got[d1].soft_pred == -1
+    assert got[d1].hard_pred == -1
+    assert got[d2].soft_proba_hold == pytest.approx(0.4583333333) and got[d2].soft_pred == 0
+    assert got[d2].hard_pred == 0
+
+
+def test_meta_label_marks_right_calls_and_thresholds(spark):
+    rng = np.random.default_rng(5)
+    rows, data = [], []
+    for i in range(300):
+        day = dt.date(2020, 1, 1) + dt.timedelta(days=i)
+        buy = float(rng.uniform())
+        sell = float(rng.uniform(0, 1 - buy))
+        pred = 1 if buy > sell else -1
+        target = pred if rng.uniform() < buy else 0
+        rows.append(("T", day, sell, 1 - buy - sell, buy, pred))
+        data.append(("T", day, target, float(rng.uniform(1, 2)), float(rng.uniform(20, 80))))
+    oof = spark.createDataFrame(rows, "ticker string, date date, pred_proba_sell double, pred_proba_hold double, "
+                                      "pred_proba_buy double, primary_pred int")
+    tab = spark.createDataFrame(data, "ticker string, date date, tbm_10d int, atr_14 double, rsi_14 double")
+    out = models.meta_label(oof, tab).collect()
+    assert len(out) == 300
+    for r in out:
+        assert r.y_meta == int(r.primary_pred == dict((d[1], d[2]) for d in data)[r.date])
+        assert r.approved == int(r.meta_proba is not None and r.meta_proba > 0.30)
+    assert sum(r.meta_proba is not None for r in out) == 5 * (300 // 6)
