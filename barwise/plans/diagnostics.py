@@ -55,7 +55,7 @@ _FAMILY_SQL = [
     (labels.TRIPLE_BARRIER_LABELS_SQL, "labels"),
 ]
 
-FEATURE_PANEL_SQL = (
+_FEATURE_PANEL_CTE = (
     "WITH " + ", ".join(f"{name} AS MATERIALIZED ({sql})" for sql, name in _FAMILY_SQL)
     + ", fp AS MATERIALIZED (SELECT * FROM "
     + " JOIN ".join(name if i == 0 else f"{name} USING (ticker, date)" for i, (_, name) in enumerate(_FAMILY_SQL))
@@ -70,20 +70,20 @@ def _unpivot_one_row(pairs: list[tuple[str, str]], inner: str) -> str:
 
 
 LEAKAGE_CHECK_SQL = (
-    FEATURE_PANEL_SQL + ", "
+    _FEATURE_PANEL_CTE + ", "
     + _unpivot_one_row([(f, lab) for f in HEADLINE_FEATURES for lab in HEADLINE_LABELS], "corr({a}, {b})")
     + " SELECT x AS feature, y AS label, corr FROM u WHERE corr IS NOT NULL AND NOT isnan(corr) AND abs(corr) > 0.5"
 )
 
 REDUNDANCY_CHECK_SQL = (
-    FEATURE_PANEL_SQL + ", "
+    _FEATURE_PANEL_CTE + ", "
     + _unpivot_one_row([(min(a, b), max(a, b)) for i, a in enumerate(HEADLINE_FEATURES)
                         for b in HEADLINE_FEATURES[i + 1:]], "corr({a}, {b})")
     + " SELECT x AS feature_a, y AS feature_b, corr FROM u WHERE corr IS NOT NULL AND NOT isnan(corr) AND abs(corr) > 0.95"
 )
 
 LOW_VARIANCE_CHECK_SQL = (
-    FEATURE_PANEL_SQL
+    _FEATURE_PANEL_CTE
     + ", u AS (" + " UNION ALL ".join(
         f"SELECT '{f}' AS feature, count({f}) AS n, var_samp({f}) AS variance FROM fp" for f in HEADLINE_FEATURES)
     + ") SELECT feature, variance FROM u WHERE n >= 2 AND variance < 1e-4"
