@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barwise.functions.joins import broadcast_if_small
 from barwise.functions.shipping import ship_by_value
 
 PERIODS = 252
@@ -200,7 +201,8 @@ def cap_weights(weights: DataFrame, cap: float = 0.10) -> DataFrame:
     return capped.select("date", "ticker", (F.col("_w") / F.sum("_w").over(by_date)).alias("weight"))
 
 
-def held_backtest(weights: DataFrame, prices: DataFrame, fee: float = 0.005) -> DataFrame:
+def held_backtest(weights: DataFrame, prices: DataFrame, fee: float = 0.0003,
+                  exits: DataFrame | None = None) -> DataFrame:
     """Daily ``ret``, ``turnover`` and ``growth`` of a portfolio set to ``weights`` on
     each rebalance date and left to drift with prices until the next one.
 
@@ -209,6 +211,8 @@ def held_backtest(weights: DataFrame, prices: DataFrame, fee: float = 0.005) ->
     still belongs to the old book.  Turnover on a rebalance date is the sum of
     absolute differences between the new targets and the drifted weights
     (the whole book on the first date); fees are ``fee`` times turnover.
+    ``exits`` (``ticker, exit_date``) forces a holding to cash from its first
+    exit date in a period until the next rebalance.
     """
     order = Window.orderBy("start")
     starts = (weights.select(F.col("date").alias("start")).distinct()
@@ -220,6 +224,15 @@ def held_backtest(weights: DataFrame, prices: DataFrame, fee: float = 0.005) ->
         Window.partitionBy("ticker").orderBy("date")) - 1).alias("ret"))
     held = (weights.withColumnRenamed("date", "start").join(periods, "start").join(r, ["ticker", "date"], "left")
             .withColumn("ret", F.when(F.col("date") == F.col("start"), 0.0).otherwise(F.coalesce("ret", F.lit(0.0)))))
+    if exits is not None:
+        first_exit = (weights.select(F.col("date").alias("start"), "ticker").join(F.broadcast(starts), "start")
+                      .join(broadcast_if_small(exits), "ticker")
+                      .filter((F.col("exit_date") >= F.col("start"))
+                              & (F.col("next_start").isNull() | (F.col("exit_date") < F.col("next_start"))))
+                      .groupBy("start", "ticker").agg(F.min("exit_date").alias("exit_date")))
+        held = (held.join(first_exit, ["start", "ticker"], "left")
+                .withColumn("ret", F.when(F.col("date") > F.col("exit_date"), F.lit(0.0)).otherwise(F.col("ret")))
+                .drop("exit_date"))
     growth = F.exp(F.sum(F.log1p("ret")).over(Window.partitionBy("start", "ticker").orderBy("date")
                                                .rowsBetween(Window.unboundedPreceding, 0)))
     held = held.withColumn("value", F.col("weight") * growth).persist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barwise.operators import clean
@@ -35,12 +36,25 @@ def rolling_hrp_weights(spark: SparkSession, root: str, cap: float = 0.10) -> Da
     return hrp.cap_weights(hrp.hrp_weights(cov), cap)
 
 
-def rolling_hrp(spark: SparkSession, root: str, cap: float = 0.10, fee: float = 0.005) -> DataFrame:
-    """Daily return, turnover and growth of the held HRP portfolio, with the
-    weights in force on each date (rebalance dates carry new weights)."""
+def forced_exits(spark: SparkSession, root: str) -> DataFrame:
+    """``ticker, exit_date``: a ticker's last trading date (unless it trades to the
+    panel end) and the trading date before each recorded split."""
+    bars = panel.normalized(spark, root)
+    last = clean.last_trading_dates(bars).filter(~F.col("is_panel_end")).select("ticker",
+                                                                               F.col("last_date").alias("exit_date"))
+    prev = F.lag("date").over(Window.partitionBy("ticker").orderBy("date"))
+    before = (bars.select("ticker", "date", prev.alias("prev_date"))
+              .join(panel.splits(spark, root).select("ticker", "date"), ["ticker", "date"], "left_semi")
+              .filter(F.col("prev_date").isNotNull()).select("ticker", F.col("prev_date").alias("exit_date")))
+    return last.unionByName(before).distinct()
+
+
+def rolling_hrp(spark: SparkSession, root: str, cap: float = 0.10, fee: float = 0.0003) -> DataFrame:
+    """Daily return, turnover and growth of the held quarterly HRP portfolio,
+    holdings sold to cash at delisting and the day before a split."""
     weights = materialize(rolling_hrp_weights(spark, root, cap))
     prices = panel.normalized(spark, root).select("ticker", "date", "close")
-    return hrp.held_backtest(weights, prices, fee)
+    return hrp.held_backtest(weights, prices, fee, forced_exits(spark, root))
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results
