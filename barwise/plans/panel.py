@@ -1,4 +1,4 @@
-"""Jobs that load and clean the bar panel and its reference tables."""
+"""Jobs that load and clean the bar panel and its lookup tables."""
 
 from __future__ import annotations
 
