@@ -42,6 +42,11 @@ def cusum_events(spark: SparkSession, root: str, threshold: float = 0.005) -> Da
     return out.select("ticker", "date", "cusum_event")
 
 
+def cusum_event_rate(spark: SparkSession, root: str, threshold: float = 0.005) -> DataFrame:
+    """Rows per CUSUM event value (-1, 0, 1) and the share of bars that are events."""
+    return lb.event_rate(cusum_events(spark, root, threshold))
+
+
 def labelled(spark: SparkSession, root: str, horizons=lb.HORIZONS) -> DataFrame:
     """Normalised bars with ``atr_14``, ``cusum_event`` and every ``tbm_*`` label.
 
@@ -275,3 +280,8 @@ k AS (SELECT b.ticker, b.date, rec.kama FROM b JOIN rec USING (ticker, rn))
 SELECT n.ticker, n.date, k.kama AS kama_30, (n.close - k.kama) / (k.kama + 1e-9) AS close_to_kama_30
 FROM n LEFT JOIN k USING (ticker, date)
 """
+
+CUSUM_EVENT_RATE_SQL = f"""
+WITH e AS ({CUSUM_EVENTS_SQL}), c AS (SELECT cusum_event, count(*) AS n FROM e GROUP BY cusum_event)
+SELECT cusum_event, n, sum(CASE WHEN cusum_event <> 0 THEN n ELSE 0 END) OVER () / sum(n) OVER () AS event_share FROM c
+"""

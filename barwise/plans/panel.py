@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwise.operators import clean
 from barwise.sources import market
@@ -102,6 +103,19 @@ def trailing_window(spark: SparkSession, root: str, days: int = 250) -> DataFram
     return clean.trailing_window(panel, clean.quarter_starts(panel), days)
 
 
+def deny_list_check(spark: SparkSession, root: str) -> DataFrame:
+    """Deny-list entries that match nothing: feature names absent from the
+    feature table's columns and ticker names absent from the bar panel, each
+    compared exactly as stored, so misspelt or mis-cased entries show up."""
+    from barwise.plans.dataset import all_features
+    names = deny_lists(spark, root)
+    columns = spark.createDataFrame([(c,) for c in all_features(spark, root).columns], "name string")
+    tickers = bars(spark, root).select(F.col("ticker").alias("name")).distinct()
+    features = names.filter(F.col("list_name") == "feature_exclude").join(columns, "name", "left_anti")
+    stocks = names.filter(F.col("list_name") == "stock_exclude").join(tickers, "name", "left_anti")
+    return features.unionByName(stocks).select("list_name", "name")
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 BARS_SQL = """

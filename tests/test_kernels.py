@@ -154,3 +154,15 @@ def test_meta_label_marks_right_calls_and_thresholds(spark):
         assert r.y_meta == int(r.primary_pred == dict((d[1], d[2]) for d in data)[r.date])
         assert r.approved == int(r.meta_proba is not None and r.meta_proba > 0.30)
     assert sum(r.meta_proba is not None for r in out) == 5 * (300 // 6)
+
+
+def test_deny_list_check_reports_entries_that_match_nothing(spark):
+    from barwise.plans import panel
+    from tests.compare import scale_dir
+    got = {(r.list_name, r.name) for r in panel.deny_list_check(spark, scale_dir("sf0.01")).collect()}
+    stored = {(r.list_name, r.name) for r in panel.deny_lists(spark, scale_dir("sf0.01")).collect()}
+    assert got <= stored
+    assert ("feature_exclude", "no_such_feature") in got
+    assert ("feature_exclude", "SMA_20 ") in got
+    assert ("feature_exclude", "sma_20") not in got
+    assert ("stock_exclude", "asgv") in got
