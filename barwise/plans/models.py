@@ -20,9 +20,19 @@ from barwise.session import fresh_state_dir, materialize
 KEYS = md.KEYS
 
 
+# Training tables already written in this session, by input folder.
+_TRAINING: dict[tuple[str, str], str] = {}
+
+
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table written once to the checkpoint folder, so every fold reads it back."""
-    return materialize(dataset.feature_table(spark, root))
+    """The feature table, written once per session to the checkpoint folder and
+    read back by every fold and every training job."""
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _TRAINING:
+        path = f"{fresh_state_dir(spark, 'feature_table')}/table"
+        dataset.feature_table(spark, root).write.mode("overwrite").parquet(path)
+        _TRAINING[key] = path
+    return spark.read.parquet(_TRAINING[key])
 
 
 def walk_forward_folds(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
