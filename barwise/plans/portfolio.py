@@ -9,6 +9,7 @@ from barwise.operators import clean
 from barwise.operators import portfolio as pf
 from barwise.plans import panel
 from barwise.plans.panel import BARS_SQL, NORMALIZED_SQL
+from barwise.session import materialize
 from barwise.sources.tables import read_table
 
 
@@ -31,28 +32,34 @@ def portfolio_returns(spark: SparkSession, root: str, fee: float = 0.005, cash:
     return backtest(spark, root, fee, cash).select("strategy", "date", "ret", "equity")
 
 
+def returns_once(spark: SparkSession, root: str) -> DataFrame:
+    """Daily strategy returns written once to the checkpoint folder; the statistics
+    below read them in several branches."""
+    return materialize(portfolio_returns(spark, root))
+
+
 def drawdowns(spark: SparkSession, root: str) -> DataFrame:
-    return pf.drawdowns(portfolio_returns(spark, root))
+    return pf.drawdowns(returns_once(spark, root))
 
 
 def risk_ratios(spark: SparkSession, root: str) -> DataFrame:
-    return pf.risk_ratios(portfolio_returns(spark, root))
+    return pf.risk_ratios(returns_once(spark, root))
 
 
 def var_cvar(spark: SparkSession, root: str, alpha: float = 0.05) -> DataFrame:
-    return pf.var_cvar(portfolio_returns(spark, root), alpha)
+    return pf.var_cvar(returns_once(spark, root), alpha)
 
 
 def period_returns(spark: SparkSession, root: str) -> DataFrame:
-    return pf.period_returns(portfolio_returns(spark, root))
+    return pf.period_returns(returns_once(spark, root))
 
 
 def rolling_risk(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
-    return pf.rolling_risk(portfolio_returns(spark, root), n)
+    return pf.rolling_risk(returns_once(spark, root), n)
 
 
 def position_stats(spark: SparkSession, root: str) -> DataFrame:
-    return pf.position_stats(target_weights(spark, root))
+    return pf.position_stats(materialize(target_weights(spark, root)))
 
 
 def top_weights(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -186,8 +193,10 @@ def performance_report(spark: SparkSession, root: str, fee: float = 0.005, cash:
     """All report statistics, one wide row per strategy."""
     from barwise.operators import report
     norm = panel.normalized(spark, root)
-    return report.performance_report(backtest(spark, root, fee, cash), target_weights(spark, root),
-                                     norm.select("ticker", "date", "close"), pf.ticker_returns(norm), fee, cash)
+    daily = materialize(backtest(spark, root, fee, cash))
+    weights = materialize(target_weights(spark, root))
+    return report.performance_report(daily, weights, norm.select("ticker", "date", "close"), pf.ticker_returns(norm),
+                                     fee, cash)
 
 
 def strategy_report(spark: SparkSession, root: str) -> DataFrame:
