@@ -122,8 +122,9 @@ def tree_estimator(seed: int = 42, depth: int = 10):
                                   labelCol="label", featuresCol="features")
 
 
-def mlp_estimator(n_features: int, seed: int = 42, hidden=(512, 256, 128, 64, 32), classes: int = 3):
-    return MultilayerPerceptronClassifier(layers=[n_features, *hidden, classes], seed=seed, maxIter=200,
+def mlp_estimator(n_features: int, seed: int = 42, hidden=(512, 256, 128, 64, 32), classes: int = 3,
+                  max_iter: int = 200):
+    return MultilayerPerceptronClassifier(layers=[n_features, *hidden, classes], seed=seed, maxIter=max_iter,
                                           labelCol="label", featuresCol="features")
 
 

@@ -169,7 +169,8 @@ def ensemble_vote(spark: SparkSession, root: str) -> DataFrame:
 
     Each member is fitted per walk-forward fold on its own feature list: the
     boosted model on every feature, the forest without the calendar flags and
-    the MLP on the headline features.
+    a compact perceptron (hidden layers 64 and 32) on the headline features,
+    small enough to fit on every fold's full training block.
     """
     data = training_rows(spark, root)
     feats = md.feature_columns(data)
@@ -181,7 +182,9 @@ def ensemble_vote(spark: SparkSession, root: str) -> DataFrame:
     members = {
         "boosted": [(i, None, boosted.filter(F.col("fold") == i)) for i in range(5)],
         "forest": md.fit_fold_models(data, folds, [c for c in feats if c not in calendar], md.forest_estimator),
-        "mlp": md.fit_fold_models(data, folds, mlp_feats, lambda: md.mlp_estimator(len(mlp_feats)), balanced=False),
+        "mlp": md.fit_fold_models(data, folds, mlp_feats,
+                                  lambda: md.mlp_estimator(len(mlp_feats), hidden=(64, 32), max_iter=100),
+                                  balanced=False),
     }
     scored = {}
     for name, runs in members.items():
