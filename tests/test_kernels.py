@@ -166,3 +166,29 @@ def test_deny_list_check_reports_entries_that_match_nothing(spark):
     assert ("feature_exclude", "SMA_20 ") in got
     assert ("feature_exclude", "sma_20") not in got
     assert ("stock_exclude", "asgv") in got
+
+
+def test_body_extraction_keeps_article_text_only(spark):
+    from pyspark.sql import functions as F
+    from barwise.sources import news
+    # Made-up page: noise blocks around a short article.
+    page = ("<html><head><style>p{color:red}</style><script>var x = '<article>fake</article>';</script></head>"
+            "<body><nav>Home | Markets</nav><article><h1>Title</h1>\n<p>First  line.</p><p>Second &amp; last.</p>"
+            "</article><footer>(c) desk</footer></body></html>")
+    long_page = "<article><p>" + "word " * 400 + "</p></article>"
+    df = spark.createDataFrame([(page,), (long_page,), ("<html><body></body></html>",), (None,)], "html string")
+    got = [r[0] for r in df.select(news.extract_body_text(F.col("html"))).collect()]
+    assert got[0] == "Title First line. Second & last."
+    assert len(got[1]) == 1000 and got[1].startswith("word word")
+    assert got[2] is None and got[3] is None
+
+
+def test_daily_sentiment_is_bounded_and_counts_articles(spark):
+    from pyspark.sql import functions as F
+    from barwise.plans import news
+    from tests.compare import scale_dir
+    daily = news.news_sentiment_daily(spark, scale_dir("sf0.01"))
+    stats = daily.agg(F.min("sentiment"), F.max("sentiment"), F.sum("articles"), F.count(F.lit(1))).first()
+    assert -1.0 <= stats[0] <= stats[1] <= 1.0
+    assert stats[2] >= stats[3] > 0
+    assert daily.groupBy("ticker", "news_date").count().filter("count > 1").count() == 0
