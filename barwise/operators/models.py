@@ -215,10 +215,10 @@ def importances(model, features: list[str]) -> list[tuple[str, float]]:
 
 def save_bundle(model, features: list[str], metadata: dict, path: str) -> None:
     """Write a model bundle: the fitted pipeline, its ordered features and metadata JSON."""
-    model.write().overwrite().save(f"{path}/model")
+    model.write().save(f"{path}/model")
     session = SparkSession.getActiveSession()
     doc = dict(metadata, features=features)
-    session.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.mode("overwrite") \
+    session.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.mode("errorifexists") \
         .text(f"{path}/metadata")
 
 

@@ -30,7 +30,7 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     key = (spark.sparkContext.applicationId, root)
     if key not in _TRAINING:
         path = f"{fresh_state_dir(spark, 'feature_table')}/table"
-        dataset.feature_table(spark, root).write.mode("overwrite").parquet(path)
+        dataset.feature_table(spark, root).write.parquet(path)
         _TRAINING[key] = path
     return spark.read.parquet(_TRAINING[key])
 
@@ -68,12 +68,12 @@ def boosted_folds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
         folds = md.walk_forward_folds(data)
         runs = md.fit_fold_models(data, folds, feats, md.boosted_estimator, one_vs_rest=True)
         base = fresh_state_dir(spark, "boosted_folds")
-        md.fold_report(runs, folds).write.mode("overwrite").parquet(f"{base}/report")
+        md.fold_report(runs, folds).write.parquet(f"{base}/report")
         scored = None
         for i, _, s in runs:
             part = s.select(F.lit(i).cast("int").alias("fold"), *KEYS, md.TARGET, "p_sell", "p_hold", "p_buy", "pred")
             scored = part if scored is None else scored.unionByName(part)
-        scored.write.mode("overwrite").parquet(f"{base}/scored")
+        scored.write.parquet(f"{base}/scored")
         _BOOSTED[key] = (f"{base}/report", f"{base}/scored")
     report, scored = _BOOSTED[key]
     return spark.read.parquet(report), spark.read.parquet(scored)

@@ -56,4 +56,4 @@ def metric_rows(stats: DataFrame, key: str = "strategy") -> DataFrame:
 
 def write_reports(rows: DataFrame, path: str, key: str = "strategy") -> None:
     """One CSV per ``key`` value (a folder per strategy) with header ``metric,value``."""
-    rows.repartition(key).write.mode("overwrite").option("header", True).partitionBy(key).csv(path)
+    rows.repartition(key).write.mode("errorifexists").option("header", True).partitionBy(key).csv(path)

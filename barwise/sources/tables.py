@@ -87,14 +87,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                 skip_empty: bool = False) -> bool:
-    """Replace the table at ``path`` with ``df``.
+    """Write ``df`` as a new table at ``path``; an existing table there is never replaced.
 
-    With ``skip_empty`` an input without rows writes nothing, so an empty
-    export never wipes the previous good table.  Returns whether it wrote.
+    Stages write new versions next to the old ones, so a failed run cannot
+    destroy the last good table.  With ``skip_empty`` an input without rows
+    writes nothing.  Returns whether it wrote.
     """
     if skip_empty and df.isEmpty():
         return False
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
     if partition_by:
@@ -118,3 +119,20 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files: int | Non
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write one micro-batch's output to its own folder unless it is already committed.
+
+    A batch replayed after a restart finds the ``_SUCCESS`` marker of its
+    earlier attempt and leaves it as it is, so replays never delete anything.
+    """
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barwise.functions.joins import broadcast_if_small
 from barwise.operators import news as nw
 from barwise.sources import news as src
-from barwise.sources.tables import stream_table
+from barwise.sources.tables import stream_table, write_once
 
 
 def payload_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def start_news(stream: DataFrame, store: DataFrame, added: str, checkpoint: str,
     The store is ``store`` plus every written batch.  A batch's candidate ids
     are checked against the store with a semi join that ships only the batch's
     (size-checked) ids, then an anti join between the two small sides; a
-    replayed batch overwrites its own folder and reads only earlier batches,
+    replayed batch finds its folder committed and reads only earlier batches,
     so nothing is added twice.
     """
     spark = stream.sparkSession
@@ -46,7 +46,7 @@ def start_news(stream: DataFrame, store: DataFrame, added: str, checkpoint: str,
             k = known.alias("k")
             hits = k.join(ids, _same_article(k, ids), "left_semi")
             fresh = rows.join(hits, _same_article(rows, hits), "left_anti")
-            fresh.write.mode("overwrite").parquet(f"{added}/batch={batch_id}")
+            write_once(fresh, f"{added}/batch={batch_id}")
         finally:
             rows.unpersist()
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barwise.functions.joins import broadcast_if_small
 from barwise.operators import quotes as qt
-from barwise.sources.tables import stream_table
+from barwise.sources.tables import path_exists, stream_table, write_once
 
 MAIN_BOARD = "TQBR"
 CLEAN_COLUMNS = ["seq", "ticker", "last", "volume", "ts", "received_ts"]
@@ -20,12 +20,6 @@ def quote_stream(spark: SparkSession, source: str, max_files: int | None = None)
     return stream_table(spark, source, "quotes", max_files)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _run(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -53,7 +47,7 @@ def start_clean_quotes(stream: DataFrame, tickers: DataFrame, sink: str, checkpo
             dates = [r[0] for r in first.select("trade_date").distinct().collect()]
             if not dates:
                 return
-            if _exists(spark, sink):
+            if path_exists(spark, sink):
                 stored = spark.read.parquet(sink).filter(F.col("trade_date").isin(dates)).select("seq")
                 first = first.join(stored, "seq", "left_anti")
             first.write.mode("append").partitionBy("trade_date").parquet(sink)
@@ -74,8 +68,8 @@ def start_last_prices(stream: DataFrame, sink: str, checkpoint: str, available_n
     """Keep the latest price per ticker by ``(ts, seq)`` in keyed state.
 
     The state holds one row per ticker; each micro-batch writes the whole
-    (small) table as version ``batch=<id>``, so a replayed batch rewrites the
-    same version and readers take the newest one.
+    (small) table as version ``batch=<id>``; a replayed batch finds its version
+    already committed, and readers take the newest one.
     """
     order = F.struct("ts", "seq")
     latest = (qt.priced(stream).groupBy("ticker")
@@ -83,7 +77,7 @@ def start_last_prices(stream: DataFrame, sink: str, checkpoint: str, available_n
               .select("ticker", "last", F.col("k.ts").alias("ts"), F.col("k.seq").alias("seq")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        write_once(batch, f"{sink}/batch={batch_id}")
 
     writer = (latest.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -110,8 +104,8 @@ def start_candles(stream: DataFrame, state: str, checkpoint: str, frame: str | i
     * ``clock/batch=<id>`` - the highest ``ts`` seen,
     * ``closed/batch=<id>`` - candles of windows closed by that batch.
 
-    Each batch reads version ``id - 1`` and writes version ``id``, so a replay
-    after a restart rewrites exactly the same files.
+    Each batch reads version ``id - 1`` and writes version ``id`` once; a replay
+    after a restart finds version ``id`` committed and leaves it.
     """
     spark = stream.sparkSession
     seconds = qt.frame_seconds(frame)
@@ -119,7 +113,7 @@ def start_candles(stream: DataFrame, state: str, checkpoint: str, frame: str | i
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         prev = batch_id - 1
-        if prev >= 0 and _exists(spark, f"{state}/clock/batch={prev}"):
+        if prev >= 0 and path_exists(spark, f"{state}/clock/batch={prev}"):
             open_q = spark.read.parquet(f"{state}/open/batch={prev}")
             prior_max = spark.read.parquet(f"{state}/clock/batch={prev}").collect()[0]["max_ts"]
         else:
@@ -140,11 +134,9 @@ def start_candles(stream: DataFrame, state: str, checkpoint: str, frame: str | i
                 still_open = pool.filter(F.col("window_end_us") > cut)
             else:
                 closed, still_open = pool.limit(0), pool
-            qt.finish_candles(qt.candle_partials(closed, seconds)).write.mode("overwrite") \
-                .parquet(f"{state}/closed/batch={batch_id}")
-            still_open.write.mode("overwrite").parquet(f"{state}/open/batch={batch_id}")
-            spark.createDataFrame([(new_max,)], "max_ts timestamp").write.mode("overwrite") \
-                .parquet(f"{state}/clock/batch={batch_id}")
+            write_once(qt.finish_candles(qt.candle_partials(closed, seconds)), f"{state}/closed/batch={batch_id}")
+            write_once(still_open, f"{state}/open/batch={batch_id}")
+            write_once(spark.createDataFrame([(new_max,)], "max_ts timestamp"), f"{state}/clock/batch={batch_id}")
         finally:
             flagged.unpersist()
 
