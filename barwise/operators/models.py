@@ -108,7 +108,7 @@ def boosted_estimator(seed: int = 42, trees: int = 100, depth: int = 10, min_lea
     """One-vs-rest gradient-boosted trees; a leaf keeps at least ``min_leaf`` rows,
     the usual default of leaf-wise boosting libraries."""
     base = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, weightCol="weight", labelCol="label",
-                         featuresCol="features", minInstancesPerNode=min_leaf, maxMemoryInMB=1024)
+                         featuresCol="features", minInstancesPerNode=min_leaf)
     return OneVsRest(classifier=base, labelCol="label", featuresCol="features", weightCol="weight", parallelism=3)
 
 
