@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import ahocorasick
@@ -19,7 +20,7 @@ _NORMAL = bytes((c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 1
                 for c in range(256))
 # Text bytes of the test items that one automaton holds; further items are searched by further automata.
 AUTOMATON_BYTES = 8 << 20
-_built: dict[int, ahocorasick.Automaton] = {}
+_built: dict[str, ahocorasick.Automaton] = {}
 
 
 def item_windows(text: str | None, width: int) -> set[str]:
@@ -69,8 +70,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, text_col: str = "text"
     found = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     found = found.select("row", "text", F.lit(0).cast("long").alias("n_words"),
                          F.array().cast("array<long>").alias("hits"), F.array().cast("array<string>").alias("items"))
-    for number, windows in enumerate(_item_sets(items, width)):
-        shared = docs.sparkSession.sparkContext.broadcast((number, windows))
+    for windows in _item_sets(items, width):
+        shared = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, windows))
         found = found.mapInArrow(_scanner(shared), found.schema)
     schema = StructType([found.schema["row"], StructField("n_words", LongType()), StructField("n_hit", LongType()),
                          StructField("items", ArrayType(StringType())), StructField("spans", ArrayType(span))])

@@ -106,6 +106,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
             .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long"))
 
 
+def _packer(capacity: int, turn: int, last: bool):
+    def pack(table: pa.Table) -> pa.Table:
+        lengths = table.column("length").to_numpy()
+        part = table.column("part")[0].as_py()
+        bins, offsets = best_fit_decreasing(lengths, capacity)
+        fill = np.bincount(bins, lengths)
+        settled = np.full(len(bins), last or len(fill) <= fewest_bins(lengths, capacity)) | (fill == capacity)[bins]
+        return (table.drop_columns(["part"]).append_column("sequence_id", pa.array((turn << 56) + (part << 24) + bins))
+                .append_column("offset", pa.array(offsets)).append_column("settled", pa.array(settled)))
+    return pack
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Place pieces (``length`` and any other columns) in as few sequences of ``capacity`` tokens as possible.
 
@@ -120,20 +132,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     size = pool.count()
     while True:
         parts = -(-size // PART_PIECES) or 1
-
-        def pack(table: pa.Table, turn: int = turn, last: bool = parts == 1) -> pa.Table:
-            lengths = table.column("length").to_numpy()
-            part = table.column("part")[0].as_py()
-            bins, offsets = best_fit_decreasing(lengths, capacity)
-            fill = np.bincount(bins, lengths)
-            settled = np.full(len(bins), last or len(fill) <= fewest_bins(lengths, capacity))
-            settled |= (fill == capacity)[bins]
-            return (table.drop_columns(["part"]).append_column("sequence_id", pa.array((turn << 56) + (part << 24) + bins))
-                    .append_column("offset", pa.array(offsets)).append_column("settled", pa.array(settled)))
-
         # Rows are dealt by all of their values, and anew in every turn.
         part = F.pmod(F.xxhash64(F.lit(turn), *pieces.columns), F.lit(parts)).cast("long").alias("part")
-        packed = written(pool.select("*", part).groupBy("part").applyInArrow(pack, schema), "packing")
+        packed = written(pool.select("*", part).groupBy("part").applyInArrow(_packer(capacity, turn, parts == 1), schema), "packing")
         settled = packed.where("settled")
         left = packed.where("not settled").count()
         final = left == 0 or left > 0.9 * size
