@@ -102,7 +102,7 @@ def kernel_density(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     params = values.select("x", lo.alias("lo"), step.alias("step"), bw.alias("bw"))
     contrib = params.select(F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(points - 1)),
-        lambda j: F.exp(-0.5 * F.pow((F.col("lo") + j * F.col("step") - F.col("x")) / F.col("bw"), 2))))
+        lambda j: F.exp(-0.5 * F.pow(F.try_divide(F.col("lo") + j * F.col("step") - F.col("x"), F.col("bw")), 2))))
         .alias("point", "k"))
     sums = contrib.groupBy("point").agg(F.sum("k").alias("s"))
     grid = df.sparkSession.range(points).select(F.col("id").cast("int").alias("point"))

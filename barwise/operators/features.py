@@ -160,8 +160,8 @@ def candle_features(bars: DataFrame, rel_volume_window: int = 20) -> DataFrame:
         "*",
         ((h - l) / ce).alias("range_pct"),
         ((c - o) / ce).alias("body_pct"),
-        ((h - F.greatest(o, c)) / ce).alias("upper_wick"),
-        ((F.least(o, c) - l) / ce).alias("lower_wick"),
+        F.when(o.isNotNull(), (h - F.greatest(o, c)) / ce).alias("upper_wick"),
+        F.when(o.isNotNull(), (F.least(o, c) - l) / ce).alias("lower_wick"),
         ((o - pc) / (pc + EPS)).alias("gap"),
         ((h - l) / (_prev(h) - _prev(l) + EPS)).alias("range_expansion"),
         ((c - o) / ce * (v / (W.rolling_mean(v, rel_volume_window) + EPS))).alias("vw_move"),

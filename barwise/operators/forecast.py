@@ -101,12 +101,17 @@ def _forecast_batch(seg: pd.Series) -> pd.DataFrame:
 
 
 def rolling_arima_forecast(bars: DataFrame, length: int = HISTORY) -> DataFrame:
-    """``ticker, date`` and the 1, 3 and 5-bar forecast changes (percent) per bar;
-    NULL until ``length`` closes are available or when one of them is missing."""
+    """``ticker, date`` and the 1, 3 and 5-bar forecasts per bar, as percent changes from its close.
+
+    The model of a bar is fitted on the ``length`` closes before it; NULL until
+    there are so many or when one of them is missing.
+    """
     ship_by_value(sys.modules[__name__])
-    frame = Window.partitionBy("ticker").orderBy("date").rowsBetween(-(length - 1), 0)
+    frame = Window.partitionBy("ticker").orderBy("date").rowsBetween(-length, -1)
     seg = F.when(F.count("close").over(frame) == length, F.collect_list("close").over(frame))
     schema = T.StructType([T.StructField(c, T.DoubleType()) for c in FORECAST_COLUMNS])
     udf = F.pandas_udf(_forecast_batch, schema)
-    return (bars.select("ticker", "date", seg.alias("seg"))
-            .select("ticker", "date", udf("seg").alias("f")).select("ticker", "date", "f.*"))
+    return (bars.select("ticker", "date", "close", seg.alias("seg"))
+            .select("ticker", "date", udf("seg").alias("f"), (F.element_at("seg", -1) / F.col("close")).alias("step"))
+            .select("ticker", "date", *(((1 + F.col(f"f.{c}") / 100) * F.col("step") * 100 - 100).alias(c)
+                                        for c in FORECAST_COLUMNS)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier, OneVsRest, RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -27,11 +27,14 @@ BAR_COLUMNS = ["open", "high", "low", "close", "volume"]
 TIME_COLUMNS = ["day_of_year", "week_of_year", "iso_week", "month"]
 CLASSES = [-1, 0, 1]
 TARGET = "tbm_10d"
+# Training rows per partition of an iterative fit.
+ROWS_PER_TASK = 50_000
 
 
 def feature_columns(df: DataFrame, extra_exclude=()) -> list[str]:
     """Numeric model inputs: everything but keys, OHLCV, labels, period identifiers and ``extra_exclude``."""
-    skip = set(KEYS) | set(BAR_COLUMNS) | set(TIME_COLUMNS) | set(extra_exclude)
+    # The event marker decides whether a label can differ from 0, so it is no input.
+    skip = set(KEYS) | set(BAR_COLUMNS) | set(TIME_COLUMNS) | {"cusum_event"} | set(extra_exclude)
     numeric = ("double", "float", "int", "bigint", "smallint", "tinyint")
     return [f.name for f in df.schema.fields
             if f.name not in skip and not f.name.startswith("tbm_") and not f.name.startswith("y_")
@@ -108,7 +111,7 @@ def boosted_estimator(seed: int = 42, trees: int = 100, depth: int = 10, min_lea
     """One-vs-rest gradient-boosted trees; a leaf keeps at least ``min_leaf`` rows,
     the usual default of leaf-wise boosting libraries."""
     base = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, weightCol="weight", labelCol="label",
-                         featuresCol="features", minInstancesPerNode=min_leaf)
+                         featuresCol="features", minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt")
     return OneVsRest(classifier=base, labelCol="label", featuresCol="features", weightCol="weight", parallelism=3)
 
 
@@ -136,12 +139,13 @@ def class_probabilities(pred: DataFrame, one_vs_rest: bool) -> DataFrame:
     """
     if one_vs_rest:
         raw = vector_to_array("rawPrediction")
-        probs = [F.lit(1.0) / (F.lit(1.0) + F.exp(-2.0 * raw[i])) for i in range(3)]
+        probs = [F.lit(1.0) / (F.lit(1.0) + F.exp(-2.0 * F.get(raw, F.lit(i)))) for i in range(3)]
+        probs = [F.coalesce(p, F.lit(0.0)) for p in probs]
         total = probs[0] + probs[1] + probs[2]
         probs = [p / total for p in probs]
     else:
         arr = vector_to_array("probability")
-        probs = [arr[i] for i in range(3)]
+        probs = [F.coalesce(F.get(arr, F.lit(i)), F.lit(0.0)) for i in range(3)]
     return pred.withColumn("p_sell", probs[0]).withColumn("p_hold", probs[1]).withColumn("p_buy", probs[2])
 
 
@@ -176,7 +180,14 @@ def fit_fold_models(data: DataFrame, folds: DataFrame, features: list[str], make
         test = rows.filter(F.col("role") == "test")
         if balanced:
             train = with_balanced_weights(train)
-        model = Pipeline(stages=[assembler(features), make_estimator()]).fit(train)
+        inputs = assembler(features)
+        # Iterative fits run thousands of short stages: few partitions, read from memory.
+        rows = inputs.transform(train).select("label", "features", *(["weight"] if balanced else []))
+        rows = rows.persist()
+        packed = rows.coalesce(-(-rows.count() // ROWS_PER_TASK) or 1).persist()
+        model = PipelineModel([inputs, make_estimator().fit(packed)])
+        packed.unpersist()
+        rows.unpersist()
         scored = class_probabilities(model.transform(test), one_vs_rest)
         scored = scored.withColumn("pred", argmax_class(F.col("p_sell"), F.col("p_hold"), F.col("p_buy")))
         return i, model, scored

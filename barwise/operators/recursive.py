@@ -184,11 +184,8 @@ class _Series:
                 dn = _shift(self.l) - self.l
                 with np.errstate(invalid="ignore"):
                     if kind == "plus_dm":
-                        dm = np.where((up > dn) & (up > 0), up, 0.0)
-                    else:
-                        dm = np.where((dn > up) & (dn > 0), dn, 0.0)
-                dm[np.isnan(up) | np.isnan(dn)] = np.nan
-                return dm
+                        return np.where((up > dn) & (up > 0), up, 0.0)
+                    return np.where((dn > up) & (dn > 0), dn, 0.0)
             if kind in ("plus_di", "minus_di"):
                 dm = self.get(("plus_dm_" if kind == "plus_di" else "minus_dm_") + str(n))
                 return _div(100.0 * rma(dm, n), self.get(f"atr_{n}"))

@@ -83,8 +83,7 @@ def feature_table(spark: SparkSession, root: str, warmup: int = WARMUP_ROWS) ->
     """
     df = all_features(spark, root)
     names = market.deny_names(panel.deny_lists(spark, root), "feature_exclude")
-    # Feature names are lower snake case, so a listed name matches regardless of case and padding.
-    deny = {r[0].strip().lower() for r in names.collect()}
+    deny = {r[0] for r in names.collect()}
     df = df.drop(*[c for c in df.columns if c in deny and c not in BAR_COLUMNS])
     rank = F.row_number().over(Window.partitionBy("ticker").orderBy("date"))
     df = df.withColumn("_rn", rank).filter(F.col("_rn") > warmup).drop("_rn")

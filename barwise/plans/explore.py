@@ -17,7 +17,6 @@ RETURN_FEATURES = ["ret", "log_ret", "close_std_14", "hist_vol_20", "skew_14", "
 
 def feature_stats(spark: SparkSession, root: str, col: str = "zscore_20",
                   bounds: dict | None = None) -> DataFrame:
-    bounds = {"n": (100, None)} if bounds is None else bounds
     return agg.feature_stats(features.return_statistics(spark, root), col, bounds)
 
 
@@ -42,7 +41,7 @@ WITH {_RS}
 SELECT ticker, count(zscore_20) AS n, min(zscore_20) AS min, max(zscore_20) AS max, avg(zscore_20) AS mean,
        median(zscore_20) AS median, stddev_samp(zscore_20) AS std,
        CASE WHEN count(zscore_20) >= 3 THEN skewness(zscore_20) END AS skew
-FROM rs WHERE zscore_20 IS NOT NULL GROUP BY ticker HAVING count(zscore_20) >= 100
+FROM rs WHERE zscore_20 IS NOT NULL GROUP BY ticker
 """
 
 DESCRIBE_FEATURES_SQL = f"""

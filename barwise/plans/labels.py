@@ -239,8 +239,8 @@ b AS (SELECT ticker, date, rn,
              CASE WHEN close - pc IS NULL THEN NULL ELSE greatest(close - pc, 0.0) END AS gain,
              CASE WHEN close - pc IS NULL THEN NULL ELSE greatest(pc - close, 0.0) END AS loss,
              CASE WHEN rn = 1 THEN high - low ELSE greatest(high - low, abs(high - pc), abs(low - pc)) END AS tr,
-             CASE WHEN up IS NULL OR dn IS NULL THEN NULL WHEN up > dn AND up > 0 THEN up ELSE 0.0 END AS pdm,
-             CASE WHEN up IS NULL OR dn IS NULL THEN NULL WHEN dn > up AND dn > 0 THEN dn ELSE 0.0 END AS ndm
+             CASE WHEN up > dn AND up > 0 THEN up ELSE 0.0 END AS pdm,
+             CASE WHEN dn > up AND dn > 0 THEN dn ELSE 0.0 END AS ndm
       FROM a)
 """
 _W = {

@@ -3,9 +3,12 @@ out-of-fold predictions, meta-labelling and ensemble voting."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
+import numpy as np
 from pyspark.ml import Pipeline
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -224,59 +227,60 @@ SELECT ticker, date, CASE WHEN date >= cut THEN 'test' ELSE 'train' END AS role
 
 # ---------------------------------------------------------------- model-driven signals
 
-def weekly_signal_dates(bars: DataFrame, first_year: int = 2016) -> DataFrame:
-    """The last trading date of every calendar week from ``first_year``."""
-    days = bars.select("date").distinct()
-    return (days.groupBy(F.date_trunc("week", F.col("date").cast("timestamp")).alias("w"))
-            .agg(F.max("date").alias("signal_date"))
-            .filter(F.year("signal_date") >= first_year).select("signal_date"))
+# A training row must be this many days older than the model, so its 10-bar label has closed.
+EMBARGO_DAYS = 15
 
 
-def signal_forest():
-    """The default signal model: a balanced forest of 50 trees of depth up to 6 with
-    leaves of at least 20 rows, small enough to refit many times."""
-    return md.RandomForestClassifier(numTrees=50, maxDepth=6, minInstancesPerNode=20, seed=42, weightCol="weight",
-                                     labelCol="label", featuresCol="features")
+def weekly_signal_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The last trading date of every calendar week that has closed labels before it."""
+    first = training_rows(spark, root).agg(F.min("date")).first()[0]
+    days = panel.bars(spark, root).select("date").distinct()
+    weekly = days.groupBy(F.date_trunc("week", F.col("date").cast("timestamp")).alias("w")).agg(F.max("date").alias("signal_date"))
+    return weekly.filter(F.date_sub("signal_date", EMBARGO_DAYS) > F.lit(first)).select("signal_date")
 
 
-def model_signals(spark: SparkSession, root: str, refit_weeks: int = 26, embargo_days: int = 15,
-                  threads: int = 8, make_estimator=signal_forest) -> DataFrame:
-    """``strategy, signal_date, ticker, signal`` from a balanced classifier refitted
-    every ``refit_weeks`` signal dates on rows labelled before the refit.
+def model_signals(spark: SparkSession, root: str) -> DataFrame:
+    """``strategy, signal_date, ticker, signal`` from a Gaussian naive Bayes model refitted at every weekly date.
 
-    A training row must be dated ``embargo_days`` before the refit, so the
-    10-bar label horizon of every training row has closed by then.  Refits are
-    independent and run concurrently.
+    The model needs only the count, sum and sum of squares of each feature by class.
+    One pass sums them by date; running totals then give the model of every week.
+    The totals grow with the calendar and the features, not with the tickers.
     """
     data = training_rows(spark, root)
-    feats = md.feature_columns(data)
-    weekly = weekly_signal_dates(panel.bars(spark, root))
-    # The refit calendar is one date per quarter or so: a handful of rows on the driver.
-    dates = [r[0] for r in weekly.orderBy("signal_date").collect()]
-    refits = dates[::refit_weeks]
-    spans = list(zip(refits, refits[1:] + [None]))
-    base = data.withColumn("label", md.class_index(F.col(md.TARGET)))
-    weekly_rows = base.join(F.broadcast(weekly.withColumnRenamed("signal_date", "date")), "date", "left_semi")
-
-    def one(span):
-        start, end = span
-        train = base.filter(F.col("date") < F.date_sub(F.lit(start), embargo_days))
-        if train.select("label").distinct().count() < 2:
-            return None
-        test = weekly_rows.filter(F.col("date") >= F.lit(start))
-        if end is not None:
-            test = test.filter(F.col("date") < F.lit(end))
-        model = Pipeline(stages=[md.assembler(feats), make_estimator()]).fit(md.with_balanced_weights(train))
-        return model.transform(test).select(
-            F.lit("random_forest").alias("strategy"), F.col("date").alias("signal_date"), "ticker",
-            (F.col("prediction") - 1).cast("int").alias("signal"))
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        parts = [p for p in pool.map(one, spans) if p is not None]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    inputs = md.assembler(md.feature_columns(data))
+    rows = inputs.transform(data.withColumn("label", md.class_index(F.col(md.TARGET)))).select(*KEYS, "label", "features")
+    sums = (rows.groupBy("date", "label").agg(Summarizer.metrics("count", "sum", "normL2").summary(F.col("features")).alias("s"))
+            .select("date", "label", "s.*").orderBy("date").collect())
+    weeks = sorted(r[0] for r in weekly_signal_dates(spark, root).collect())
+    width = len(inputs.getInputCols())
+    counts, totals, squares = np.zeros(3), np.zeros((3, width)), np.zeros((3, width))
+    models, at = {}, 0
+    for week in weeks:
+        while at < len(sums) and sums[at].date < week - timedelta(days=EMBARGO_DAYS):
+            k = int(sums[at].label)
+            counts[k] += sums[at]["count"]
+            totals[k] += sums[at]["sum"].toArray()
+            squares[k] += sums[at].normL2.toArray() ** 2
+            at += 1
+        n = np.maximum(counts, 1)[:, None]
+        mean = totals / n
+        spread = np.maximum(squares / n - mean ** 2, 1e-9 * (1 + mean ** 2))
+        with np.errstate(divide="ignore"):
+            models[week] = mean, spread, np.log(counts / max(counts.sum(), 1))
+
+    def predict(frames):
+        for frame in frames:
+            signals = []
+            for week, values in zip(frame.date, frame.pop("inputs")):
+                mean, spread, prior = models[week]
+                score = prior - 0.5 * (np.log(spread) + (np.asarray(values) - mean) ** 2 / spread).sum(axis=1)
+                signals.append(int(np.argmax(score)) - 1)
+            yield frame.assign(signal=signals)
+
+    weekly = F.broadcast(spark.createDataFrame([(w,) for w in weeks], "date date"))
+    found = (rows.join(weekly, "date", "left_semi").select("date", "ticker", vector_to_array("features").alias("inputs"))
+             .mapInPandas(predict, "date date, ticker string, signal int"))
+    return found.select(F.lit("naive_bayes").alias("strategy"), F.col("date").alias("signal_date"), "ticker", "signal")
 
 
 def signal_backtest(spark: SparkSession, root: str, signals: DataFrame, fee: float = 0.005,
@@ -299,5 +303,5 @@ def random_signal_backtest(spark: SparkSession, root: str, seed: int = 42, fee:
                            cash: float = 1_000_000.0) -> DataFrame:
     """The same book built from seeded random weekly signals: the baseline any model must beat."""
     bars = panel.bars(spark, root)
-    signals = pf.random_signals(weekly_signal_dates(bars), bars, seed)
+    signals = pf.random_signals(weekly_signal_dates(spark, root), bars, seed)
     return signal_backtest(spark, root, signals, fee, cash)
