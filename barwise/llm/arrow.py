@@ -1,4 +1,4 @@
-"""Helpers for Arrow-batched tasks: runs of rows with one key, and rows built from columns."""
+"""Helpers for Arrow-batched tasks: runs of rows with one key, and values kept by a task."""
 
 from __future__ import annotations
 
@@ -8,6 +8,13 @@ import numpy as np
 import pyarrow as pa
 
 
+class WorkerCache(dict):
+    """Values kept within one process; it arrives empty in another one."""
+
+    def __reduce__(self):
+        return WorkerCache, ()
+
+
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of neighbouring rows with the same ``key``, also across batch borders.
 

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from barwise.llm.arrow import encoded
+from barwise.llm.arrow import WorkerCache, encoded
 
 # Words are runs of ASCII letters and digits and of all non-ASCII characters; A-Z is lower-cased.
 _NORMAL = bytes((c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32)
                 for c in range(256))
 # Text bytes of the test items that one automaton holds; further items are searched by further automata.
 AUTOMATON_BYTES = 8 << 20
-_built: dict[str, ahocorasick.Automaton] = {}
+_built = WorkerCache()
 
 
 def item_windows(text: str | None, width: int) -> set[str]:

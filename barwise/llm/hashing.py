@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from barwise.llm.arrow import WorkerCache
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -18,7 +20,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_tables: dict[int, np.ndarray] = {}
+_tables = WorkerCache()
 
 # Bytes of text hashed in one go: the arrays of one step stay near 10 MB each.
 STEP_BYTES = 1 << 20

@@ -6,9 +6,11 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
+from barwise.llm.arrow import WorkerCache
+
 # Split of byte-level vocabularies: contractions, then runs of letters, digits, other signs and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_loaded: dict[str, TextEncoder] = {}
+_loaded = WorkerCache()
 
 
 def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
