@@ -29,12 +29,9 @@ def with_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .withColumn("words", F.array_remove(F.split("text", GAP), "")))
 
 
-def with_features(worded: DataFrame) -> DataFrame:
-    """Add ``features``: the hash bucket of every word and every two neighbouring words."""
-    pairs = F.zip_with("words", _tail(F.col("words"), 1),
-                       lambda a, b: F.pmod(F.xxhash64(a, F.coalesce(b, F.lit("\n"))), F.lit(BUCKETS)).cast("int"))
-    single = F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
-    return worded.withColumn("features", F.concat(single, pairs))
+def _pair(first: str, second: str) -> str:
+    """SQL hash of two neighbouring words from their own hashes; the last word of a text has no second one."""
+    return f"xxhash64({first}, {second})"
 
 
 def feature_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -47,8 +44,13 @@ def feature_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     if ids.limit(SMALL_IDS + 1).count() <= SMALL_IDS:
         ids = F.broadcast(ids)
     marked = docs.select("doc_id", "text").join(ids, "doc_id", "left").select("text", "is_trusted")
-    counts = (with_features(with_words(marked)).select(F.explode("features").alias("bucket"), "row.is_trusted")
-              .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target")))
+    # Exploded words are hashed and counted in generated code, which array functions are not.
+    counts = (with_words(marked).withColumn("next_words", _tail(F.col("words"), 1))
+              .select("row.is_trusted", F.inline(F.arrays_zip("words", "next_words")).alias("word", "next"))
+              .selectExpr("is_trusted", "xxhash64(word) as a", "if(next is null, null, xxhash64(next)) as b")
+              .selectExpr("is_trusted", f"explode(array(a, {_pair('a', 'b')})) as feature")
+              .groupBy(F.expr(f"cast(feature & {BUCKETS - 1} as int)").alias("bucket"))
+              .agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target")))
     every = (docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
              .select("bucket", (F.coalesce("raw", F.lit(0)) + 1).alias("raw"),
                      (F.coalesce("target", F.lit(0)) + 1).alias("target")))
@@ -59,23 +61,30 @@ def feature_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
             .select(F.col("sorted.weight").alias("weights")))
 
 
-# Each three-word window becomes one number, its hash and then its position.  Sorted, equal
-# windows are neighbours; the last step adds up the words that repeated windows cover.
+# Hashes of words, of neighbouring words and of three-word windows.
+HASHES = {
+    "singles": "transform(words, w -> xxhash64(w))",
+    "pairs": f"zip_with(singles, slice(singles, 2, greatest(size(singles) - 1, 0)), (a, b) -> {_pair('a', 'b')})",
+    "grams": """zip_with(slice(pairs, 1, greatest(size(words) - 2, 0)), slice(singles, 3, greatest(size(words) - 2, 0)),
+        (ab, c) -> xxhash64(ab, c))""",
+    "features": "concat(singles, pairs)",
+    "score": f"""aggregate(features, 0D, (total, feature) -> total + weights[feature & {BUCKETS - 1}])
+        / greatest(size(features), 1)""",
+}
+# Each window becomes one number: its hash, with its position in the low bits (below ``width``, a power of two).
+# Sorted, equal windows are neighbours; the last step adds up the words that repeated windows cover.
 REPEATED_WORDS = {
-    "grams": """slice(zip_with(zip_with(words, slice(words, 2, greatest(size(words) - 1, 0)), (a, b) -> xxhash64(a, b)),
-        slice(words, 3, greatest(size(words) - 2, 0)), (ab, c) -> xxhash64(ab, c)), 1, greatest(size(words) - 2, 0))""",
-    "keys": """sort_array(transform(grams, (h, i) ->
-        coalesce(pmod(h, 4611686018427387903 div size(grams)) * size(grams) + i, 0L)))""",
-    "near": """zip_with(keys, slice(keys, 2, greatest(size(keys) - 1, 0)), (a, b) ->
-        coalesce(a div size(grams) = b div size(grams), false))""",
-    "starts": """sort_array(transform(filter(keys, (k, i) -> coalesce(get(near, i), false) or coalesce(get(near, i - 1), false)),
-        k -> coalesce(k % size(grams), 0L)))""",
+    "width": "coalesce(shiftleft(1L, length(bin(size(grams)))), 1L)",
+    "keys": "sort_array(transform(grams, (h, i) -> (h & (9223372036854775807L - width + 1L)) | i))",
+    "next_keys": "slice(keys, 2, greatest(size(keys) - 1, 0))",
+    "equal": "filter(arrays_zip(keys, next_keys), pair -> (pair.keys ^ pair.next_keys) < width)",
+    "starts": """sort_array(transform(array_distinct(concat(equal.keys, equal.next_keys)), key -> key & (width - 1L)))""",
     "n_repeat_words": """aggregate(zip_with(starts, slice(starts, 2, greatest(size(starts) - 1, 0)),
         (a, b) -> least(3L, coalesce(b - a, 3L))), 0L, (total, covered) -> total + covered)""",
 }
 COUNTS = {
     "n_words": "cast(size(words) as long)",
-    "word_chars": "aggregate(words, 0L, (total, word) -> total + length(word))",
+    "word_chars": "cast(length(array_join(words, '')) as long)",
     "n_symbols": "cast(length(regexp_replace(text, '[^#*$%&|<>]+', '')) as long)",
     "n_dup_lines": "cast(size(lines) - size(array_distinct(lines)) as long)",
 }
@@ -95,11 +104,9 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, least_words: int = 50, re
     ``n_repeat_words``, ``base_failed``, ``score`` and ``kept``.  Null, empty and
     blank texts have no words and fail the rules.
     """
-    judged = with_features(with_words(docs)).crossJoin(F.broadcast(feature_weights(docs, trusted)))
-    judged = judged.withColumn("score", F.expr(
-        "aggregate(features, 0D, (total, bucket) -> total + weights[bucket]) / greatest(size(features), 1)"))
+    judged = with_words(docs).crossJoin(F.broadcast(feature_weights(docs, trusted)))
     judged = judged.withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
-    for name, rule in (REPEATED_WORDS | COUNTS).items():
+    for name, rule in (HASHES | REPEATED_WORDS | COUNTS).items():
         judged = judged.withColumn(name, F.expr(rule))
     failed = ((F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words")))
     judged = (judged.withColumn("base_failed", failed)
