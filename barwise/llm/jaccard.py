@@ -138,11 +138,11 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 sizes.append(len(items))
                 contents.append(group_contents(items, percent).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(contents, pa.list_(pa.int64()))], ["doc_id", "set_key", "n_shingles", "contents"])
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(contents, pa.list_(pa.int64()))], ["doc_id", "text_key", "set_key", "n_shingles", "contents"])
 
-    described = written(source.mapInArrow(
-        describe, "doc_id long, set_key long, n_shingles long, contents array<long>"), "jaccard")
+    described = written(source.withColumn("text_key", F.xxhash64("text")).mapInArrow(
+        describe, "doc_id long, text_key long, set_key long, n_shingles long, contents array<long>"), "jaccard")
     distinct = described.where("n_shingles > 0").groupBy("set_key").agg(F.first("contents").alias("contents"))
     held = distinct.select(F.explode("contents").alias("content"), "set_key")
     held = held.withColumn("holders", F.count("*").over(Window.partitionBy("content"))).where("holders > 1")
@@ -169,12 +169,17 @@ def _family_links(source: DataFrame, described: DataFrame, families: DataFrame,
                   percent: int) -> DataFrame:
     """Verified links ``(a, b)`` between the sets of each family.
 
-    One text stands for each set.  A family too large for one task is dealt into
-    parts, and every two parts meet in a task of their own.
+    One text stands for each set, found by its id and its hash: ids may be null or
+    repeated.  A family too large for one task is dealt into parts, and every two
+    parts meet in a task of their own.
     """
     chosen = (described.join(families, F.col("set_key") == F.col("node"))
-              .groupBy("set_key", F.col("component").alias("family")).agg(F.min("doc_id").alias("doc_id")))
-    texts = (source.where("text is not null").join(chosen, "doc_id").withColumn("bytes", F.octet_length("text")))
+              .groupBy("set_key", F.col("component").alias("family"))
+              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("row"))
+              .select("set_key", "family", F.coalesce("row.doc_id", F.lit(0)).alias("id"), "row.text_key"))
+    texts = (source.where("text is not null")
+             .select(F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
+             .join(chosen, ["id", "text_key"]).withColumn("bytes", F.octet_length("text")))
     sizes = (texts.groupBy("family")
              .agg(F.greatest(F.ceil(F.count("*") / PART_TEXTS), F.ceil(F.sum("bytes") / PART_BYTES)).cast("int")
                   .alias("parts")))

@@ -47,6 +47,15 @@ def test_groups_equal_all_pairs(spark, monkeypatch, part_texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_brute_force(rows)
 
 
+def test_texts_with_null_or_repeated_ids_link_others(spark):
+    words = [f"w{i}" for i in range(60)]
+    first, middle, last = " ".join(words), " ".join(words + ["a", "b", "c", "d", "e", "f"]), " ".join(words[6:] + ["a", "b", "c", "d", "e", "f"])
+    for bridge in (None, 7):
+        rows = [(3, first), (bridge, middle), (5, last), (7, "other words " * 9), (7, "more of them here")]
+        found = jaccard.jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert sorted(r.component_id for r in found) == [3, 3, 3, 7, 7]
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(4, text, "a"), (2, text + " end", "b"), (2, text + " end", "b"), (9, None, "c"), (None, "other words here", "d")]
