@@ -235,7 +235,11 @@ def stationarity_check(df: DataFrame, features: list[str], p: float = 0.05, key:
 def diagnostics_report(leak: DataFrame, redundant: DataFrame, low_var: DataFrame, stationarity: DataFrame,
                        multimodal: DataFrame, described: DataFrame) -> DataFrame:
     """All findings as ``(check, feature, other, value)``, worst first, with the
-    describe statistics of each flagged feature."""
+    describe statistics of each flagged feature.
+
+    Both features of a redundant pair are flagged, each with a row of its own."""
+    turned = redundant.select(F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"), "corr")
+    redundant = redundant.select("feature_a", "feature_b", "corr").unionByName(turned)
     findings = (
         leak.select(F.lit("leakage").alias("check"), "feature", F.col("label").alias("other"),
                     F.abs("corr").alias("value"), F.lit(1).alias("severity"))
@@ -251,6 +255,8 @@ def diagnostics_report(leak: DataFrame, redundant: DataFrame, low_var: DataFrame
             F.lit("multimodal").alias("check"), "feature", F.lit(None).cast("string").alias("other"),
             F.col("ch_score").alias("value"), F.lit(5).alias("severity")))
     ).distinct()
-    rank = F.row_number().over(Window.orderBy("severity", F.col("value").desc(), "feature", "other"))
+    # The lower a variance, the worse; all other values are worse when high.
+    badness = F.when(F.col("check") == "low_variance", -F.col("value")).otherwise(F.col("value"))
+    rank = F.row_number().over(Window.orderBy("severity", badness.desc(), "feature", "other"))
     return findings.join(described, "feature", "left").select(rank.alias("position"), "check", "feature", "other",
                                                              "value", *[c for c in described.columns if c != "feature"])

@@ -212,7 +212,8 @@ def held_backtest(weights: DataFrame, prices: DataFrame, fee: float = 0.0003,
     absolute differences between the new targets and the drifted weights
     (the whole book on the first date); fees are ``fee`` times turnover.
     ``exits`` (``ticker, exit_date``) forces a holding to cash from its first
-    exit date in a period until the next rebalance.
+    exit date in a period until the next rebalance; the sale counts as turnover
+    of that day and pays its fee.
     """
     order = Window.orderBy("start")
     starts = (weights.select(F.col("date").alias("start")).distinct()
@@ -231,8 +232,9 @@ def held_backtest(weights: DataFrame, prices: DataFrame, fee: float = 0.0003,
                               & (F.col("next_start").isNull() | (F.col("exit_date") < F.col("next_start"))))
                       .groupBy("start", "ticker").agg(F.min("exit_date").alias("exit_date")))
         held = (held.join(first_exit, ["start", "ticker"], "left")
-                .withColumn("ret", F.when(F.col("date") > F.col("exit_date"), F.lit(0.0)).otherwise(F.col("ret")))
-                .drop("exit_date"))
+                .withColumn("ret", F.when(F.col("date") > F.col("exit_date"), F.lit(0.0)).otherwise(F.col("ret"))))
+    else:
+        held = held.withColumn("exit_date", F.lit(None).cast("date"))
     growth = F.exp(F.sum(F.log1p("ret")).over(Window.partitionBy("start", "ticker").orderBy("date")
                                                .rowsBetween(Window.unboundedPreceding, 0)))
     held = held.withColumn("value", F.col("weight") * growth).persist()
@@ -242,13 +244,19 @@ def held_backtest(weights: DataFrame, prices: DataFrame, fee: float = 0.0003,
              .select("date", (F.col("value") / F.col("prev") - 1).alias("move")))
     drift = (held.filter(F.col("date") == F.col("next_start"))
              .withColumn("drift", F.col("value") / F.sum("value").over(Window.partitionBy("start")))
+             .filter(F.col("exit_date").isNull())
              .select(F.col("next_start").alias("start"), "ticker", "drift"))
     targets = weights.select(F.col("date").alias("start"), "ticker", "weight")
-    turnover = (targets.join(drift, ["start", "ticker"], "full")
-                .groupBy("start").agg(F.sum(F.abs(F.coalesce("weight", F.lit(0.0)) - F.coalesce("drift", F.lit(0.0))))
-                                      .alias("turnover")))
+    rebalanced = (targets.join(drift, ["start", "ticker"], "full")
+                  .select(F.col("start").alias("date"),
+                          F.abs(F.coalesce("weight", F.lit(0.0)) - F.coalesce("drift", F.lit(0.0))).alias("traded")))
+    # A holding is sold on the last bar date up to its exit date.
+    sold = (held.filter(F.col("date") <= F.col("exit_date")).groupBy("start", "ticker")
+            .agg(F.max("date").alias("date"), F.max_by("value", "date").alias("sold"))
+            .join(book, ["start", "date"]).select("date", (F.col("sold") / F.col("value")).alias("traded")))
+    turnover = rebalanced.unionByName(sold).groupBy("date").agg(F.sum("traded").alias("turnover"))
     days = (cal.join(starts.select("start"), cal["date"] >= F.col("start"), "left_semi")
-            .join(moves, "date", "left").join(turnover.withColumnRenamed("start", "date"), "date", "left")
+            .join(moves, "date", "left").join(turnover, "date", "left")
             .select("date", F.coalesce("turnover", F.lit(0.0)).alias("turnover"),
                     (F.coalesce("move", F.lit(0.0)) - fee * F.coalesce("turnover", F.lit(0.0))).alias("ret")))
     growth_all = F.exp(F.sum(F.log1p("ret")).over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)))

@@ -15,18 +15,21 @@ from barwise.operators import portfolio as pf
 
 def holding_spells(weights: DataFrame, returns: DataFrame) -> DataFrame:
     """One row per unbroken spell of positive weight: start, end, length in bars,
-    compounded ticker return and whether the spell is still open at the panel end."""
+    compounded ticker return and whether the spell is still open at the panel end.
+
+    A weight earns the return of the next bar, so a spell's return runs from the
+    bar after its start to the bar after its end."""
     w = Window.partitionBy("strategy", "ticker").orderBy("date")
     held = F.col("weight") > 0
-    marked = weights.join(returns, ["ticker", "date"], "left").select(
+    earned = returns.select("ticker", "date", F.lead("ret").over(Window.partitionBy("ticker").orderBy("date")).alias("ret"))
+    marked = weights.join(earned, ["ticker", "date"], "left").select(
         "strategy", "ticker", "date", held.alias("held"), F.coalesce("ret", F.lit(0.0)).alias("ret"),
         (F.row_number().over(w) - F.row_number().over(Window.partitionBy("strategy", "ticker", held).orderBy("date")))
         .alias("grp"))
     last_date = weights.agg(F.max("date")).scalar()
     spells = marked.filter("held").groupBy("strategy", "ticker", "grp").agg(
         F.min("date").alias("start"), F.max("date").alias("end"), F.count(F.lit(1)).alias("bars"),
-        # the entry bar's return accrues before the position is held
-        (F.product(1 + F.col("ret")) / F.first(1 + F.col("ret"))).alias("growth"))
+        F.product(1 + F.col("ret")).alias("growth"))
     return spells.select("strategy", "ticker", "start", "end", "bars", (F.col("growth") - 1).alias("pnl"),
                          (F.col("end") == last_date).alias("is_open"))
 

@@ -104,7 +104,8 @@ STL_COLUMNS = ["stl_trend", "stl_seasonal", "stl_resid"]
 
 def _loess(y: np.ndarray, w: np.ndarray, span: int, at: np.ndarray | None = None) -> np.ndarray:
     """Locally linear tricube-weighted fit of each row of ``y`` (observed at
-    0..n-1) evaluated at positions ``at`` (default: every observation)."""
+    0..n-1) evaluated at positions ``at`` (default: every observation).  Where no
+    observation in reach has weight, the nearest one stands for the fit."""
     b, n = y.shape
     t = np.arange(n, dtype=float)
     at = t if at is None else np.asarray(at, dtype=float)
@@ -113,18 +114,21 @@ def _loess(y: np.ndarray, w: np.ndarray, span: int, at: np.ndarray | None = None
     for col, i in enumerate(at):
         dist = np.abs(t - i)
         h = np.sort(dist)[q - 1] + max(0.0, (span - n) / 2.0)
-        u = np.clip(dist / max(h, 1e-12), 0.0, 1.0)
-        k = (1 - u ** 3) ** 3 * w
+        # Only observations in reach have weight; they are neighbours.
+        near = np.flatnonzero(dist < max(h, 1e-12))
+        near = slice(near[0], near[-1] + 1)
+        k = (1 - (dist[near] / max(h, 1e-12)) ** 3) ** 3 * w[:, near]
         sw = k.sum(axis=1)
-        st = (k * t).sum(axis=1)
-        sy = (k * y).sum(axis=1)
-        stt = (k * t * t).sum(axis=1)
-        sty = (k * t * y).sum(axis=1)
+        st = k @ t[near]
+        stt = k @ t[near] ** 2
+        ky = k * y[:, near]
+        sy = ky.sum(axis=1)
+        sty = ky @ t[near]
         den = sw * stt - st * st
         ok = np.abs(den) > 1e-12 * np.maximum(sw * stt, 1e-300)
         slope = np.where(ok, (sw * sty - st * sy) / np.where(ok, den, 1.0), 0.0)
-        icpt = np.where(sw > 0, (sy - slope * st) / np.where(sw > 0, sw, 1.0), 0.0)
-        out[:, col] = icpt + slope * i
+        fit = (sy - slope * st) / np.where(sw > 0, sw, 1.0) + slope * i
+        out[:, col] = np.where(sw > 0, fit, y[:, int(np.clip(i, 0, n - 1))])
     return out
 
 
@@ -133,7 +137,7 @@ def _moving_average(x: np.ndarray, k: int) -> np.ndarray:
     return (c[:, k:] - c[:, :-k]) / k
 
 
-def stl_decompose(y: np.ndarray, period: int = 14, robust_iter: int = 2, inner_iter: int = 2):
+def stl_decompose(y: np.ndarray, period: int = 14, robust_iter: int = 15, inner_iter: int = 2):
     """Robust seasonal-trend decomposition by LOESS of a batch of equal-length series.
 
     Inner loop: smooth each cycle-subseries of the detrended series (extended
@@ -167,7 +171,8 @@ def stl_decompose(y: np.ndarray, period: int = 14, robust_iter: int = 2, inner_i
         resid = y - trend - seasonal
         h = 6 * np.median(np.abs(resid), axis=1, keepdims=True)
         u = np.clip(np.abs(resid) / np.where(h > 0, h, 1.0), 0.0, 1.0)
-        rw = np.where(h > 0, (1 - u ** 2) ** 2, 1.0)
+        # Reweighting a fit that is all but exact would only amplify rounding errors.
+        rw = np.where(h > 6e-4 * np.ptp(y, axis=1, keepdims=True), (1 - u ** 2) ** 2, rw)
     return trend, seasonal, y - trend - seasonal
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from barwise.operators import clean
 from barwise.operators import features as fx
 from barwise.operators import labels as lb
+from barwise.operators import spectral as sp
+from barwise.operators.forecast import rolling_arima_forecast
 from barwise.operators.recursive import series_kernel
 from barwise.plans import panel
 from barwise.sources import market
@@ -73,15 +75,31 @@ def feature_panel(spark: SparkSession, root: str) -> DataFrame:
 WARMUP_ROWS = 200
 
 
+def with_segment_features(df: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add the ARIMA forecasts of each bar and the Fourier, wavelet and STL features of its latest segment.
+
+    Segments end at every fifth bar; the bars between carry the values of the last
+    one, which depend on earlier closes only.
+    """
+    keys = ["ticker", "date"]
+    df = df.join(rolling_arima_forecast(bars), keys, "left")
+    latest = Window.partitionBy("ticker").orderBy("date")
+    added = []
+    for part in (sp.fft_features(bars), sp.wavelet_features(bars), sp.stl_features(bars)):
+        df = df.join(part, keys, "left")
+        added += [c for c in part.columns if c not in keys]
+    return df.withColumns({c: F.last(F.when(~F.isnan(c), F.col(c)), ignorenulls=True).over(latest) for c in added})
+
+
 def feature_table(spark: SparkSession, root: str, warmup: int = WARMUP_ROWS) -> DataFrame:
-    """The training table: every feature and label per bar, each ticker's first
+    """The training table: every feature, forecast and label per bar, each ticker's first
     ``warmup`` rows and rows with a missing or non-finite value dropped, and
     features on the feature deny list removed.
 
     The deny list is a handful of names; it is read on the driver to decide
     which columns exist, which the plan needs before it runs.
     """
-    df = all_features(spark, root)
+    df = with_segment_features(all_features(spark, root), panel.normalized(spark, root))
     names = market.deny_names(panel.deny_lists(spark, root), "feature_exclude")
     deny = {r[0] for r in names.collect()}
     df = df.drop(*[c for c in df.columns if c in deny and c not in BAR_COLUMNS])

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barwise.operators import aggregates, features, forecast, models
+from barwise.operators import aggregates, diagnostics, features, forecast, hrp, models, report
 from barwise.operators.diagnostics import ADF_TAU_STAR, adf_pvalue
 from barwise.operators.recursive import compute_outputs
 
@@ -48,3 +48,35 @@ def test_forecast_uses_earlier_closes_only(spark):
     assert before[9][name] is None and before[10][name] == after[10][name]
     # The forecast level is the same, only the close that it is compared with changes.
     assert (1 + before[11][name] / 100) * rows[11][2] == pytest.approx((1 + after[11][name] / 100) * 222.0)
+
+
+def test_forced_exit_pays_a_fee_and_is_bought_back(spark):
+    days = [f"2024-01-0{d}" for d in range(1, 5)]
+    prices = spark.createDataFrame([(t, d, 10.0) for t in "AB" for d in days], "ticker string, date string, close double")
+    weights = spark.createDataFrame([(days[i], t, 0.5) for i in (0, 3) for t in "AB"], "date string, ticker string, weight double")
+    exits = spark.createDataFrame([("A", days[1])], "ticker string, exit_date string")
+    dated = [df.withColumn(c, df[c].cast("date")) for df, c in ((weights, "date"), (prices, "date"), (exits, "exit_date"))]
+    rows = hrp.held_backtest(dated[0], dated[1], fee=0.01, exits=dated[2]).orderBy("date").collect()
+    assert [r.turnover for r in rows] == pytest.approx([1.0, 0.5, 0.0, 0.5])
+    assert [r.ret for r in rows] == pytest.approx([-0.01, -0.005, 0.0, -0.005])
+
+
+def test_trade_earns_the_bar_after_its_last_weight(spark):
+    weights = spark.createDataFrame([("s", "A", d, float(d < 3)) for d in range(1, 5)],
+                                    "strategy string, ticker string, date int, weight double")
+    returns = spark.createDataFrame([("A", 1, 0.5), ("A", 2, 0.1), ("A", 3, 0.2), ("A", 4, 0.3)], "ticker string, date int, ret double")
+    spell = report.holding_spells(weights, returns).first()
+    assert (spell.start, spell.end, spell.bars, spell.is_open) == (1, 2, 2, False)
+    assert spell.pnl == pytest.approx(1.1 * 1.2 - 1)
+
+
+def test_findings_are_worst_first_with_both_redundant_features(spark):
+    found = diagnostics.diagnostics_report(
+        spark.createDataFrame([], "feature string, label string, corr double"),
+        spark.createDataFrame([("a", "b", -0.99)], "feature_a string, feature_b string, corr double"),
+        spark.createDataFrame([("c", 1e-6), ("d", 1e-9)], "feature string, variance double"),
+        spark.createDataFrame([], "feature string, mean_p_value double, non_stationary boolean"),
+        spark.createDataFrame([], "feature string, ch_score double, multimodal boolean"),
+        spark.createDataFrame([(f, 7) for f in "abcd"], "feature string, n long"))
+    assert [(r.feature, r.other, r.n) for r in found.orderBy("position").collect()] == [
+        ("a", "b", 7), ("b", "a", 7), ("d", None, 7), ("c", None, 7)]
