@@ -237,7 +237,8 @@ def auc(scored: DataFrame, label: str = "label", raw: str = "rawPrediction"):
     """Area under ROC, NULL when the rows hold one class only."""
     if scored.select(label).distinct().count() < 2:
         return None
-    return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=raw, metricName="areaUnderROC") \
+    # Without bins the curve has a point for every distinct score.
+    return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=raw, metricName="areaUnderROC", numBins=0) \
         .evaluate(scored)
 
 
@@ -310,6 +311,29 @@ def classification_report(pred: DataFrame, label: str = TARGET, predicted: str =
     return per_class.drop("n", "hits").unionByName(summary)
 
 
+def fold_classification_report(scored: DataFrame) -> DataFrame:
+    """Quality of each class in each fold: a row per class, then the macro and the weighted mean.
+
+    ``scored`` holds ``fold``, the true label, ``pred`` and ``p_sell``, ``p_hold``,
+    ``p_buy``.  ``pred_*`` count the rows of a class by predicted class; on the mean
+    rows they are sums.  ``auc`` sets a class against the others by its probability.
+    """
+    calls = ["pred_sell", "pred_hold", "pred_buy"]
+    report = classification_report(scored, by=["fold"]).filter("label <> 'accuracy'")
+    rows = F.explode(F.array(F.col(TARGET).cast("string"), F.lit("macro avg"), F.lit("weighted avg"))).alias("label")
+    called = (scored.select("fold", "pred", rows).groupBy("fold", "label")
+              .agg(*[F.count_if(F.col("pred") == c).alias(name) for c, name in zip(CLASSES, calls)]))
+    areas = []
+    for fold in [r[0] for r in scored.select("fold").distinct().collect()]:
+        for c, p in zip(CLASSES, ("p_sell", "p_hold", "p_buy")):
+            one = scored.filter(F.col("fold") == fold).select(F.col(p).alias("p"), (F.col(TARGET) == c).cast("double").alias("y"))
+            areas.append((fold, str(c), auc(one, "y", "p")))
+    areas = scored.sparkSession.createDataFrame(areas, "fold int, label string, auc double")
+    return (report.join(called, ["fold", "label"], "left").join(F.broadcast(areas), ["fold", "label"], "left")
+            .select("fold", F.col("label").alias("class"), "precision", "recall", "f1", "support",
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in calls], "auc"))
+
+
 def threshold_metrics(pred: DataFrame, proba: str, label: str, cutoffs=(0.5, 0.6, 0.7, 0.8, 0.9)) -> DataFrame:
     """Precision, recall, F1 and the number of positive calls of ``proba >= cutoff``
     against a 0/1 ``label`` for each cutoff, from one pass of conditional sums."""

@@ -87,6 +87,11 @@ def train_boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
     return boosted_folds(spark, root)[0]
 
 
+def fold_classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall, F1, support and AUC of each class in every fold of the boosted classifier."""
+    return md.fold_classification_report(boosted_folds(spark, root)[1])
+
+
 def save_boosted_classifier(spark: SparkSession, root: str, out: str) -> dict:
     """Refit the boosted classifier on all rows and save its bundle under ``out``.
 

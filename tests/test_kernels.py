@@ -106,6 +106,17 @@ def test_classification_report_matches_hand_counts(spark):
     assert rep["macro avg"].f1 == pytest.approx(sum(f1) / 3)
 
 
+def test_fold_report_has_calls_and_areas_by_class(spark):
+    # Made-up predictions of one fold without a true buy.
+    rows = [(0, -1, -1, 0.8, 0.2, 0.0), (0, -1, 0, 0.3, 0.7, 0.0), (0, 0, 0, 0.4, 0.6, 0.0), (0, 0, 1, 0.1, 0.3, 0.6)]
+    df = spark.createDataFrame(rows, "fold int, tbm_10d int, pred int, p_sell double, p_hold double, p_buy double")
+    found = {r["class"]: r for r in models.fold_classification_report(df).collect()}
+    assert set(found) == {"-1", "0", "1", "macro avg", "weighted avg"}
+    assert tuple(found["-1"])[2:] == pytest.approx((1.0, 0.5, 2 / 3, 2, 1, 1, 0, 0.75))
+    assert tuple(found["1"])[2:] == (0.0, 0.0, 0.0, 0, 0, 0, 0, None)
+    assert tuple(found["weighted avg"])[3:] == pytest.approx((0.5, 0.5 * (2 / 3 + 0.5), 4, 1, 2, 1, None))
+
+
 def test_threshold_metrics_brute_force(spark):
     rng = np.random.default_rng(1)
     p = rng.uniform(size=200)
