@@ -15,6 +15,8 @@ from barwise.llm.storage import written
 GAP = r"[\x20\x09-\x0D]+"
 # Hash buckets of one- and two-word features.
 BUCKETS = 1 << 14
+# Features at the corpus rates that are added to the trusted ones: 32 for each bucket, but at most four times the corpus.
+PRIOR, PRIOR_SHARE = 32 * BUCKETS, 4
 # Trusted ids that may be sent to every executor: 16 MB.
 SMALL_IDS = 1_000_000
 
@@ -37,8 +39,9 @@ def _pair(first: str, second: str) -> str:
 def feature_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with ``weights``: by bucket, the log of its rate in trusted documents over its rate in all.
 
-    ``trusted(doc_id)`` names the trusted documents.  Both rates are smoothed by
-    one count per bucket, so without trusted documents the weights favour none.
+    ``trusted(doc_id)`` names the trusted documents.  Their counts are smoothed
+    towards the rates of all documents, so what few trusted documents happen to lack
+    says little, and without trusted documents every weight is 0.
     """
     ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("is_trusted", F.lit(1))
     if ids.limit(SMALL_IDS + 1).count() <= SMALL_IDS:
@@ -52,10 +55,13 @@ def feature_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
               .groupBy(F.expr(f"cast(feature & {BUCKETS - 1} as int)").alias("bucket"))
               .agg(F.count("*").alias("raw"), F.count("is_trusted").alias("target")))
     every = (docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(counts, "bucket", "left")
-             .select("bucket", (F.coalesce("raw", F.lit(0)) + 1).alias("raw"),
-                     (F.coalesce("target", F.lit(0)) + 1).alias("target")))
-    sums = every.agg(F.sum("raw").alias("raws"), F.sum("target").alias("targets"))
-    weight = F.log(F.col("target") / F.col("targets")) - F.log(F.col("raw") / F.col("raws"))
+             .select("bucket", F.coalesce("raw", F.lit(0)).alias("raw"), F.coalesce("target", F.lit(0)).alias("target")))
+    sums = (every.agg(F.sum("raw").alias("raws"), F.sum("target").alias("targets"))
+            .withColumn("prior", F.least(F.lit(PRIOR), PRIOR_SHARE * F.col("raws"))))
+    rate = F.col("raw") / F.col("raws")
+    smoothed = (F.col("target") + F.col("prior") * rate) / (F.col("targets") + F.col("prior"))
+    # No document has a feature of an empty bucket.
+    weight = F.when(F.col("raw") > 0, F.log(smoothed / rate)).otherwise(0.0)
     return (every.crossJoin(F.broadcast(sums))
             .agg(F.array_sort(F.collect_list(F.struct("bucket", weight.alias("weight")))).alias("sorted"))
             .select(F.col("sorted.weight").alias("weights")))

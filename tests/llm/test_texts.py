@@ -1,8 +1,12 @@
 """Quality rules, licence scans, decontamination and language of small made-up texts."""
 
+import os
 import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from barwise.llm import decontamination
 from barwise.llm.decontamination import find_contamination
 from barwise.llm.language import identify_language
@@ -37,6 +41,17 @@ def test_quality_verdict_follows_trusted_text(spark):
     assert [r[0] for r in kept.collect()] == ["good"]
 
 
+@pytest.mark.parametrize("count", [0, 30, 100, 170])
+def test_good_documents_stay_however_few_are_trusted(spark, documents, count):
+    df, _ = documents
+    labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "labels.parquet"))
+    good = [r[0] for r in labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).collect()]
+    trusted = spark.createDataFrame([(doc,) for doc in good[:count]], "doc_id long")
+    judged = quality_rules(df.select("doc_id", "text"), trusted).where("not base_failed")
+    held_out = judged.where(F.col("row.doc_id").isin(good[count:]))
+    assert held_out.count() > 100 and held_out.where("not kept").count() == 0
+
+
 def test_decontamination_maps_hits_to_the_original(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 20)
     items = spark.createDataFrame([(7, "Was  ist – das?"), (10, "one two three four"), (10, "one two three four"), (3, None),
