@@ -127,6 +127,11 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     but never name a group.  Repeated rows are returned as often as they come,
     other input columns are not used.
     """
+    return _grouped(docs, id_col, text_col, width, percent).select("doc_id", "n_shingles", "component_id", "set_key")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
+    """``jaccard_groups`` with ``text_key`` (a hash of the text) and ``component``, which tells groups apart whatever their ids."""
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,11 +163,11 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
              .join(groups, F.col("set_key") == F.col("node"), "left")
              .select("set_key", "least", F.coalesce("component", "set_key").alias("component")))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = named.join(least, "component").select("set_key", "component_id")
+    named = named.join(least, "component").select("set_key", "component", "component_id")
     return (described.join(named, "set_key", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-                    .alias("component_id"), "set_key"))
+                    .alias("component_id"), "set_key", "text_key", "component"))
 
 
 def _family_links(source: DataFrame, described: DataFrame, families: DataFrame, width: int,
@@ -206,12 +211,18 @@ def _family_links(source: DataFrame, described: DataFrame, families: DataFrame,
 def drop_near_duplicates(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
     """Keep one document of each group of near duplicates, with all its columns.
 
-    The document with the group's smallest id stays; of rows that repeat this id
-    one stays.  Documents without words stay, once for each row.
+    The document with the group's smallest id stays, a null id only where the group has
+    no other; rows that repeat its id and text stay once.  Documents are told apart by
+    id and text, so null and repeated ids lose no other text.  Documents without words
+    stay, once for each row.
     """
-    groups = jaccard_groups(docs, width=width, percent=percent)
-    losers = (groups.where("n_shingles > 0 and not doc_id <=> component_id").select("doc_id").distinct())
-    kept = docs.join(losers, "doc_id", "left_anti")
-    worded = F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return (kept.where(worded).dropDuplicates(["doc_id"])
-            .unionByName(kept.where(~F.coalesce(worded, F.lit(False)))))
+    groups = written(_grouped(docs, "doc_id", "text", width, percent).where("n_shingles > 0")
+                     .select("component", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key").alias("own")),
+                     "near-duplicates")
+    first = groups.groupBy("component").agg(F.min("own").alias("first"))
+    losers = (groups.join(first, "component").where("own <> first")
+              .select(F.col("own.doc_id").alias("lost_id"), F.col("own.text_key").alias("lost_key")).distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key"))
+    kept = rows.join(losers, F.col("id").eqNullSafe(F.col("lost_id")) & (F.col("text_key") == F.col("lost_key")), "left_anti")
+    worded = F.coalesce(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return kept.where(worded).dropDuplicates(["id", "text_key"]).unionByName(kept.where(~worded)).select("row.*")

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from barwise.llm import jaccard, repeats
 from barwise.llm.components import connected_components
 
@@ -63,6 +64,21 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(kept.collect(), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
 
 
+def test_null_and_repeated_ids_lose_no_other_text(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcde"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (3, texts[3] + " end"), (None, texts[4]), (8, texts[4])]
+    kept = jaccard.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(kept, key=str) == sorted([rows[0], rows[1], rows[3], rows[5], rows[7]], key=str)
+
+
+def test_pipeline_finds_four_fifths_of_five_word_shingles(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = [*words[:30], "x", *words[31:70], "y", *words[71:]]
+    # 86 of 106 five-word shingles are equal (81 %), but only 89 of 105 four-word ones (under 85 %).
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_distinct(spark, docs, "").collect()] == [1]
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i * 7 % 101, (i + 1) * 7 % 101) for i in range(60)] + [(500, 500), (700, 600)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
