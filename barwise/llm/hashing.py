@@ -45,11 +45,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """Running polynomial sums of 64-bit codes, one longer than the array."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * powers(_BASE, len(codes)), out=sums[1:])
+    return sums
+
+
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Running polynomial sums of a byte array, one longer than the array."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * powers(_BASE, len(data)), out=sums[1:])
-    return sums
+    return running_sums(_CODES[data])
+
+
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Where words start: runs without ASCII white space; each Han or kana character starts one too."""
+    gap = _SPACE[data]
+    return np.flatnonzero(~gap & (np.concatenate(([True], gap[:-1])) | (data >= 0xE3) & (data <= 0xE9)))
+
+
+def word_codes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of each word without the white space after it; ``data`` ends with white space."""
+    gaps = np.flatnonzero(_SPACE[data])
+    ends = np.minimum(np.append(starts[1:], len(data)), gaps[np.searchsorted(gaps, starts)])
+    return range_hashes(prefix_hashes(data), starts, ends)
 
 
 def range_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

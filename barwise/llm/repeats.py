@@ -7,6 +7,8 @@ comparing only if every lead inside its first ``width`` bytes also occurs
 elsewhere.  Those suffixes are dealt by ranges of their fingerprints; each range
 is sorted on its own, and equal fingerprints always meet in one range.
 
+Passages may also be measured in words.  Then words take the place of bytes.
+
 Texts are dealt into groups of bounded size.  A group sends each fingerprint
 once, so thousands of copies cost no more than a few.
 """
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from barwise.llm.arrow import encoded
-from barwise.llm.hashing import mix, prefix_hashes, sliding, window_hashes
+from barwise.llm.hashing import mix, prefix_hashes, running_sums, sliding, window_hashes, word_codes, word_starts
 
 # Text bytes per group, and so per task.
 GROUP_BYTES = 12 << 20
@@ -33,14 +35,21 @@ _ANSWER = "group long, kind int, prints binary"
 
 
 class Laid:
-    """Texts laid end to end, with the fingerprints of their windows and sampled leads."""
+    """Texts laid end to end as bytes or words, with the fingerprints of their windows and sampled leads."""
 
-    def __init__(self, texts: list[bytes], width: int):
+    def __init__(self, texts: list[bytes], width: int, words: bool = False):
         self.width, self.lead, reach = width, max(1, width * 2 // 25), max(1, width * 4 // 25)
         self.ends = np.cumsum([len(t) for t in texts])
-        self.data = np.frombuffer(b"".join(texts), np.uint8)
-        self.limit = np.repeat(self.ends, [len(t) for t in texts])
-        self.sums = prefix_hashes(self.data)
+        if words:
+            data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+            starts, borders = word_starts(data), self.ends + np.arange(1, len(texts) + 1)
+            self.sums = running_sums(word_codes(data, starts))
+            self.ends = np.searchsorted(starts, borders)
+            self.places = starts - np.repeat(borders - [len(t) + 1 for t in texts], np.diff(self.ends, prepend=0))
+        else:
+            self.sums = prefix_hashes(np.frombuffer(b"".join(texts), np.uint8))
+            self.places = None
+        self.limit = np.repeat(self.ends, np.diff(self.ends, prepend=0))
         # The smallest print among each ``reach`` neighbours is a lead; it is known from the bytes it spans.
         self.least = sliding(window_hashes(self.sums, self.lead) | np.uint64(1), reach, np.minimum)
         self.least[np.arange(len(self.least)) + reach + self.lead - 1 > self.limit[:len(self.least)]] = 0
@@ -51,13 +60,20 @@ class Laid:
 
     def starts(self, repeated: np.ndarray) -> np.ndarray:
         """Starts of the windows inside one text whose leads all occur elsewhere too."""
-        count = max(0, len(self.data) - self.width + 1)
+        count = max(0, len(self.limit) - self.width + 1)
         alone = np.repeat(~within(self.leads, repeated), self.lengths)
         alone = np.concatenate((np.zeros(len(self.least) - len(alone) + 1, np.int32), np.cumsum(alone, dtype=np.int32)))
         span = len(self.least) - count + 1
         return np.flatnonzero((alone[span:span + count] == alone[:count])
                               & (np.arange(count) + self.width <= self.limit[:count]))
 
+    def span(self, owner: int, start: int, end: int, size: int) -> tuple[int, int]:
+        """Bytes of a text of ``size`` bytes that a run covers; words take the white space after them along."""
+        first = int(self.ends[owner - 1]) if owner else 0
+        if self.places is None:
+            return int(start) - first, int(end) - first
+        return (int(self.places[start]) if start > first else 0), (int(self.places[end]) if end < self.ends[owner] else size)
+
     def windows(self, starts: np.ndarray) -> np.ndarray:
         return window_hashes(self.sums, self.width)[starts] if len(starts) else np.zeros(0, np.uint64)
 
@@ -69,16 +85,16 @@ def within(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def laid_out(texts: list[bytes], width: int) -> Iterator[tuple[int, Laid]]:
+def laid_out(texts: list[bytes], width: int, words: bool = False) -> Iterator[tuple[int, Laid]]:
     """Runs of about a megabyte of text, with the index of the first one."""
     first, size = 0, 0
     for i, text in enumerate(texts):
         if size and size + len(text) > 1 << 20:
-            yield first, Laid(texts[first:i], width)
+            yield first, Laid(texts[first:i], width, words)
             first, size = i, 0
         size += len(text)
     if first < len(texts):
-        yield first, Laid(texts[first:], width)
+        yield first, Laid(texts[first:], width, words)
 
 
 def text_prints(texts: list[bytes]) -> np.ndarray:
@@ -140,7 +156,7 @@ def _heard(table: pa.Table, kind: int) -> np.ndarray:
         if k == kind)]))
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", width: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, text_col: str = "text", width: int = 400, words: bool = False) -> DataFrame:
     """Remove each byte covered by a ``width``-byte string that also starts anywhere else in the corpus.
 
     Texts are judged as UTF-8 bytes, all against the unchanged input; overlapping
@@ -149,6 +165,9 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", width: int = 400) ->
     text), ``kept`` (the remaining bytes; null for a null text), ``n_bytes`` and
     ``spans`` (start and end of each removed run).  Null, empty and short texts
     lose nothing.  Strings are compared by 64-bit fingerprints.
+
+    With ``words``, ``width`` counts words instead of bytes, whatever their length and
+    the white space between them.
     """
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
@@ -159,13 +178,14 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", width: int = 400) ->
 
     def texts_of(table: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """Distinct texts long enough to match, their fingerprints, and those held twice here."""
-        texts = [t for t in encoded(table.column("text")) if t and len(t) >= width]
+        texts = [t for t in encoded(table.column("text"))
+                 if t and len(t) >= width and (not words or len(word_starts(np.frombuffer(t, np.uint8))) >= width)]
         _, double = _distinct(text_prints(texts))
         texts = list(dict.fromkeys(texts))
         return texts, text_prints(texts), double
 
     def local_leads(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return _distinct(*(part for _, laid in laid_out(texts, width) for part in (laid.leads, laid.again)))
+        return _distinct(*(part for _, laid in laid_out(texts, width, words) for part in (laid.leads, laid.again)))
 
     def send_leads(table: pa.Table) -> pa.Table:
         group = table.column("group")[0].as_py()
@@ -174,7 +194,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", width: int = 400) ->
                       + _sent(group, TEXT, np.sort(whole), buckets), _SENT)
 
     def own_windows(texts: list[bytes], known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _distinct(*(laid.windows(laid.starts(known)) for _, laid in laid_out(texts, width)))
+        return _distinct(*(laid.windows(laid.starts(known)) for _, laid in laid_out(texts, width, words)))
 
     def send_windows(table: pa.Table, heard: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -194,7 +214,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", width: int = 400) ->
         _, twice = own_windows([t for t, other in zip(texts, elsewhere) if not other], known)
         alone = np.setdiff1d(_heard(heard, WINDOW), twice, assume_unique=True)
         single = [t for t in texts if t not in spans]
-        for first, laid in laid_out(single, width):
+        for first, laid in laid_out(single, width, words):
             starts = laid.starts(known)
             starts = starts[~within(laid.windows(starts), alone)]
             owner = np.searchsorted(laid.ends, starts, side="right")
@@ -202,8 +222,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", width: int = 400) ->
             heads = np.flatnonzero(new)
             for a, b in zip(heads, [*heads[1:], len(starts)]):
                 text = single[first + owner[a]]
-                base = int(laid.ends[owner[a]]) - len(text)
-                spans.setdefault(text, []).append((int(starts[a]) - base, int(starts[b - 1]) - base + width))
+                spans.setdefault(text, []).append(laid.span(owner[a], starts[a], starts[b - 1] + width, len(text)))
         kept, removed = [], []
         for text in encoded(table.column("text")):
             runs = spans.get(text, [])

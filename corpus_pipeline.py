@@ -25,13 +25,9 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that occur elsewhere; those with nothing left go.
-
-    A cut inside a character drops the rest of that character.
-    """
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.size("spans") == 0, F.col("kept").cast("string")).otherwise(whole)
-    left = remove_repeats(docs).where("size(spans) = 0 or length(kept) > 0").select("row.*", text.alias("text"))
+    """Documents without passages of over 50 words that occur elsewhere; those with nothing left go."""
+    left = (remove_repeats(docs, width=51, words=True).where("size(spans) = 0 or length(kept) > 0")
+            .select("row.*", F.col("kept").cast("string").alias("text")))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

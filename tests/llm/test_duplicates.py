@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -119,6 +120,35 @@ def test_repeats_equal_brute_force(spark, monkeypatch, width, group_bytes):
     assert sorted(digests, key=str) == sorted(repeats_by_brute_force(rows, width), key=str)
 
 
+@pytest.mark.parametrize("width,group_bytes", [(51, 12 << 20), (7, 3000)])
+def test_repeated_words_equal_brute_force(spark, monkeypatch, width, group_bytes):
+    monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
+    rng = random.Random(width)
+    passages = [[f"w{rng.randrange(999)}" for _ in range(rng.choice([width - 1, width, width + 9]))] for _ in range(9)]
+    rows = [(0, None), (1, ""), (2, "  a" * (width + 3)), (3, " \n".join(passages[0]) + "\n"), (4, " \n".join(passages[0]) + "\n")]
+    for i in range(10, 50):
+        parts = [rng.choice(passages) if rng.random() < 0.3 else [f"é{rng.random()}" for _ in range(9)] for _ in range(rng.randrange(1, 6))]
+        rows.append((i, "".join(word + rng.choice([" ", "\n", "  "]) for part in parts for word in part)))
+    own = {doc: (text or "").split() for doc, text in rows}
+    windows = Counter(tuple(w[i:i + width]) for w in own.values() for i in range(len(w) - width + 1))
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), width=width, words=True).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        words = own[r.row.doc_id]
+        gone = {i + k for i in range(len(words) - width + 1) if windows[tuple(words[i:i + width])] > 1 for k in range(width)}
+        assert (r.kept or b"").decode().split() == [w for i, w in enumerate(words) if i not in gone]
+
+
+def test_pipeline_cuts_passages_of_over_fifty_words(spark):
+    def text(name, count):
+        return " ".join(f"{name}{i}" for i in range(count))
+
+    rows = [(1, f"{text('a', 60)} {text('p', 51)} {text('q', 50)}"), (2, f"{text('p', 51)} {text('b', 60)}"), (3, f"{text('c', 60)} {text('q', 50)}")]
+    docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert left == {1: f"{text('a', 60)} {text('q', 50)}", 2: text("b", 60), 3: rows[2][1]}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.jaccard_groups(none).count() == 0
