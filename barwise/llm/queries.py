@@ -99,8 +99,7 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """A uniform shuffle of all documents into 40 shards with equal row counts."""
-    docs = table(spark, root, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    return shuffle_into_shards(docs, 40).select("row.*", F.lit("rows").alias("law"), "shard", "slot",
-                                                F.lit(None).cast("int").alias("grown_shard"))
+    text = F.coalesce("row.text", F.lit(""))
+    return shuffle_into_shards(table(spark, root, "documents"), 40).select(
+        "row.doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

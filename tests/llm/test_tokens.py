@@ -1,12 +1,13 @@
 """Token ids, packing, totals and shards: exact round trips and hand-made totals."""
 
+import os
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from barwise.llm import packing, sharding
+from barwise.llm import packing, queries, sharding
 from barwise.llm.rollups import changes, commit, totals
 from barwise.llm.sequences import token_sequences
 from barwise.llm.tokens import encoder
@@ -100,6 +101,16 @@ def test_shards_are_even_and_gapless(spark, monkeypatch, part_rows, count):
         assert sorted(shard.slot) == list(range(len(shard)))
 
 
+def test_shards_hold_whole_documents(spark, documents, monkeypatch):
+    df, rows = documents
+    dealt = []
+    monkeypatch.setattr(queries, "shuffle_into_shards", lambda docs, n: dealt.append(docs) or sharding.shuffle_into_shards(docs, n))
+    found = queries.document_shards(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).collect()
+    assert dealt[0].columns == df.columns
+    expected = [(doc, len((text or "").encode()) + 16, zlib.crc32((text or "").encode())) for doc, text in rows]
+    assert sorted(((r.doc_id, r.size, r.text_crc32) for r in found), key=str) == sorted(expected, key=str)
+
+
 def test_exchange_matrix_has_exact_sums():
     matrix = sharding.exchange_matrix(np.array([5, 0, 9]), np.array([4, 4, 6]), seed=1)
     assert matrix.sum(axis=1).tolist() == [5, 0, 9] and matrix.sum(axis=0).tolist() == [4, 4, 6]
