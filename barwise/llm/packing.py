@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,10 +86,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     """Documents as pieces of at most ``capacity`` tokens, closed by ``end_id``; only longer documents are cut.
 
     A cut document has full pieces after its first one, which takes the rest.
-    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32`` (of the
-    ids as little-endian unsigned 32-bit integers).  A null text counts as empty.
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (little-endian
+    unsigned 32-bit integers) and ``key``, a number of its own for every piece.  A null
+    text counts as empty.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = TaskContext.get().partitionId() << 40
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id"), batch.column("text")):
@@ -97,13 +99,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
                 data, size = ids.tobytes() + end_id.to_bytes(4, "little"), len(ids) + 1
                 ends = range((size - 1) % capacity + 1, size + 1, capacity)
                 rows += [(doc, n, max(0, end - capacity), end - max(0, end - capacity),
-                          zlib.crc32(data[4 * max(0, end - capacity):4 * end])) for n, end in enumerate(ends)]
+                          data[4 * max(0, end - capacity):4 * end], key + n) for n, end in enumerate(ends)]
+                key += len(ends)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int32(), *[pa.int64()] * 3])],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64()])],
+                ["doc_id", "piece", "start", "length", "ids", "key"])
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long"))
+            .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary, key long"))
 
 
 def _packer(capacity: int, turn: int, last: bool):
@@ -150,5 +153,13 @@ def _ddl(df: DataFrame) -> str:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """Tokenise, cut and pack whole documents; see ``token_pieces`` and ``pack_pieces``."""
-    return pack_pieces(written(token_pieces(docs, tokenizer, capacity=capacity), "pieces"), capacity)
+    """Tokenise, cut and pack whole documents; see ``token_pieces`` and ``pack_pieces``.
+
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``,
+    ``offset`` and ``ids``: the ids of a sequence are those of its pieces by ``offset``.
+    """
+    pieces = written(token_pieces(docs, tokenizer, capacity=capacity), "pieces")
+    # Only lengths are packed, perhaps several times over; the ids move once, to their places.
+    places = pack_pieces(pieces.drop("ids"), capacity)
+    return (places.join(pieces.select("key", "ids"), "key")
+            .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"))

@@ -61,7 +61,7 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document in training sequences of 2048 tokens."""
-    return pack_documents(table(spark, root, "documents"), tokenizer_path())
+    return pack_documents(table(spark, root, "documents"), tokenizer_path()).drop("ids")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -38,7 +38,7 @@ def keep_unseen(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every document in training sequences."""
+    """Token ids of every document with their place in training sequences."""
     return pack_documents(docs, tokenizer_path())
 
 
