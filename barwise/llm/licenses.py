@@ -5,9 +5,14 @@ All of it is Spark expressions and joins.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barwise.llm.storage import written
+
 # Signs that separate words; words are runs of ASCII letters and digits and of all non-ASCII characters.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -31,16 +36,31 @@ STATEMENTS = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+# What tells a statement from those of similar licences, as a pattern over lower-case words.
+MARKS = {
+    "apache-2.0": r"\bapache ([a-z]+ ){0,3}v?2\b",
+    "cc-by-nc-4.0": r"\bby (sa )?nc (sa )?4\b",
+    "cc-by-sa-4.0": r"\bby (nc )?sa 4\b",
+    "gpl-3.0": r"(?<!lesser |affero )\bgeneral public license ([a-z]+ ){0,12}v?3\b",
+    "mit": r"\bunder (the |an )?mit\b|\bmit (x11 )?licen[cs]e\b",
+    "mpl-2.0": r"\bmozilla public license ([a-z]+ ){0,3}v?2\b",
+}
+
 
 def _words(text):
     return F.array_remove(F.split(F.translate(text, UPPER, LOWER), GAP), "")
 
 
-def find_statements(docs: DataFrame, statements: dict[str, str] | None = None, percent: int = 80) -> DataFrame:
-    """Lines of ``docs(key, text)`` that hold at least ``percent``/100 of the distinct words of a statement.
+def find_statements(docs: DataFrame, statements: dict[str, str] | None = None, percent: int = 80,
+                    marks: dict[str, str] | None = None) -> DataFrame:
+    """Blocks of ``docs(key, text)`` that hold at least ``percent``/100 of the distinct words of a statement.
+
+    Blocks are overlapping runs of words across line breaks, so that a statement of up
+    to twice the longest known one lies within a block wherever it is wrapped.  With
+    ``marks``, a block must also match the pattern of the label, if it has one.
 
     An exact set-similarity join.  Statement words are ordered from the rarest in
-    the corpus to the most common.  A line that meets the threshold holds one of the
+    the blocks to the most common.  A block that meets the threshold holds one of the
     first few (prefix filter), enough statement words in all (length filter) and
     enough from its first match on (positional filter); what passes is compared in
     full.  Returns ``key``, ``label`` and ``score``, the best share by key and label.
@@ -49,22 +69,33 @@ def find_statements(docs: DataFrame, statements: dict[str, str] | None = None, p
     known = (spark.createDataFrame(list((statements or STATEMENTS).items()), "label string, text string")
              .select("label", F.array_distinct(_words(F.col("text"))).alias("tokens"))
              .withColumn("least", F.ceil(F.size("tokens") * percent / 100).cast("int")))
+    longest = max(len(text.split()) for text in (statements or STATEMENTS).values()) + 8
     # The vocabulary is that of the statements alone, a few hundred words at most.
     vocabulary = [row[0] for row in known.select(F.explode("tokens")).distinct().collect()]
     fewest = known.agg(F.min("least")).first()[0]
-    held = (docs.select("key", F.explode(F.split("text", "\n")).alias("line"))
-            .select("key", F.array_intersect(_words(F.col("line")), F.array(*map(F.lit, vocabulary))).alias("held"))
-            .where(F.size("held") > 0))
+    listed = F.array(*map(F.lit, vocabulary))
+    # A text that lacks the words as a whole has no block with them.
+    able = [F.size(F.array_intersect("held", F.array(*map(F.lit, row.tokens)))) >= row.least for row in known.collect()]
+    whole = (docs.withColumn("words", _words(F.col("text"))).withColumn("held", F.array_intersect("words", listed))
+             .where(reduce(or_, able)))
+    blocks = whole.select("key", F.explode(F.expr(
+        f"transform(sequence(0, greatest(size(words) - {2 * longest} - 1, 0), {longest}), i -> slice(words, i + 1, {3 * longest}))"
+    )).alias("block"))
+    held = written(blocks.select("key", F.array_join("block", " ").alias("block"), F.array_intersect("block", listed).alias("held"))
+                   .where(F.size("held") >= fewest), "statements")
     counts = held.select(F.explode("held").alias("token")).groupBy("token").count()
     order = Window.partitionBy("label").orderBy(F.coalesce("count", F.lit(0)), "token")
     ranked = (known.select("label", "tokens", "least", F.explode("tokens").alias("token")).join(counts, "token", "left")
               .withColumn("position", F.row_number().over(order) - 1))
     prefix = ranked.where(F.col("position") <= F.size("tokens") - F.col("least"))
-    pairs = (held.where(F.size("held") >= fewest).select("key", "held", F.explode("held").alias("token"))
+    pairs = (held.select("key", "block", "held", F.explode("held").alias("token"))
              .join(F.broadcast(prefix), "token")
              .where((F.size("held") >= F.col("least")) & (F.size("tokens") - F.col("position") >= F.col("least"))))
     share = F.size(F.array_intersect("held", "tokens"))
-    return (pairs.where(share >= F.col("least")).groupBy("key", "label")
+    marked = F.lit(True)
+    for label, pattern in (marks or {}).items():
+        marked &= (F.col("label") != label) | F.col("block").rlike(pattern)
+    return (pairs.where((share >= F.col("least")) & marked).groupBy("key", "label")
             .agg(F.max(share / F.size("tokens")).alias("score")))
 
 
@@ -74,7 +105,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", percent: int = 80) ->
     Returns ``row`` (a struct of the input columns), ``n_words``, ``places`` (word
     positions and labels of the phrases), ``statements`` (labels of the statements
     found) and ``score``: 1 for a phrase, otherwise the best share of a statement
-    that one line holds, 0 without any.  Null and empty texts have no words and no
+    that one block holds, 0 without any.  Null and empty texts have no words and no
     labels.  Equal rows get equal results.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -89,7 +120,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", percent: int = 80) ->
         + f" then '{name}'" for phrase, name in PHRASES.items()) + " end"
     placed = worded.withColumn("places", F.expr(
         f"filter(transform(words, (w, i) -> struct(i as word, {expression} as label)), p -> p.label is not null)"))
-    found = find_statements(rows.select(F.struct("key", "check").alias("key"), "text").where("text <> ''"), percent=percent)
+    found = find_statements(rows.select(F.struct("key", "check").alias("key"), "text").where("text <> ''"), percent=percent, marks=MARKS)
     found = (found.groupBy("key").agg(F.sort_array(F.collect_set("label")).alias("statements"),
                                       F.max("score").alias("share"))
              .select(F.col("key.key").alias("key"), F.col("key.check").alias("check"), "statements", "share"))

@@ -98,6 +98,20 @@ def test_licence_phrases_and_statements(spark):
     assert [p.label for p in found[6].places] == ["gpl"] and found[6].statements == ["gpl-3.0"]
 
 
+def test_wrapped_and_similar_statements(spark):
+    from barwise.llm.licenses import STATEMENTS
+    filler = "some other text here " * 40
+    expected = {
+        "Licensed under CC BY-NC 4.0.": ["cc-by-nc-4.0"], "Licensed under CC BY-SA 4.0": ["cc-by-sa-4.0"], "Licensed under CC BY 4.0": [],
+        "Released under the Apache License": [], "Released under the MIT License.": ["mit"],
+        "This work is licensed under the GNU General Public License, version 2": []}
+    for label, statement in STATEMENTS.items():
+        words = statement.split()
+        expected[filler + "\n * ".join(" ".join(words[i:i + 4]) for i in range(0, len(words), 4)) + "\n" + filler] = [label]
+    found = scan_licenses(spark.createDataFrame([(text,) for text in expected], "text string")).collect()
+    assert {r.row.text: r.statements for r in found} == expected
+
+
 def test_statement_join_equals_all_comparisons(spark):
     from barwise.llm.licenses import STATEMENTS, find_statements
     words = {k: set(re.findall("[a-z0-9]+", v.lower())) for k, v in STATEMENTS.items()}
