@@ -41,3 +41,18 @@ def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
 def encoded(column: pa.ChunkedArray | pa.Array) -> list[bytes | None]:
     """UTF-8 bytes of a string column, nulls kept."""
     return column.cast(pa.binary()).to_pylist()
+
+
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lay the slices ``values[start:start + length]`` end to end; also returns where each begins, and the end."""
+    offsets = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    index = np.arange(offsets[-1])
+    index += np.repeat(np.asarray(starts, np.int64) - offsets[:-1], lengths)
+    return values[index], offsets
+
+
+def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A string column over UTF-8 bytes without copying them."""
+    wide = len(data) >= 1 << 31
+    return pa.Array.from_buffers(pa.large_string() if wide else pa.string(), len(offsets) - 1,
+                                 [None, pa.py_buffer(offsets.astype(np.int64 if wide else np.int32)), pa.py_buffer(data)])

@@ -57,6 +57,11 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return running_sums(_CODES[data])
 
 
+def spaces(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return _SPACE[data]
+
+
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Where words start: runs without ASCII white space; each Han or kana character starts one too."""
     gap = _SPACE[data]

@@ -12,6 +12,7 @@ from barwise.llm.jaccard import jaccard_groups
 from barwise.llm.language import identify_language
 from barwise.llm.licenses import scan_licenses
 from barwise.llm.packing import pack_documents
+from barwise.llm.periodic import find_runs
 from barwise.llm.quality import quality_rules
 from barwise.llm.repeats import remove_repeats
 from barwise.llm.rollups import changes, commit, count_tokens, totals
@@ -103,3 +104,14 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return shuffle_into_shards(table(spark, root, "documents"), 40).select(
         "row.doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def collapsed_loops(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document: their number, the longest one, and digests of all runs and of what is left."""
+    longest = F.get(F.expr("""array_sort(runs, (a, b) -> case when a.length <> b.length then cast(sign(b.length - a.length) as int)
+        when a.start <> b.start then cast(sign(a.start - b.start) as int) else cast(sign(a.period - b.period) as int) end)"""), F.lit(0))
+    lines = F.expr(r"array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return (find_runs(docs).withColumn("longest", longest)
+            .select("row.doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+                    F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+                    F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
