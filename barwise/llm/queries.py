@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.llm.chat import format_conversations, read_conversations
 from barwise.llm.decontamination import find_contamination, is_contaminated
 from barwise.llm.jaccard import jaccard_groups
 from barwise.llm.language import identify_language
@@ -115,3 +116,13 @@ def collapsed_loops(docs: DataFrame) -> DataFrame:
             .select("row.doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
                     F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
                     F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def chat_texts(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation and of what a model learns from it, read back from the formatted text."""
+    said = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    learned = F.array_join("learned_texts", "")
+    return read_conversations(format_conversations(turns)).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
