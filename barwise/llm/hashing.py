@@ -57,6 +57,11 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return running_sums(_CODES[data])
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z lower-cased."""
+    return _LOWER[data]
+
+
 def spaces(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
     return _SPACE[data]

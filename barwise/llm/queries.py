@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.chat import format_conversations, read_conversations
+from barwise.llm.collocations import collocations
 from barwise.llm.decontamination import find_contamination, is_contaminated
 from barwise.llm.jaccard import jaccard_groups
 from barwise.llm.language import identify_language
@@ -126,3 +127,8 @@ def chat_texts(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def phrase_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, root, "documents").select("lang", "text"))
