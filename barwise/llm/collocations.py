@@ -3,10 +3,10 @@
 Counting every phrase of a corpus needs an index of all suffixes.  Phrases of
 interest are short and frequent, which keeps the index small:
 
-1.  Neighbouring words are counted first.  A phrase can only be frequent if each
-    pair of neighbours in it is, so a suffix ends at the first rare pair.  The
-    frequent pairs are marked in a bitmap of fixed size that all tasks share; two
-    pairs on one bit only lengthen a few suffixes.
+1.  Shorter phrases are counted first.  A phrase can only be frequent if all
+    shorter ones in it are, so a suffix ends where the next word makes it rare.  The
+    frequent phrases are marked in a bitmap of fixed size that all tasks share; two
+    phrases on one bit only lengthen a few suffixes.
 2.  Suffixes cut to the longest phrase are gathered with their counts.  Their
     prefixes are split vertically: a prefix of one word, or of more where too many
     suffixes begin with it, so that each group of prefixes fits a memory budget.
@@ -30,11 +30,11 @@ from barwise.llm.arrow import encoded, gather, strings
 from barwise.llm.hashing import batches, lower_case, mix, prefix_hashes, range_hashes
 from barwise.llm.storage import written
 
-# Bits of the bitmap of frequent pairs (8 MB).
+# Bits of the bitmap of frequent phrases (8 MB).
 FILTER_BITS = 26
-# Pairs that a task counts before it sends them on; distinct suffixes in a group of prefixes.
-HELD_PAIRS, GROUP_SUFFIXES = 1 << 22, 1 << 20
-# Bytes of text for each range of pair hashes.
+# Phrases that a task counts before it sends them on; distinct suffixes in a group of prefixes.
+HELD_PHRASES, GROUP_SUFFIXES = 1 << 22, 1 << 20
+# Bytes of text for each range of phrase hashes.
 RANGE_BYTES = 32 << 20
 _BREAK, _GAP = np.zeros(256, bool), np.zeros(256, bool)
 _BREAK[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -55,8 +55,30 @@ def _words(texts: list[bytes | None], langs: np.ndarray) -> tuple[np.ndarray, ..
     return data, start, end, codes, owner, np.append(pieces[1:] == pieces[:-1], False)[:len(start)]
 
 
-def _pairs(codes: np.ndarray) -> np.ndarray:
-    return mix(codes * np.uint64(3) + np.append(codes[1:], np.uint64(0)))[:len(codes)]
+def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = keys >> np.uint64(64 - FILTER_BITS)
+    return (bitmap[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+
+
+def _phrases(codes: np.ndarray, joined: np.ndarray, bitmap: np.ndarray | None, known: int,
+             longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each number of words, where phrases begin that may be frequent, and their hashes.
+
+    Both shorter phrases inside must be frequent as far as that is known: ``bitmap``
+    marks the frequent phrases of up to ``known`` words.
+    """
+    at, keys = np.arange(len(codes)), codes
+    for width in range(1, longest + 1):
+        if width > 1:
+            inner = np.zeros(len(codes) + 1, bool)
+            inner[at] = True
+            kept = joined[at + width - 2] & inner[at + 1]
+            at = at[kept]
+            keys = mix(keys[kept] * np.uint64(5) + codes[at + width - 1])
+        if width <= known:
+            kept = _marked(bitmap, keys)
+            at, keys = at[kept], keys[kept]
+        yield at, keys
 
 
 def _lang_codes(column: pa.Array) -> np.ndarray:
@@ -65,27 +87,30 @@ def _lang_codes(column: pa.Array) -> np.ndarray:
     return mix(codes)[kinds.indices.to_numpy()]
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """Bitmap over the leading bits of pair hashes, set where a pair of neighbours occurs ``least`` times or more.
+def mark_frequent(texts: DataFrame, least: int, width: int, shorter: np.ndarray | None = None) -> np.ndarray:
+    """Bitmap over the leading bits of phrase hashes, set where a phrase occurs ``least`` times or more.
+
+    Phrases have ``width`` words, or fewer that ``shorter``, an earlier bitmap, does not cover yet.
 
     Hashes are dealt by ranges, and each range fills its own part of the bitmap.
-    Counts are added up before they are sent, so a very common pair is one entry of a task.
+    Counts are added up before they are sent, so a very common phrase is one entry of a task.
     """
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    marked, known = (None, 0) if shorter is None else (texts.sparkSession.sparkContext.broadcast(shorter), width - 1)
     bits = min(FILTER_BITS - 3, max(0, math.ceil(math.log2(max(1, total / RANGE_BYTES)))))
 
     def sent(held: list[np.ndarray]) -> pa.RecordBatch:
-        # Forty leading bits tell pairs apart well enough, and counts matter up to ``least``.
-        pairs, counts = np.unique(np.concatenate(held) >> np.uint64(24), return_counts=True)
+        # Forty leading bits tell phrases apart well enough, and counts matter up to ``least``.
+        keys, counts = np.unique(np.concatenate(held) >> np.uint64(24), return_counts=True)
         counts = np.minimum(counts, min(least, 255)).astype(np.uint8)
-        cuts = np.searchsorted(pairs, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(40 - bits))
-        cuts[-1] = len(pairs)
+        cuts = np.searchsorted(keys, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(40 - bits))
+        cuts[-1] = len(keys)
         filled = np.flatnonzero(np.diff(cuts))
-        columns = pairs.view(np.uint8).reshape(-1, 8)[:, 4::-1]
+        columns = keys.view(np.uint8).reshape(-1, 8)[:, 4::-1]
         # Sorted hashes are written byte column by byte column, which compresses well.
         return pa.RecordBatch.from_arrays(
             [pa.array(filled.astype(np.int32)), pa.array([columns[cuts[r]:cuts[r + 1]].T.tobytes() for r in filled], pa.binary()),
-             pa.array([counts[cuts[r]:cuts[r + 1]].tobytes() for r in filled], pa.binary())], ["range", "pairs", "counts"])
+             pa.array([counts[cuts[r]:cuts[r + 1]].tobytes() for r in filled], pa.binary())], ["range", "keys", "counts"])
 
     def count(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -93,9 +118,10 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
             texts, langs = encoded(batch.column("text")), _lang_codes(batch.column("lang"))
             for first, last in batches(texts):
                 *_, codes, _, joined = _words(texts[first:last], langs[first:last])
-                held.append(_pairs(codes)[joined])
-                size += len(held[-1])
-                if size > HELD_PAIRS:
+                found = list(_phrases(codes, joined, marked and marked.value, known, width))[known:]
+                held += [keys for _, keys in found]
+                size += sum(len(keys) for _, keys in found)
+                if size > HELD_PHRASES:
                     yield sent(held)
                     held, size = [], 0
         if size:
@@ -103,42 +129,42 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
 
     def mark(table: pa.Table) -> pa.Table:
         counts = [np.frombuffer(part, np.uint8) for part in table.column("counts").to_pylist()]
-        pairs = np.concatenate([np.frombuffer(part, np.uint8).reshape(5, -1) for part in table.column("pairs").to_pylist()], axis=1)
-        whole = np.zeros((pairs.shape[1], 8), np.uint8)
-        whole[:, 4::-1] = pairs.T
+        keys = np.concatenate([np.frombuffer(part, np.uint8).reshape(5, -1) for part in table.column("keys").to_pylist()], axis=1)
+        whole = np.zeros((keys.shape[1], 8), np.uint8)
+        whole[:, 4::-1] = keys.T
         values, place = np.unique(whole.view(np.uint64).ravel(), return_inverse=True)
         often = values[np.bincount(place.reshape(-1), np.concatenate(counts)) >= min(least, 255)]
         marks = np.zeros(1 << (FILTER_BITS - bits), bool)
         marks[(often >> np.uint64(40 - FILTER_BITS)).astype(np.int64) & (len(marks) - 1)] = True
         return pa.table({"range": table.column("range")[:1], "marks": pa.array([np.packbits(marks).tobytes()], pa.binary())})
 
-    found = (texts.mapInArrow(count, "range int, pairs binary, counts binary")
+    found = (texts.mapInArrow(count, "range int, keys binary, counts binary")
              .groupBy("range").applyInArrow(mark, "range int, marks binary"))
     bitmap, size = np.zeros(1 << (FILTER_BITS - 3), np.uint8), 1 << (FILTER_BITS - 3 - bits)
     # At most the 8 MB of the whole bitmap, whatever the size of the corpus.
     for row in found.toLocalIterator():
         bitmap[row.range * size:(row.range + 1) * size] = np.frombuffer(row.marks, np.uint8)
-    return bitmap
+    return bitmap if shorter is None else bitmap | shorter
 
 
 def cut_suffixes(texts: DataFrame, least: int, longest: int) -> DataFrame:
-    """Distinct suffixes, cut at rare pairs and at ``longest`` words: ``lang``, ``words`` and ``total``."""
-    bitmap = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
+    """Distinct suffixes, cut where a rare phrase begins and at ``longest`` words: ``lang``, ``words`` and ``total``."""
+    marks = mark_frequent(texts, least, min(2, longest))
+    for width in range(3, longest):
+        marks = mark_frequent(texts, least, width, marks)
+    bitmap = texts.sparkSession.sparkContext.broadcast(marks)
 
     def cut(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in records:
             texts, langs = encoded(batch.column("text")), _lang_codes(batch.column("lang"))
             for first, last in batches(texts):
                 data, start, end, codes, owner, joined = _words(texts[first:last], langs[first:last])
-                bit = _pairs(codes) >> np.uint64(64 - FILTER_BITS)
-                joined &= (bitmap.value[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
-                size, key, going = np.ones(len(codes), np.int64), codes.copy(), joined.copy()
-                for step in range(1, longest):
-                    at = np.flatnonzero(going)
-                    key[at] = mix(key[at] * np.uint64(5) + codes[at + step])
-                    size[at] += 1
-                    going[at] = joined[at + step]
-                _, chosen, total = np.unique(key, return_index=True, return_counts=True)
+                size, key = np.zeros(len(codes), np.int64), np.zeros(len(codes), np.uint64)
+                for width, (at, keys) in enumerate(_phrases(codes, joined, bitmap.value, max(2, longest - 1), longest), 1):
+                    size[at], key[at] = width, keys
+                suffix = np.flatnonzero(size)
+                _, chosen, total = np.unique(key[suffix], return_index=True, return_counts=True)
+                chosen = suffix[chosen]
                 words, _ = gather(np.arange(len(codes)), chosen, size[chosen])
                 ends = np.concatenate(([0], np.cumsum(size[chosen]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
