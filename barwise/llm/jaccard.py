@@ -8,20 +8,22 @@ all texts:
     groups, and equal group contents bring them together.  The most common
     contents (a shared first line, an empty group) are left out for each text, one
     fewer than linked texts must share, so no link is lost by it.
-2.  Texts brought together form a family.  Within it an R-tree over their group
-    counts finds partners: the sum of coordinate minima bounds the overlap.
-3.  Surviving pairs are verified on the sets themselves, unless they are already
-    known to belong together.
+2.  Each text is a point whose coordinates count its n-grams by hash.  Among the
+    texts with equal contents an R-tree over these points finds possible partners:
+    the sum of coordinate minima bounds the overlap.  Unrelated texts that share a
+    common line part here, so only real candidates form a family.
+3.  Within a family the pairs that the points allow are verified on the sets
+    themselves, unless they are already known to belong together.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.llm.arrow import encoded, runs
@@ -33,9 +35,9 @@ from barwise.llm.storage import written
 CLASS_RATIO = 1.6
 # Equal groups that two linked sets have at least; all but one may be left out.
 SHARED_GROUPS = 5
-# Dimensions of the count vectors, children of an R-tree node.
-DIMENSIONS, FANOUT = 64, 32
-# Largest part of a family that one task compares: texts and their bytes.
+# Most n-grams for each coordinate of a count vector, on average; children of an R-tree node.
+COUNTED, FANOUT = 5.6, 32
+# Largest part of a family, or of the texts with equal contents, that one task compares: texts and their bytes.
 PART_TEXTS, PART_BYTES = 4000, 16 << 20
 
 
@@ -66,17 +68,28 @@ def group_contents(items: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def linked_sets(sets: list[np.ndarray], percent: int, part: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that join the same sets as all pairs with Jaccard similarity of ``percent`` or more.
+def count_vector(items: np.ndarray) -> np.ndarray:
+    """N-grams by hash, in a power of two of coordinates that follows the size of the set."""
+    width = 1 << max(3, math.ceil(math.log2(max(1, len(items)) / COUNTED)))
+    counts = np.bincount((items >> np.uint64(24) & np.uint64(width - 1)).astype(np.int64), minlength=width)
+    # Distinct hashes spread evenly; no coordinate comes near the limit of 16 bits.
+    return counts.astype(np.uint16)
+
+
+def folded(vectors: list[np.ndarray]) -> np.ndarray:
+    """Count vectors as rows of one matrix, as wide as the narrowest of them."""
+    width = min(map(len, vectors))
+    return np.array([v.reshape(-1, width).sum(axis=0, dtype=np.int32) for v in vectors])
 
-    An R-tree over count vectors is searched for every set; pairs already joined
-    are not verified again.  With ``part`` (0 or 1 per set) only links between
-    the two parts are searched.
+
+def close_points(counts: np.ndarray, sizes: np.ndarray, percent: int, part: np.ndarray | None = None,
+                 verify: Callable[[int, int], bool] | None = None) -> list[tuple[int, int]]:
+    """Links that join the same sets as all pairs whose counts allow a Jaccard similarity of ``percent``.
+
+    An R-tree over the count vectors is searched for every set.  ``verify`` may refuse a
+    pair; pairs already joined are not looked at again.  With ``part`` (0 or 1 per set)
+    only links between the two parts are searched.
     """
-    sizes = np.array([len(s) for s in sets])
-    counts = np.zeros((len(sets), DIMENSIONS), np.int32)
-    for i, items in enumerate(sets):
-        counts[i] = np.bincount((items >> np.uint64(58)).astype(np.int64), minlength=DIMENSIONS)
     order = np.lexsort((*counts.T[:3], sizes))
     sizes, counts = sizes[order], counts[order]
     side = None if part is None else part[order]
@@ -86,15 +99,17 @@ def linked_sets(sets: list[np.ndarray], percent: int, part: np.ndarray | None =
         corners, least = levels[-1]
         starts = np.arange(0, len(least), FANOUT)
         levels.append((np.maximum.reduceat(corners, starts), np.minimum.reduceat(least, starts)))
-    joined = np.arange(len(sets))
+    joined = np.arange(len(sizes))
     links = []
-    for i in range(1, len(sets)):
+    for i in range(1, len(sizes)):
         if not sizes[i]:
             continue
+        # The other set, the smaller one, has at least this size.
+        first = np.searchsorted(sizes, -(-percent * sizes[i] // 100))
         nodes = np.arange(len(levels[-1][1]))
         for depth in range(len(levels) - 1, -1, -1):
             corners, least = levels[depth]
-            nodes = nodes[nodes * FANOUT ** depth < i]
+            nodes = nodes[(nodes * FANOUT ** depth < i) & ((nodes + 1) * FANOUT ** depth > first)]
             bound = np.minimum(corners[nodes], counts[i]).sum(axis=1)
             passed = (100 + percent) * bound >= percent * (least[nodes] + sizes[i])
             nodes, bound = nodes[passed], bound[passed]
@@ -107,15 +122,22 @@ def linked_sets(sets: list[np.ndarray], percent: int, part: np.ndarray | None =
         nodes = nodes[joined[nodes] != joined[i]]
         while len(nodes):
             other, nodes = nodes[0], nodes[1:]
-            a, b = sets[order[i]], sets[order[other]]
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            if 100 * both >= percent * (len(a) + len(b) - both):
+            if verify is None or verify(order[i], order[other]):
                 links.append((int(order[i]), int(order[other])))
                 joined[joined == joined[other]] = joined[i]
                 nodes = nodes[joined[nodes] != joined[i]]
     return links
 
 
+def linked_sets(sets: list[np.ndarray], percent: int, part: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that join the same sets as all pairs with Jaccard similarity of ``percent`` or more."""
+    def verify(i: int, j: int) -> bool:
+        both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        return 100 * both >= percent * (len(sets[i]) + len(sets[j]) - both)
+
+    return close_points(folded([count_vector(s) for s in sets]), np.array([len(s) for s in sets]), percent, part, verify)
+
+
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4,
                    percent: int = 85) -> DataFrame:
     """Group texts whose sets of ``width``-word shingles have a Jaccard similarity of ``percent``/100 or more.
@@ -136,27 +158,23 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, contents = [], [], []
+            keys, sizes, contents, counts = [], [], [], []
             for items in shingle_sets(encoded(batch.column("text")), width):
                 key = mix(np.array([mix(items).sum() + np.uint64(len(items))], np.uint64)) if len(items) else [0]
                 keys.append(np.array(key, np.uint64).view(np.int64)[0])
                 sizes.append(len(items))
                 contents.append(group_contents(items, percent).view(np.int64))
+                counts.append(count_vector(items).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(contents, pa.list_(pa.int64()))], ["doc_id", "text_key", "set_key", "n_shingles", "contents"])
+                 pa.array(contents, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
+                ["doc_id", "text_key", "set_key", "n_shingles", "contents", "counts"])
 
     described = written(source.withColumn("text_key", F.xxhash64("text")).mapInArrow(
-        describe, "doc_id long, text_key long, set_key long, n_shingles long, contents array<long>"), "jaccard")
-    distinct = described.where("n_shingles > 0").groupBy("set_key").agg(F.first("contents").alias("contents"))
-    held = distinct.select(F.explode("contents").alias("content"), "set_key")
-    held = held.withColumn("holders", F.count("*").over(Window.partitionBy("content"))).where("holders > 1")
-    rank = F.row_number().over(Window.partitionBy("set_key").orderBy(F.desc("holders"), "content"))
-    held = written(held.withColumn("rank", rank).where(F.col("rank") >= SHARED_GROUPS)
-                       .select("content", "set_key"), "jaccard")
-    first = held.groupBy("content").agg(F.min("set_key").alias("a"))
-    families = connected_components(held.join(first, "content").where("a <> set_key")
-                                    .select("a", F.col("set_key").alias("b")))
+        describe, "doc_id long, text_key long, set_key long, n_shingles long, contents array<long>, counts binary"), "jaccard")
+    distinct = described.where("n_shingles > 0").groupBy("set_key").agg(
+        F.first("contents").alias("contents"), F.first("n_shingles").alias("size"), F.first("counts").alias("counts"))
+    families = connected_components(_candidates(written(distinct, "jaccard"), percent))
     links = written(_family_links(source, described, families, width, percent), "jaccard")
     groups = connected_components(links)
     named = (described.groupBy("set_key").agg(F.min("doc_id").alias("least"))
@@ -170,6 +188,43 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
                     .alias("component_id"), "set_key", "text_key", "component"))
 
 
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of sets with equal group contents that join all sets which may be linked."""
+    holders = Window.partitionBy("content")
+    held = (sets.select(F.explode("contents").alias("content"), "set_key")
+            .select("*", F.count("*").over(holders).alias("holders"), F.sum(F.xxhash64("set_key").cast("decimal(20,0)")).over(holders).alias("who"))
+            .where("holders > 1"))
+    rank = F.row_number().over(Window.partitionBy("set_key").orderBy(F.desc("holders"), "content"))
+    # Near copies share many contents.  Of those with the same holders, each holder keeps the one that comes last.
+    held = (held.withColumn("rank", rank).where(F.col("rank") >= SHARED_GROUPS)
+            .groupBy("set_key", "who").agg(F.max("content").alias("content"), F.first("holders").alias("holders")))
+    points = held.join(sets.select("set_key", "size", "counts"), "set_key")
+    dealt = _dealt(points, "content", F.ceil(F.col("holders") / PART_TEXTS).cast("int"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs(batches, "task"):
+            keys, part = run.column("set_key").to_numpy(), run.column("part").to_numpy()
+            counts = folded([np.frombuffer(c, np.uint16) for c in run.column("counts").to_pylist()])
+            found = close_points(counts, run.column("size").to_numpy(), percent, part if len(set(part)) > 1 else None)
+            yield _pairs(keys, found)
+
+    return (dealt.select("task", "set_key", "part", "size", "counts").repartition("task").sortWithinPartitions("task")
+            .mapInArrow(compare, "a long, b long").distinct())
+
+
+def _pairs(keys: np.ndarray, links: list[tuple[int, int]]) -> pa.RecordBatch:
+    pairs = keys[np.array(links, np.int64).reshape(-1, 2)]
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+
+def _dealt(rows: DataFrame, group: str, parts: Column) -> DataFrame:
+    """Deal large groups of sets into ``parts``; every two parts of a group meet in a ``task`` of their own."""
+    part = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    return (rows.withColumn("parts", parts).select("*", part.alias("part"), other)
+            .withColumn("task", F.xxhash64(group, F.least("part", "other"), F.greatest("part", "other"))))
+
+
 def _family_links(source: DataFrame, described: DataFrame, families: DataFrame, width: int,
                   percent: int) -> DataFrame:
     """Verified links ``(a, b)`` between the sets of each family.
@@ -188,10 +243,7 @@ def _family_links(source: DataFrame, described: DataFrame, families: DataFrame,
     sizes = (texts.groupBy("family")
              .agg(F.greatest(F.ceil(F.count("*") / PART_TEXTS), F.ceil(F.sum("bytes") / PART_BYTES)).cast("int")
                   .alias("parts")))
-    part = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    dealt = (texts.join(sizes, "family").select("family", "set_key", "text", part.alias("part"), other)
-             .withColumn("task", F.xxhash64("family", F.least("part", "other"), F.greatest("part", "other"))))
+    dealt = _dealt(texts.join(sizes, "family"), "family", F.col("parts"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, "task"):
@@ -201,8 +253,7 @@ def _family_links(source: DataFrame, described: DataFrame, families: DataFrame,
             sets = list(shingle_sets(encoded(run.column("text")), width))
             part = run.column("part").to_numpy()
             found = linked_sets(sets, percent, part if len(set(part)) > 1 else None)
-            pairs = keys[np.array(found, np.int64).reshape(-1, 2)]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            yield _pairs(keys, found)
 
     return (dealt.select("task", "set_key", "part", "text").repartition("task").sortWithinPartitions("task")
             .mapInArrow(verify, "a long, b long"))
