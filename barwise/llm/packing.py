@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,8 +88,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
 
     A cut document has full pieces after its first one, which takes the rest.
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (little-endian
-    unsigned 32-bit integers) and ``key``, a number of its own for every piece.  A null
-    text counts as empty.
+    unsigned 16-bit integers, 32-bit where an id of the piece needs them), ``ids_crc32``
+    (of the 32-bit form) and ``key``, a number of its own for every piece.  A null text
+    counts as empty.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = TaskContext.get().partitionId() << 40
@@ -96,17 +98,19 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
             rows = []
             for doc, text in zip(batch.column("doc_id"), batch.column("text")):
                 doc, ids = doc.as_py(), encoder(tokenizer)(text.as_py())
-                data, size = ids.tobytes() + end_id.to_bytes(4, "little"), len(ids) + 1
-                ends = range((size - 1) % capacity + 1, size + 1, capacity)
-                rows += [(doc, n, max(0, end - capacity), end - max(0, end - capacity),
-                          data[4 * max(0, end - capacity):4 * end], key + n) for n, end in enumerate(ends)]
-                key += len(ends)
+                ids = np.append(ids, np.uint32(end_id))
+                for n, end in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
+                    start = max(0, end - capacity)
+                    part = ids[start:end]
+                    short = part if part.max() > 0xFFFF else part.astype("<u2")
+                    rows.append((doc, n, start, end - start, short.tobytes(), zlib.crc32(part.tobytes()), key))
+                    key += 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64()])],
-                ["doc_id", "piece", "start", "length", "ids", "key"])
+                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()])],
+                ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "key"])
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary, key long"))
+            .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long, key long"))
 
 
 def _packer(capacity: int, turn: int, last: bool):
@@ -156,10 +160,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> Dat
     """Tokenise, cut and pack whole documents; see ``token_pieces`` and ``pack_pieces``.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``,
-    ``offset`` and ``ids``: the ids of a sequence are those of its pieces by ``offset``.
+    ``offset``, ``ids`` and ``id_bytes`` (bytes for each id): the ids of a sequence are those
+    of its pieces by ``offset``.
     """
     pieces = written(token_pieces(docs, tokenizer, capacity=capacity), "pieces")
     # Only lengths are packed, perhaps several times over; the ids move once, to their places.
-    places = pack_pieces(pieces.drop("ids"), capacity)
-    return (places.join(pieces.select("key", "ids"), "key")
-            .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"))
+    places = pack_pieces(pieces.drop("ids", "ids_crc32"), capacity)
+    return (places.join(pieces.select("key", "ids", "ids_crc32"), "key")
+            .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids",
+                    F.expr("octet_length(ids) div length").cast("int").alias("id_bytes")))

@@ -64,7 +64,7 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document in training sequences of 2048 tokens."""
-    return pack_documents(table(spark, root, "documents"), tokenizer_path()).drop("ids")
+    return pack_documents(table(spark, root, "documents"), tokenizer_path()).drop("ids", "id_bytes")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +73,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return remove_repeats(docs).select("row.doc_id", "n_bytes", removed.alias("n_removed"),
                                        F.size("spans").cast("long").alias("n_spans"),
-                                       F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"))
+                                       F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"),
+                                       F.col("kept").cast("string").alias("text"))
 
 
 def training_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -67,9 +67,10 @@ def test_packed_documents_are_whole_and_gapless(spark, documents, tokenizer, mon
 def test_packed_pieces_carry_their_ids(spark, tokenizer):
     rows = [(None, "one two three"), (None, "four"), (5, "word " * 5000), (5, "six"), (6, None)]
     found = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer).toPandas()
-    assert all(len(ids) == 4 * n and zlib.crc32(ids) == c for ids, n, c in zip(found.ids, found.length, found.ids_crc32))
-    held = sorted(np.frombuffer(b"".join(found.ids), "<u4").tolist())
-    assert held == sorted(i for _, text in rows for i in [*encoder(tokenizer)(text).tolist(), 0])
+    pieces = [np.frombuffer(ids, f"<u{width}").astype("<u4") for ids, width in zip(found.ids, found.id_bytes)]
+    assert [(len(ids), zlib.crc32(ids.tobytes())) for ids in pieces] == list(zip(found.length, found.ids_crc32))
+    assert set(found.id_bytes) == {2}
+    assert sorted(np.concatenate(pieces).tolist()) == sorted(i for _, text in rows for i in [*encoder(tokenizer)(text).tolist(), 0])
 
 
 def test_sequences_give_back_every_document(spark, documents, tokenizer):
