@@ -9,16 +9,16 @@ fold by fold; each fold's model only ever sees its training rows.
 
 from __future__ import annotations
 
-import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
-                                       MultilayerPerceptronClassifier, OneVsRest, RandomForestClassifier)
+from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
+                                       MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEYS = ["ticker", "date"]
@@ -107,14 +107,6 @@ def assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
 
 
-def boosted_estimator(seed: int = 42, trees: int = 100, depth: int = 10, min_leaf: int = 20):
-    """One-vs-rest gradient-boosted trees; a leaf keeps at least ``min_leaf`` rows,
-    the usual default of leaf-wise boosting libraries."""
-    base = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, weightCol="weight", labelCol="label",
-                         featuresCol="features", minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt")
-    return OneVsRest(classifier=base, labelCol="label", featuresCol="features", weightCol="weight", parallelism=3)
-
-
 def forest_estimator(seed: int = 42, trees: int = 100, depth: int = 10):
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, weightCol="weight", labelCol="label",
                                   featuresCol="features", cacheNodeIds=True)
@@ -131,22 +123,10 @@ def mlp_estimator(n_features: int, seed: int = 42, hidden=(512, 256, 128, 64, 32
                                           labelCol="label", featuresCol="features")
 
 
-def class_probabilities(pred: DataFrame, one_vs_rest: bool) -> DataFrame:
-    """``p_sell, p_hold, p_buy`` columns from a fitted model's output.
-
-    One-vs-rest boosted models give each class a margin; each becomes a binary
-    probability ``1 / (1 + exp(-2 m))`` and the three are normalised to sum 1.
-    """
-    if one_vs_rest:
-        raw = vector_to_array("rawPrediction")
-        probs = [F.lit(1.0) / (F.lit(1.0) + F.exp(-2.0 * F.get(raw, F.lit(i)))) for i in range(3)]
-        probs = [F.coalesce(p, F.lit(0.0)) for p in probs]
-        total = probs[0] + probs[1] + probs[2]
-        probs = [p / total for p in probs]
-    else:
-        arr = vector_to_array("probability")
-        probs = [F.coalesce(F.get(arr, F.lit(i)), F.lit(0.0)) for i in range(3)]
-    return pred.withColumn("p_sell", probs[0]).withColumn("p_hold", probs[1]).withColumn("p_buy", probs[2])
+def class_probabilities(pred: DataFrame) -> DataFrame:
+    """``p_sell, p_hold, p_buy`` columns from a fitted model's output; a class the model never saw gets 0."""
+    arr = vector_to_array("probability")
+    return pred.withColumns({name: F.coalesce(F.get(arr, F.lit(i)), F.lit(0.0)) for i, name in enumerate(("p_sell", "p_hold", "p_buy"))})
 
 
 def argmax_class(p_sell: Column, p_hold: Column, p_buy: Column) -> Column:
@@ -163,11 +143,11 @@ def fold_scores(pred: DataFrame, predicted: str = "pred", label: str = TARGET) -
             F.coalesce(F.sum(F.when(bought, hit)) / F.sum(F.when(bought, 1.0)), F.lit(0.0)).alias("buy_precision")]
 
 
-def fit_fold_models(data: DataFrame, folds: DataFrame, features: list[str], make_estimator, one_vs_rest=False,
-                    balanced=True, threads: int = 5):
+def fit_fold_models(data: DataFrame, folds: DataFrame, features: list[str], make_estimator,
+                    balanced=True, latest: int | None = None, threads: int = 5):
     """Fit one model per fold on its training rows and score its test rows.
 
-    Returns ``[(fold, model, test predictions)]``.  Folds are independent, so
+    With ``latest``, a model learns from the last ``latest`` training rows only.  Returns ``[(fold, model, test predictions)]``.  Folds are independent, so
     they are fitted concurrently from a thread pool; Spark schedules their
     jobs side by side on the same executors.
     """
@@ -178,6 +158,8 @@ def fit_fold_models(data: DataFrame, folds: DataFrame, features: list[str], make
         rows = base.join(folds.filter(F.col("fold") == i).select(*KEYS, "role"), KEYS)
         train = rows.filter(F.col("role") == "train")
         test = rows.filter(F.col("role") == "test")
+        if latest:
+            train = latest_rows(train, latest)
         if balanced:
             train = with_balanced_weights(train)
         inputs = assembler(features)
@@ -188,7 +170,7 @@ def fit_fold_models(data: DataFrame, folds: DataFrame, features: list[str], make
         model = PipelineModel([inputs, make_estimator().fit(packed)])
         packed.unpersist()
         rows.unpersist()
-        scored = class_probabilities(model.transform(test), one_vs_rest)
+        scored = class_probabilities(model.transform(test))
         scored = scored.withColumn("pred", argmax_class(F.col("p_sell"), F.col("p_hold"), F.col("p_buy")))
         return i, model, scored
 
@@ -196,41 +178,47 @@ def fit_fold_models(data: DataFrame, folds: DataFrame, features: list[str], make
         return list(pool.map(one, fold_ids))
 
 
-def fold_report(results, folds: DataFrame) -> DataFrame:
-    """One row per fold: train and test date bounds, accuracy and buy precision."""
+def fold_report(scored: DataFrame, folds: DataFrame) -> DataFrame:
+    """One row per fold: train and test date bounds, accuracy and buy precision of its ``scored`` test rows."""
     bounds = (folds.groupBy("fold")
               .agg(F.min(F.when(F.col("role") == "train", F.col("date"))).alias("train_start"),
                    F.max(F.when(F.col("role") == "train", F.col("date"))).alias("train_end"),
                    F.min(F.when(F.col("role") == "test", F.col("date"))).alias("test_start"),
                    F.max(F.when(F.col("role") == "test", F.col("date"))).alias("test_end")))
-    scores = None
-    for i, _, scored in results:
-        s = scored.agg(*fold_scores(scored)).withColumn("fold", F.lit(i).cast("int"))
-        scores = s if scores is None else scores.unionByName(s)
-    return bounds.join(scores, "fold").select("fold", "train_start", "train_end", "test_start", "test_end",
-                                              "accuracy", "buy_precision")
-
-
-def importances(model, features: list[str]) -> list[tuple[str, float]]:
-    """Feature importances of a fitted pipeline's last stage, largest first."""
-    est = model.stages[-1]
-    if hasattr(est, "models"):
-        vecs = [m.featureImportances.toArray() for m in est.models]
-        vals = [sum(v[i] for v in vecs) / len(vecs) for i in range(len(features))]
-    elif hasattr(est, "featureImportances"):
-        vals = list(est.featureImportances.toArray())
-    else:
-        return []
-    return sorted(zip(features, map(float, vals)), key=lambda kv: -kv[1])
+    return bounds.join(scored.groupBy("fold").agg(*fold_scores(scored)), "fold").select(
+        "fold", "train_start", "train_end", "test_start", "test_end", "accuracy", "buy_precision")
+
+
+def scored_folds(results) -> DataFrame:
+    """Test rows of all folds in one table: ``fold``, keys, target, class probabilities and ``pred``."""
+    parts = [scored.select(F.lit(i).cast("int").alias("fold"), *KEYS, TARGET, "p_sell", "p_hold", "p_buy", "pred")
+             for i, _, scored in results]
+    return reduce(DataFrame.unionByName, parts)
+
 
+def latest_rows(df: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` rows in ``(date, ticker)`` order."""
+    numbered = number_rows(df)
+    total = numbered.agg(F.max("row_idx")).first()[0]
+    return numbered.filter(F.col("row_idx") > (total or 0) - n).drop("row_idx")
 
-def save_bundle(model, features: list[str], metadata: dict, path: str) -> None:
-    """Write a model bundle: the fitted pipeline, its ordered features and metadata JSON."""
-    model.write().save(f"{path}/model")
-    session = SparkSession.getActiveSession()
-    doc = dict(metadata, features=features)
-    session.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1).write.mode("errorifexists") \
-        .text(f"{path}/metadata")
+
+def rank_auc(scored: DataFrame, by: list[str], score: str, positive: str, ranges: int = 1000) -> DataFrame:
+    """Exact area under the ROC curve of a ``score`` from 0 to 1 for a 0/1 column, in every group ``by``.
+
+    The area is the share of pairs, one positive and one negative row, that the score
+    puts in order; ties count half.  Rows below a score are counted by ranges of scores
+    first, so no task orders all rows of a group.  NULL where a group lacks one kind.
+    """
+    at = F.floor(F.col(score) * ranges).alias("at")
+    values = (scored.groupBy(*by, at, F.col(score).alias("s"))
+              .agg(F.sum(F.col(positive).cast("long")).alias("pos"), F.sum(1 - F.col(positive).cast("long")).alias("neg")))
+    below = Window.partitionBy(*by).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    starts = values.groupBy(*by, "at").agg(F.sum("neg").alias("n")).select(*by, "at", F.coalesce(F.sum("n").over(below), F.lit(0)).alias("before"))
+    inner = Window.partitionBy(*by, "at").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = values.withColumn("inner", F.coalesce(F.sum("neg").over(inner), F.lit(0))).join(starts, [*by, "at"])
+    pairs = F.sum(F.col("pos").cast("double") * (F.col("before") + F.col("inner") + F.col("neg") / 2))
+    return ranked.groupBy(*by).agg(F.try_divide(pairs, F.sum("pos").cast("double") * F.sum("neg")).alias("auc"))
 
 
 def auc(scored: DataFrame, label: str = "label", raw: str = "rawPrediction"):
@@ -323,13 +311,10 @@ def fold_classification_report(scored: DataFrame) -> DataFrame:
     rows = F.explode(F.array(F.col(TARGET).cast("string"), F.lit("macro avg"), F.lit("weighted avg"))).alias("label")
     called = (scored.select("fold", "pred", rows).groupBy("fold", "label")
               .agg(*[F.count_if(F.col("pred") == c).alias(name) for c, name in zip(CLASSES, calls)]))
-    areas = []
-    for fold in [r[0] for r in scored.select("fold").distinct().collect()]:
-        for c, p in zip(CLASSES, ("p_sell", "p_hold", "p_buy")):
-            one = scored.filter(F.col("fold") == fold).select(F.col(p).alias("p"), (F.col(TARGET) == c).cast("double").alias("y"))
-            areas.append((fold, str(c), auc(one, "y", "p")))
-    areas = scored.sparkSession.createDataFrame(areas, "fold int, label string, auc double")
-    return (report.join(called, ["fold", "label"], "left").join(F.broadcast(areas), ["fold", "label"], "left")
+    sides = F.explode(F.array(*[F.struct(F.lit(str(c)).alias("label"), F.col(p).alias("p"), (F.col(TARGET) == c).cast("int").alias("y"))
+                                for c, p in zip(CLASSES, ("p_sell", "p_hold", "p_buy"))])).alias("side")
+    areas = rank_auc(scored.select("fold", sides).select("fold", "side.*"), ["fold", "label"], "p", "y")
+    return (report.join(called, ["fold", "label"], "left").join(areas, ["fold", "label"], "left")
             .select("fold", F.col("label").alias("class"), "precision", "recall", "f1", "support",
                     *[F.coalesce(c, F.lit(0)).alias(c) for c in calls], "auc"))
 
@@ -352,18 +337,6 @@ def threshold_metrics(pred: DataFrame, proba: str, label: str, cutoffs=(0.5, 0.6
     return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def one_vs_rest_auc(scored: DataFrame, label: str = TARGET, classes=CLASSES,
-                    proba_cols=("p_sell", "p_hold", "p_buy")) -> dict:
-    """Area under ROC of each class against the rest and their mean (NULL when undefined)."""
-    out = {}
-    for c, col in zip(classes, proba_cols):
-        binary = scored.select((F.col(label) == c).cast("double").alias("y"), F.col(col).alias("s"))
-        out[c] = auc(binary, label="y", raw="s")
-    defined = [v for v in out.values() if v is not None]
-    out["mean"] = sum(defined) / len(defined) if defined else None
-    return out
-
-
 # ---------------------------------------------------------------- meta-labelling and voting
 
 META_INPUTS = ["pred_proba_buy", "pred_proba_sell", "proba_diff", "atr_14", "rsi_14"]
@@ -406,6 +379,28 @@ def meta_label(oof: DataFrame, data: DataFrame, threshold: float = 0.30, folds:
     return meta.withColumn("approved", F.coalesce((F.col("meta_proba") > threshold).cast("int"), F.lit(0)))
 
 
+def meta_report(meta: DataFrame, folds: DataFrame) -> DataFrame:
+    """Whether approval pays off: wins of all signals against approved ones, by fold and over all.
+
+    ``meta`` is the result of ``meta_label``, ``folds`` the walk-forward folds of its rows.  Folds
+    without a meta-model are left out; AUC and F1 of the ``all`` row are plain means.
+    """
+    rows = (meta.join(folds.where("role = 'test'").select("fold", *KEYS), KEYS).where("meta_proba is not null")
+            .withColumn("fold", F.col("fold").cast("string")))
+    called, won = F.col("meta_proba") > 0.5, F.col("y_meta") == 1
+    counts = rows.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("signals"), F.count_if(won).alias("wins"), F.count_if(F.col("approved") == 1).alias("approved"),
+        F.count_if((F.col("approved") == 1) & won).alias("approved_wins"),
+        F.coalesce(F.try_divide(2.0 * F.count_if(called & won), F.count_if(called) + F.count_if(won)), F.lit(0.0)).alias("f1"))
+    report = counts.join(rank_auc(rows, ["fold"], "meta_proba", "y_meta"), "fold")
+    names = ["signals", "wins", "approved", "approved_wins"]
+    whole = (report.agg(*[F.sum(c).alias(c) for c in names], F.avg("auc").alias("auc"), F.avg("f1").alias("f1"))
+             .where("signals is not null").withColumn("fold", F.lit("all")))
+    return report.unionByName(whole).select(
+        "fold", *names, F.try_divide("wins", "signals").alias("win_rate"),
+        F.try_divide("approved_wins", "approved").alias("approved_win_rate"), "auc", "f1")
+
+
 def vote(members: dict[str, DataFrame]) -> DataFrame:
     """Soft and hard votes over member outputs ``ticker, date, p_sell, p_hold, p_buy, pred``.
 

@@ -3,6 +3,7 @@ out-of-fold predictions, meta-labelling and ensemble voting."""
 
 from __future__ import annotations
 
+import hashlib
 from datetime import timedelta
 
 import numpy as np
@@ -12,15 +13,18 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import clean
+from barwise.operators import boosting, clean
 from barwise.operators import models as md
 from barwise.operators import portfolio as pf
+from barwise.operators.bundles import Bundle, load_bundle, save_bundle
 from barwise.plans import dataset, labels, panel
 from barwise.plans.dataset import HEADLINE_FEATURES
 from barwise.plans.labels import TRIPLE_BARRIER_LABELS_SQL
-from barwise.session import fresh_state_dir, materialize
+from barwise.session import checkpoint_root, fresh_state_dir, materialize
 
 KEYS = md.KEYS
+# Rounds and levels of the boosted classifier.
+TREES, DEPTH = 100, 10
 
 
 # Training tables already written in this session, by input folder.
@@ -54,32 +58,42 @@ def sequence_windows(spark: SparkSession, root: str, lookback: int = 32) -> Data
 # ---------------------------------------------------------------- classifiers
 
 # Boosted fold results already written in this session, by input folder.
-_BOOSTED: dict[tuple[str, str], tuple[str, str]] = {}
+_BOOSTED: dict[tuple[str, str], str] = {}
+
+
+def model_store(spark: SparkSession, root: str, name: str) -> str:
+    """Where the versions of a model fitted on the tables of ``root`` are kept."""
+    return f"{checkpoint_root(spark)}/barwise/models/{hashlib.sha256(root.encode()).hexdigest()[:16]}/{name}"
 
 
 def boosted_folds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Fold report and scored test rows of the walk-forward boosted classifier.
 
-    The fits are the most expensive step of the project, and the fold report,
-    the out-of-fold predictions, meta-labelling and the ensemble all need the
-    same ones; they are written once under the checkpoint folder and read back.
+    The five folds and the model on all rows are fitted together.  The fold report, the
+    out-of-fold predictions, meta-labelling and the ensemble share them, so the results
+    are written once under the checkpoint folder; the model on all rows is saved with
+    its features and metadata.
     """
     key = (spark.sparkContext.applicationId, root)
     if key not in _BOOSTED:
         data = training_rows(spark, root)
-        feats = md.feature_columns(data)
-        folds = md.walk_forward_folds(data)
-        runs = md.fit_fold_models(data, folds, feats, md.boosted_estimator, one_vs_rest=True)
-        base = fresh_state_dir(spark, "boosted_folds")
-        md.fold_report(runs, folds).write.parquet(f"{base}/report")
-        scored = None
-        for i, _, s in runs:
-            part = s.select(F.lit(i).cast("int").alias("fold"), *KEYS, md.TARGET, "p_sell", "p_hold", "p_buy", "pred")
-            scored = part if scored is None else scored.unionByName(part)
-        scored.write.parquet(f"{base}/scored")
-        _BOOSTED[key] = (f"{base}/report", f"{base}/scored")
-    report, scored = _BOOSTED[key]
-    return spark.read.parquet(report), spark.read.parquet(scored)
+        features = md.feature_columns(data)
+        folds = materialize(md.walk_forward_folds(data))
+        ends = [row.n for row in folds.where("role = 'train'").groupBy("fold").agg(F.count("*").alias("n")).orderBy("fold").collect()]
+        rows = materialize(md.number_rows(data).withColumn("label", md.class_index(F.col(md.TARGET))))
+        *models, final = boosting.fit_periods(rows, features, [*ends, data.count()], TREES, DEPTH)
+        tests = data.join(folds.where("role = 'test'").select("fold", *KEYS), KEYS)
+        scored = boosting.score(tests, dict(enumerate(models)), ["fold", *KEYS, md.TARGET], "fold")
+        path = f"{fresh_state_dir(spark, 'boosted_folds')}"
+        scored.withColumn("pred", md.argmax_class(*map(F.col, ("p_sell", "p_hold", "p_buy")))).write.parquet(f"{path}/scored")
+        md.fold_report(spark.read.parquet(f"{path}/scored"), folds).write.parquet(f"{path}/report")
+        ranked = sorted(zip(features, final.importances().tolist()), key=lambda pair: (-pair[1], pair[0]))
+        save_bundle(spark, Bundle(final, features, {
+            "kind": "boosted", "target": md.TARGET, "trees": TREES, "max_depth": DEPTH, "rows": data.count(),
+            "top_15": ranked[:15], "top_20": ranked[:20], "bottom_20": ranked[-20:]}), model_store(spark, root, "boosted"))
+        _BOOSTED[key] = path
+    path = _BOOSTED[key]
+    return spark.read.parquet(f"{path}/report"), spark.read.parquet(f"{path}/scored")
 
 
 def train_boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -92,49 +106,62 @@ def fold_classification_report(spark: SparkSession, root: str) -> DataFrame:
     return md.fold_classification_report(boosted_folds(spark, root)[1])
 
 
-def save_boosted_classifier(spark: SparkSession, root: str, out: str) -> dict:
-    """Refit the boosted classifier on all rows and save its bundle under ``out``.
+def latest_model_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Buy, hold or sell signal of every ticker's newest bar by the saved boosted model.
 
-    Returns the metadata, which lists the top and bottom 20 feature importances.
+    A ticker without a row on the latest date gets signal 0.  The model is fitted first
+    where none was saved.
     """
+    store = model_store(spark, root, "boosted")
+    bundle = load_bundle(spark, store)
+    if bundle is None:
+        boosted_folds(spark, root)
+        bundle = load_bundle(spark, store)
     data = training_rows(spark, root)
-    feats = md.feature_columns(data)
-    model = Pipeline(stages=[md.assembler(feats), md.boosted_estimator()]).fit(
-        md.with_balanced_weights(data.withColumn("label", md.class_index(F.col(md.TARGET)))))
-    ranked = md.importances(model, feats)
-    meta = {"model": "one_vs_rest_gbt", "target": md.TARGET, "trees": 100, "max_depth": 10, "seed": 42,
-            "top_15": ranked[:15], "top_20": ranked[:20], "bottom_20": ranked[-20:]}
-    md.save_bundle(model, feats, meta, out)
-    return meta
+    last = data.agg(F.max("date")).first()[0]
+    scored = boosting.score(data.where(F.col("date") == F.lit(last)), {0: bundle.model}, ["ticker"])
+    shares = [F.col(c) for c in ("p_sell", "p_hold", "p_buy")]
+    return (data.select("ticker").distinct().join(scored, "ticker", "left").select(
+        "ticker", F.lit(last).cast("date").alias("date"), *[c.alias(f"pred_proba_{name}") for c, name in zip(shares, ("sell", "hold", "buy"))],
+        F.when(shares[0].isNull(), 0).otherwise(md.argmax_class(*shares)).alias("signal")))
+
+
+def save_final_model(spark: SparkSession, root: str, name: str, train: DataFrame, features: list[str], estimator) -> None:
+    """Fit ``estimator`` on all rows of ``train`` and save it with its features and metadata."""
+    model = Pipeline(stages=[md.assembler(features), estimator]).fit(train)
+    fitted = model.stages[-1]
+    ranked = sorted(zip(features, fitted.featureImportances.toArray().tolist()), key=lambda pair: (-pair[1], pair[0])) \
+        if hasattr(fitted, "featureImportances") else []
+    save_bundle(spark, Bundle(model, features, {"kind": name, "target": md.TARGET, "top_15": ranked[:15]}), model_store(spark, root, name))
 
 
 def train_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Fold reports of a balanced random forest and a single Gini tree."""
+    """Fold reports of a balanced random forest and a single Gini tree; both are refitted on all rows and saved."""
     data = training_rows(spark, root)
     feats = md.feature_columns(data)
     folds = md.walk_forward_folds(data)
+    whole = data.withColumn("label", md.class_index(F.col(md.TARGET)))
     reports = []
     for name, make, balanced in (("forest", md.forest_estimator, True), ("tree", md.tree_estimator, False)):
-        rep = md.fold_report(md.fit_fold_models(data, folds, feats, make, balanced=balanced), folds)
+        rep = md.fold_report(md.scored_folds(md.fit_fold_models(data, folds, feats, make, balanced=balanced)), folds)
+        save_final_model(spark, root, name, md.with_balanced_weights(whole) if balanced else whole, feats, make())
         reports.append(rep.select(F.lit(name).alias("model"), "fold", "test_start", "test_end", "accuracy",
                                   "buy_precision"))
     return reports[0].unionByName(reports[1])
 
 
-def latest_rows(df: DataFrame, n: int = 1000) -> DataFrame:
-    """The last ``n`` rows in ``(date, ticker)`` order."""
-    numbered = md.number_rows(df)
-    total = numbered.agg(F.max("row_idx")).first()[0]
-    return numbered.filter(F.col("row_idx") > total - n).drop("row_idx")
-
-
 def train_mlp_classifier(spark: SparkSession, root: str, rows: int = 1000) -> DataFrame:
-    """Fold report of a multilayer perceptron on the latest ``rows`` feature rows."""
-    data = materialize(latest_rows(training_rows(spark, root), rows))
+    """Fold report of a multilayer perceptron that learns from each fold's latest ``rows`` training rows.
+
+    The saved model is fitted on the latest rows of the whole table.
+    """
+    data = training_rows(spark, root)
     feats = md.feature_columns(data)
     folds = md.walk_forward_folds(data)
-    runs = md.fit_fold_models(data, folds, feats, lambda: md.mlp_estimator(len(feats)), balanced=False)
-    return md.fold_report(runs, folds).select("fold", "test_start", "test_end", "accuracy")
+    runs = md.fit_fold_models(data, folds, feats, lambda: md.mlp_estimator(len(feats)), balanced=False, latest=rows)
+    latest = md.latest_rows(data.withColumn("label", md.class_index(F.col(md.TARGET))), rows)
+    save_final_model(spark, root, "perceptron", latest, feats, md.mlp_estimator(len(feats)))
+    return md.fold_report(md.scored_folds(runs), folds).select("fold", "test_start", "test_end", "accuracy")
 
 
 def logistic_experiment(spark: SparkSession, root: str) -> DataFrame:
@@ -172,13 +199,18 @@ def meta_labeling(spark: SparkSession, root: str, threshold: float = 0.30) -> Da
     return md.meta_label(oof_predictions(spark, root), data, threshold)
 
 
+def meta_filter_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per fold, the win rate of the primary model's signals with and without the meta-model's approval."""
+    meta = materialize(meta_labeling(spark, root))
+    return md.meta_report(meta, md.walk_forward_folds(meta))
+
+
 def ensemble_vote(spark: SparkSession, root: str) -> DataFrame:
     """Soft and hard votes of the boosted, forest and MLP members on every test-fold row.
 
     Each member is fitted per walk-forward fold on its own feature list: the
     boosted model on every feature, the forest without the calendar flags and
-    a compact perceptron (hidden layers 64 and 32) on the headline features,
-    small enough to fit on every fold's full training block.
+    the perceptron, on each fold's latest 1,000 training rows, on the headline features.
     """
     data = training_rows(spark, root)
     feats = md.feature_columns(data)
@@ -186,29 +218,12 @@ def ensemble_vote(spark: SparkSession, root: str) -> DataFrame:
     calendar = {"day_of_week", "quarter", "is_month_start", "is_month_end", "is_quarter_start", "is_quarter_end",
                 "is_year_start", "is_year_end", "season"}
     mlp_feats = [c for c in HEADLINE_FEATURES if c in feats]
-    boosted = boosted_folds(spark, root)[1]
-    members = {
-        "boosted": [(i, None, boosted.filter(F.col("fold") == i)) for i in range(5)],
-        "forest": md.fit_fold_models(data, folds, [c for c in feats if c not in calendar], md.forest_estimator),
-        "mlp": md.fit_fold_models(data, folds, mlp_feats,
-                                  lambda: md.mlp_estimator(len(mlp_feats), hidden=(64, 32), max_iter=100),
-                                  balanced=False),
-    }
-    scored = {}
-    for name, runs in members.items():
-        part = None
-        for _, _, sc in runs:
-            sc = sc.select(*KEYS, "p_sell", "p_hold", "p_buy", "pred")
-            part = sc if part is None else part.unionByName(sc)
-        scored[name] = part
-    return md.vote(scored)
-
-
-def write_boosted_bundle(spark: SparkSession, root: str) -> str:
-    """Save the refitted boosted classifier under a fresh folder of the checkpoint root."""
-    out = fresh_state_dir(spark, "boosted_bundle")
-    save_boosted_classifier(spark, root, out)
-    return out
+    return md.vote({
+        "boosted": boosted_folds(spark, root)[1],
+        "forest": md.scored_folds(md.fit_fold_models(data, folds, [c for c in feats if c not in calendar], md.forest_estimator)),
+        "mlp": md.scored_folds(md.fit_fold_models(data, folds, mlp_feats, lambda: md.mlp_estimator(len(mlp_feats)),
+                                                  balanced=False, latest=1000)),
+    })
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

@@ -34,7 +34,7 @@ def test_wicks_need_an_open_price(spark):
 def test_missing_class_has_no_probability(spark):
     from pyspark.ml.linalg import Vectors
     scored = spark.createDataFrame([(Vectors.dense(0.25, 0.75),)], ["probability"])
-    row = models.class_probabilities(scored, one_vs_rest=False).first()
+    row = models.class_probabilities(scored).first()
     assert (row.p_sell, row.p_hold, row.p_buy) == (0.25, 0.75, 0.0)
 
 
