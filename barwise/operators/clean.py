@@ -157,21 +157,20 @@ def quarter_starts(bars: DataFrame, first_year: int = 2015, months: int = 3) ->
     """Rebalance dates: every ``months`` months from January of ``first_year``, rolled
     forward to the next date on which any ticker has a bar.
 
-    Candidate month starts come from a ``sequence`` over the panel span, and the
-    roll-forward is a ``min`` of later trading dates found through a join on the
-    month the trading day falls in or after, so no unbounded search is needed.
+    Candidate month starts come from a ``sequence`` over the panel span; each one is
+    rolled forward to the next trading day, however far away it is.
     """
     dates = panel_dates(bars)
     span = dates.agg(F.max("date").alias("hi"))
     starts = span.select(F.explode(F.sequence(
         F.make_date(F.lit(first_year), F.lit(1), F.lit(1)), F.col("hi"),
         F.expr(f"INTERVAL {months} MONTH"))).alias("anchor"))
-    # The next trading day after a month start falls in the same or the next month.
-    keyed = dates.withColumn("m", F.trunc("date", "month"))
-    cand = starts.select("anchor", F.explode(F.array(F.col("anchor"), F.add_months("anchor", 1))).alias("m"))
-    rolled = cand.join(keyed, "m").filter(F.col("date") >= F.col("anchor")) \
-        .groupBy("anchor").agg(F.min("date").alias("end_date"))
-    return rolled.select("end_date").distinct()
+    # Every calendar day leads to the next trading day; both lists are as long as the calendar.
+    before = F.lag("date").over(Window.orderBy("date"))
+    first = F.least("date", F.make_date(F.lit(first_year), F.lit(1), F.lit(1)))
+    days = dates.select(F.col("date").alias("end_date"), F.coalesce(F.date_add(before, 1), first).alias("from"))
+    days = days.select("end_date", F.explode(F.sequence("from", "end_date")).alias("anchor"))
+    return starts.join(days, "anchor").select("end_date").distinct()
 
 
 def trailing_window(bars: DataFrame, end_dates: DataFrame, days: int = 250,

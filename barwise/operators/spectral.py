@@ -61,9 +61,10 @@ WAVELET_COLUMNS = [f"wavelet_{band}_{stat}" for band in WAVELET_BANDS for stat i
 
 
 def _dwt_step(x: np.ndarray):
-    """One periodised analysis step over the rows of ``x`` (batch x length)."""
-    n = x.shape[1]
-    idx = (2 * np.arange(n // 2)[:, None] + np.arange(len(DB4_LOW))[None, :]) % n
+    """One analysis step over the rows of ``x`` (batch x length), mirrored at both ends."""
+    n, taps = x.shape[1], len(DB4_LOW)
+    idx = 2 * np.arange((n + taps - 1) // 2)[:, None] + 1 - np.arange(taps)
+    idx = np.where(idx < 0, -1 - idx, np.where(idx >= n, 2 * n - 1 - idx, idx))
     win = x[:, idx]
     return win @ DB4_LOW, win @ DB4_HIGH
 

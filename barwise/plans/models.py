@@ -4,13 +4,13 @@ out-of-fold predictions, meta-labelling and ensemble voting."""
 from __future__ import annotations
 
 import hashlib
-from datetime import timedelta
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.operators import boosting, clean
@@ -20,6 +20,7 @@ from barwise.operators.bundles import Bundle, load_bundle, save_bundle
 from barwise.plans import dataset, labels, panel
 from barwise.plans.dataset import HEADLINE_FEATURES
 from barwise.plans.labels import TRIPLE_BARRIER_LABELS_SQL
+from barwise.sources.versions import new_version, newest_version
 from barwise.session import checkpoint_root, fresh_state_dir, materialize
 
 KEYS = md.KEYS
@@ -247,16 +248,52 @@ SELECT ticker, date, CASE WHEN date >= cut THEN 'test' ELSE 'train' END AS role
 
 # ---------------------------------------------------------------- model-driven signals
 
-# A training row must be this many days older than the model, so its 10-bar label has closed.
-EMBARGO_DAYS = 15
+# Bars after which a training label has closed, and weeks of history before the first signals.
+LABEL_BARS, SKIPPED_WEEKS = 10, 100
+# Table that completes a dataset version.
+REPORT = "report"
+
+
+def build_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Build all tables from exchange export to labelled training set and publish them as one new version.
+
+    Returns rows, tickers and dates of each table as read back.  An export without bars
+    publishes nothing and returns no rows.
+    """
+    bars = panel.load_daily_bars(spark, root)
+    schema = "stage string, n_rows long, n_tickers long, first_date date, last_date date"
+    if bars.isEmpty():
+        return spark.createDataFrame([], schema)
+    path = new_version(spark, f"{checkpoint_root(spark)}/barwise/datasets/{hashlib.sha256(root.encode()).hexdigest()[:16]}")
+    features = training_rows(spark, root).join(panel.exclude_tickers(spark, root).select(*KEYS).distinct(), KEYS, "left_semi")
+    known = [c for c in features.columns if not c.startswith("tbm_")]
+    targets = labels.triple_barrier_labels(spark, root)
+    stages = {"bars": bars, "enriched": panel.enrich_bars_with_rate(spark, root), "adjusted": panel.normalize_prices(spark, root),
+              "features": features,
+              "dataset": features.select(*known).join(targets.select(*KEYS, *[c for c in targets.columns if c.startswith("tbm_")]), KEYS)}
+    for stage, table in stages.items():
+        table.write.parquet(f"{path}/{stage}")
+    extents = [spark.read.parquet(f"{path}/{stage}").agg(
+        F.lit(stage).alias("stage"), F.count(F.lit(1)).alias("n_rows"), F.count_distinct("ticker").alias("n_tickers"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date")) for stage in stages]
+    # The report is written last and marks the version as complete.
+    reduce(DataFrame.unionByName, extents).coalesce(1).write.parquet(f"{path}/{REPORT}")
+    return spark.read.schema(schema).parquet(f"{path}/{REPORT}")
+
+
+def read_dataset(spark: SparkSession, root: str, stage: str = "dataset") -> DataFrame | None:
+    """A stage table of the newest complete dataset, or None."""
+    store = f"{checkpoint_root(spark)}/barwise/datasets/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    path = newest_version(spark, store, f"{REPORT}/_SUCCESS")
+    return path and spark.read.parquet(f"{path}/{stage}")
 
 
 def weekly_signal_dates(spark: SparkSession, root: str) -> DataFrame:
-    """The last trading date of every calendar week that has closed labels before it."""
-    first = training_rows(spark, root).agg(F.min("date")).first()[0]
-    days = panel.bars(spark, root).select("date").distinct()
-    weekly = days.groupBy(F.date_trunc("week", F.col("date").cast("timestamp")).alias("w")).agg(F.max("date").alias("signal_date"))
-    return weekly.filter(F.date_sub("signal_date", EMBARGO_DAYS) > F.lit(first)).select("signal_date")
+    """The last trading date of every week that ends on Monday, after the first ``SKIPPED_WEEKS`` weeks."""
+    week = F.next_day(F.date_sub("date", 1), "MON")
+    weekly = panel.bars(spark, root).groupBy(week.alias("week")).agg(F.max("date").alias("signal_date"))
+    first = weekly.agg(F.date_add(F.min("week"), 7 * SKIPPED_WEEKS)).scalar()
+    return weekly.where(F.col("week") >= first).select("signal_date")
 
 
 def model_signals(spark: SparkSession, root: str) -> DataFrame:
@@ -268,20 +305,25 @@ def model_signals(spark: SparkSession, root: str) -> DataFrame:
     """
     data = training_rows(spark, root)
     inputs = md.assembler(md.feature_columns(data))
+    closed = F.lead("date", LABEL_BARS).over(Window.partitionBy("ticker").orderBy("date")).alias("closed")
+    bars = panel.bars(spark, root).select(*KEYS).distinct().select(*KEYS, closed)
     rows = inputs.transform(data.withColumn("label", md.class_index(F.col(md.TARGET)))).select(*KEYS, "label", "features")
-    sums = (rows.groupBy("date", "label").agg(Summarizer.metrics("count", "sum", "normL2").summary(F.col("features")).alias("s"))
+    # A row teaches the model only after the ticker's bars that decide its label.
+    sums = (rows.join(bars, KEYS).where("closed is not null").groupBy(F.col("closed").alias("date"), "label").agg(Summarizer.metrics("count", "sum", "normL2").summary(F.col("features")).alias("s"))
             .select("date", "label", "s.*").orderBy("date").collect())
     weeks = sorted(r[0] for r in weekly_signal_dates(spark, root).collect())
     width = len(inputs.getInputCols())
     counts, totals, squares = np.zeros(3), np.zeros((3, width)), np.zeros((3, width))
     models, at = {}, 0
     for week in weeks:
-        while at < len(sums) and sums[at].date < week - timedelta(days=EMBARGO_DAYS):
+        while at < len(sums) and sums[at].date < week:
             k = int(sums[at].label)
             counts[k] += sums[at]["count"]
             totals[k] += sums[at]["sum"].toArray()
             squares[k] += sums[at].normL2.toArray() ** 2
             at += 1
+        if not counts.any():
+            continue
         n = np.maximum(counts, 1)[:, None]
         mean = totals / n
         spread = np.maximum(squares / n - mean ** 2, 1e-9 * (1 + mean ** 2))
@@ -297,7 +339,7 @@ def model_signals(spark: SparkSession, root: str) -> DataFrame:
                 signals.append(int(np.argmax(score)) - 1)
             yield frame.assign(signal=signals)
 
-    weekly = F.broadcast(spark.createDataFrame([(w,) for w in weeks], "date date"))
+    weekly = F.broadcast(spark.createDataFrame([(w,) for w in models], "date date"))
     found = (rows.join(weekly, "date", "left_semi").select("date", "ticker", vector_to_array("features").alias("inputs"))
              .mapInPandas(predict, "date date, ticker string, signal int"))
     return found.select(F.lit("naive_bayes").alias("strategy"), F.col("date").alias("signal_date"), "ticker", "signal")

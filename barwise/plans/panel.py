@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import clean
+from barwise.operators import clean, series
 from barwise.sources import market
 from barwise.sources.tables import read_table
 
@@ -107,15 +107,26 @@ def deny_list_check(spark: SparkSession, root: str) -> DataFrame:
     """Deny-list entries that match nothing: feature names absent from the
     feature table's columns and ticker names absent from the bar panel, each
     compared exactly as stored, so misspelt or mis-cased entries show up."""
-    from barwise.plans.dataset import all_features
+    from barwise.plans.dataset import all_features, with_segment_features
     names = deny_lists(spark, root)
-    columns = spark.createDataFrame([(c,) for c in all_features(spark, root).columns], "name string")
+    table = with_segment_features(all_features(spark, root), normalized(spark, root))
+    columns = spark.createDataFrame([(c,) for c in table.columns], "name string")
     tickers = bars(spark, root).select(F.col("ticker").alias("name")).distinct()
     features = names.filter(F.col("list_name") == "feature_exclude").join(columns, "name", "left_anti")
     stocks = names.filter(F.col("list_name") == "stock_exclude").join(tickers, "name", "left_anti")
     return features.unionByName(stocks).select("list_name", "name")
 
 
+def price_swings(spark: SparkSession, root: str, size: float = 0.10) -> DataFrame:
+    """Up and down swings of each ticker with size and length, to choose barriers and horizons."""
+    return series.price_swings(normalized(spark, root), size)
+
+
+def rolling_drawdown(spark: SparkSession, root: str, rows: int = 100) -> DataFrame:
+    """Worst fall from a peak that a holder of each share saw within the last ``rows`` bars."""
+    return series.rolling_drawdown(normalized(spark, root), rows)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 BARS_SQL = """

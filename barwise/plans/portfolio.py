@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import clean
 from barwise.operators import portfolio as pf
+from barwise.operators.strategy import check_signals
 from barwise.plans import panel
 from barwise.plans.panel import BARS_SQL, NORMALIZED_SQL
 from barwise.session import materialize
@@ -211,6 +212,16 @@ def write_strategy_reports(spark: SparkSession, root: str, out: str) -> None:
     write_reports(strategy_report(spark, root), out)
 
 
+def check_trade_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Signals that break the strategy interface, with what is wrong with them."""
+    return check_signals(read_table(spark, root, "trade_signals"), panel.bars(spark, root))
+
+
+def trade_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every trade of each strategy with entry, exit, holding time and return before fees."""
+    return pf.trades(target_weights(spark, root), panel.normalized(spark, root))
+
+
 def compare_reports(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     from barwise.sources.reports import best_reports, typed_reports
     return best_reports(typed_reports(read_table(spark, root, "strategy_report_rows")), k)
@@ -230,3 +241,32 @@ t AS (SELECT regexp_replace(report_file, '\\.csv$', '') AS strategy,
 k AS (SELECT CAST(row_number() OVER (ORDER BY total_return DESC NULLS LAST, strategy) AS INTEGER) AS rank, * FROM t)
 SELECT * FROM k WHERE rank <= 3
 """
+
+CHECK_TRADE_SIGNALS_SQL = f"""
+WITH bars AS ({BARS_SQL}),
+g AS (SELECT strategy, signal_date, ticker, count(*) AS n, bool_or(signal IS NULL) AS missing,
+             coalesce(bool_or(signal NOT IN (-1, 0, 1)), false) AS bad, count(DISTINCT signal) AS kinds
+      FROM trade_signals GROUP BY ALL)
+SELECT strategy, signal_date, ticker, problem, n FROM (
+  SELECT *, 'null_signal' AS problem FROM g WHERE missing
+  UNION ALL SELECT *, 'bad_value' FROM g WHERE bad
+  UNION ALL SELECT *, 'conflict' FROM g WHERE kinds > 1
+  UNION ALL SELECT *, 'unknown_ticker' FROM g WHERE ticker NOT IN (SELECT ticker FROM bars)
+  UNION ALL SELECT *, 'no_trading_day' FROM g WHERE signal_date NOT IN (SELECT date FROM bars WHERE date IS NOT NULL))
+"""
+
+TRADE_LOG_SQL = f"""
+WITH w AS ({TARGET_WEIGHTS_SQL}), p AS ({NORMALIZED_SQL}),
+h AS (SELECT w.*, close, weight > 0 AS held FROM w LEFT JOIN p USING (ticker, date)),
+r AS (SELECT *, row_number() OVER s - row_number() OVER (PARTITION BY strategy, ticker, held ORDER BY date) AS run,
+             lead(date) OVER s AS next_date, lead(close) OVER s AS next_close
+      FROM h WINDOW s AS (PARTITION BY strategy, ticker ORDER BY date))
+SELECT strategy, ticker, min(date) AS entry_date, arg_max(coalesce(next_date, DATE '0001-01-01'), date) AS exit_date,
+       first(close ORDER BY date) AS entry_price,
+       last(CASE WHEN next_date IS NULL THEN close ELSE next_close END ORDER BY date) AS exit_price, count(*) AS bars
+FROM r WHERE held GROUP BY strategy, ticker, run
+"""
+TRADE_LOG_SQL = f"""
+SELECT strategy, ticker, entry_date, nullif(exit_date, DATE '0001-01-01') AS exit_date, entry_price, exit_price,
+       exit_price / entry_price - 1 AS ret, bars FROM ({TRADE_LOG_SQL})
+"""

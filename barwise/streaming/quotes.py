@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barwise.functions.joins import broadcast_if_small
 from barwise.operators import quotes as qt
-from barwise.sources.tables import path_exists, stream_table, write_once
+from barwise.sources.tables import stream_table, write_once
+from barwise.sources.versions import newest_version, publish
 
 MAIN_BOARD = "TQBR"
 CLEAN_COLUMNS = ["seq", "ticker", "last", "volume", "ts", "received_ts"]
@@ -32,34 +33,46 @@ def start_clean_quotes(stream: DataFrame, tickers: DataFrame, sink: str, checkpo
                        board: str = MAIN_BOARD, available_now: bool = True) -> StreamingQuery:
     """Append subscribed main-board quotes to ``sink``, one row per ``seq``.
 
-    Within a micro-batch the earliest delivery of a ``seq`` wins; a ``seq``
-    already in the sink (a redelivery, or a batch replayed after a restart) is
-    skipped by an anti join against the sink's partitions for the batch's
-    trade dates only, so the check reads a few days, not the whole table.
+    Every micro-batch adds the earliest delivery of each ``seq`` it holds as
+    ``batch=<id>``; a batch replayed after a restart finds itself committed.  A
+    redelivery in a later batch may still have been received earlier, so readers
+    choose among the deliveries; ``compact_clean_quotes`` does it for good.
     """
-    spark = stream.sparkSession
     subscribed = broadcast_if_small(tickers.select("ticker").distinct())
     wanted = stream.filter(F.col("class_code") == board).join(subscribed, "ticker", "left_semi")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first = qt.first_delivery(batch.select(*CLEAN_COLUMNS)).withColumn("trade_date", F.to_date("ts")).persist()
-        try:
-            dates = [r[0] for r in first.select("trade_date").distinct().collect()]
-            if not dates:
-                return
-            if path_exists(spark, sink):
-                stored = spark.read.parquet(sink).filter(F.col("trade_date").isin(dates)).select("seq")
-                first = first.join(stored, "seq", "left_anti")
-            first.write.mode("append").partitionBy("trade_date").parquet(sink)
-        finally:
-            first.unpersist()
+        write_once(qt.first_delivery(batch.select(*CLEAN_COLUMNS)), f"{sink}/batch={batch_id}")
 
     writer = wanted.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def _merged_store(sink: str) -> str:
+    return f"{sink.rstrip('/')}-merged"
+
+
+def _deliveries(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest merged quotes and all batches after them, with the ``batch`` they came by."""
+    batches = spark.read.parquet(sink).select(*CLEAN_COLUMNS, F.col("batch").cast("long"))
+    merged = newest_version(spark, _merged_store(sink))
+    if merged is None:
+        return batches
+    merged = spark.read.parquet(merged)
+    last = merged.agg(F.max("batch")).first()[0]
+    return merged.unionByName(batches.where(F.col("batch") > (-1 if last is None else last)))
+
+
 def read_clean_quotes(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*CLEAN_COLUMNS)
+    """One row per ``seq``, the delivery received first."""
+    return qt.first_delivery(_deliveries(spark, sink).select(*CLEAN_COLUMNS))
+
+
+def compact_clean_quotes(spark: SparkSession, sink: str) -> str:
+    """Write the merged quotes as a new version, so that readers need only later batches besides it."""
+    found = _deliveries(spark, sink)
+    last = found.agg(F.max("batch")).first()[0]
+    return publish(qt.first_delivery(found.select(*CLEAN_COLUMNS)).withColumn("batch", F.lit(last).cast("long")), _merged_store(sink))
 
 
 # ---------------------------------------------------------------- latest prices

@@ -40,7 +40,7 @@ def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            s = s.astype("datetime64[us]").astype(str)
+            s = s.astype("datetime64[us]").astype(str).where(s.notna(), None)
         elif s.dtype == object:
             s = s.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else str(v))
         elif pd.api.types.is_bool_dtype(s):

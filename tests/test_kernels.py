@@ -10,12 +10,15 @@ from pyspark.sql import Row
 from barwise.operators import forecast, hrp, models, quotes, spectral
 
 
-def test_wavelet_bands_keep_the_energy_of_the_segment():
-    rng = np.random.default_rng(7)
-    x = rng.normal(size=(5, 128)).cumsum(axis=1)
-    stats = spectral.wavelet_stats(x)
-    energy = stats[:, [0, 3, 6, 9]].sum(axis=1)
-    assert np.allclose(energy, (x * x).sum(axis=1), rtol=1e-10)
+def test_wavelet_bands_equal_filters_over_mirrored_ends():
+    x = np.random.default_rng(7).normal(size=128).cumsum()
+    bands, approx = [], x
+    for _ in range(3):
+        mirrored = np.pad(approx, 7, mode="symmetric")
+        low, high = (np.convolve(mirrored, taps)[8:14 + len(approx):2] for taps in (spectral.DB4_LOW, spectral.DB4_HIGH))
+        bands, approx = [high, *bands], low
+    expected = [value for band in (approx, *bands) for value in ((band ** 2).sum(), band.std(), band.mean())]
+    assert np.allclose(spectral.wavelet_stats(x[None, :])[0], expected)
 
 
 def test_wavelet_high_pass_kills_constants():

@@ -5,6 +5,7 @@ several files that land in two drops; the stream is stopped after the first
 drop and restarted on the same checkpoint for the second.
 """
 
+import datetime
 import os
 import uuid
 
@@ -14,7 +15,7 @@ import pytest
 from barwise.operators import news as nw
 from barwise.operators import quotes as qt
 from barwise.plans import panel
-from barwise.sources.tables import read_table
+from barwise.sources.tables import SCHEMAS, read_table
 from barwise.streaming import news as sn
 from barwise.streaming import quotes as sq
 from tests.compare import assert_same, duckdb_frame, scale_dir
@@ -55,14 +56,23 @@ def test_clean_quotes_resume(spark, landed):
                      lambda: sq.read_clean_quotes(spark, out))
     assert got.groupBy("seq").count().filter("count > 1").count() == 0
     from barwise.plans.streams import STREAM_QUOTES_SQL
-    if root.endswith("odd"):
-        # The odd feed reuses seq for unrelated quotes placed out of arrival
-        # order; the append-only sink keeps the first copy it sees, so only
-        # the set of sequence numbers is compared there.
-        want = duckdb_frame(STREAM_QUOTES_SQL, root)
-        assert sorted(r.seq for r in got.select("seq").collect()) == sorted(want["seq"].tolist())
-    else:
-        assert_same(got, STREAM_QUOTES_SQL, root)
+    assert_same(got, STREAM_QUOTES_SQL, root)
+    # Merging the batches changes nothing, also when more arrive after it.
+    sq.compact_clean_quotes(spark, out)
+    assert_same(sq.read_clean_quotes(spark, out), STREAM_QUOTES_SQL, root)
+
+
+def test_a_later_batch_may_hold_the_first_delivery(spark, scratch_dir):
+    base, schema = f"{scratch_dir}/late-{uuid.uuid4().hex}", SCHEMAS["quotes"]
+    at = [datetime.datetime(2024, 12, 2, 10, minute) for minute in range(4)]
+    start = lambda: sq.start_clean_quotes(sq.quote_stream(spark, f"{base}/in"), spark.createDataFrame([("ABCD",)], "ticker string"),
+                                          f"{base}/out", f"{base}/state")
+    for price, received in ((1.0, 2), (2.0, 1), (3.0, 3)):
+        spark.createDataFrame([(7, "ABCD", "TQBR", price, 1, at[0], at[received])], schema).write.mode("append").parquet(f"{base}/in")
+        start().awaitTermination()
+        if received == 1:
+            sq.compact_clean_quotes(spark, f"{base}/out")
+    assert [(r.seq, r.last, r.received_ts) for r in sq.read_clean_quotes(spark, f"{base}/out").collect()] == [(7, 2.0, at[1])]
 
 
 def test_last_prices_resume(spark, landed):
