@@ -34,7 +34,7 @@ from barwise.llm.storage import written
 # Ratio between the largest and the smallest set size of one size class.
 CLASS_RATIO = 1.6
 # Equal groups that two linked sets have at least; all but one may be left out.
-SHARED_GROUPS = 5
+SHARED_GROUPS = 16
 # Most n-grams for each coordinate of a count vector, on average; children of an R-tree node.
 COUNTED, FANOUT = 5.6, 32
 # Largest part of a family, or of the texts with equal contents, that one task compares: texts and their bytes.
@@ -72,8 +72,8 @@ def count_vector(items: np.ndarray) -> np.ndarray:
     """N-grams by hash, in a power of two of coordinates that follows the size of the set."""
     width = 1 << max(3, math.ceil(math.log2(max(1, len(items)) / COUNTED)))
     counts = np.bincount((items >> np.uint64(24) & np.uint64(width - 1)).astype(np.int64), minlength=width)
-    # Distinct hashes spread evenly; no coordinate comes near the limit of 16 bits.
-    return counts.astype(np.uint16)
+    # Distinct hashes spread evenly; no coordinate comes near the limit of 8 bits.
+    return counts.astype(np.uint8)
 
 
 def folded(vectors: list[np.ndarray]) -> np.ndarray:
@@ -172,9 +172,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
 
     described = written(source.withColumn("text_key", F.xxhash64("text")).mapInArrow(
         describe, "doc_id long, text_key long, set_key long, n_shingles long, contents array<long>, counts binary"), "jaccard")
-    distinct = described.where("n_shingles > 0").groupBy("set_key").agg(
-        F.first("contents").alias("contents"), F.first("n_shingles").alias("size"), F.first("counts").alias("counts"))
-    families = connected_components(_candidates(written(distinct, "jaccard"), percent))
+    families = connected_components(_candidates(described.where("n_shingles > 0"), percent))
     links = written(_family_links(source, described, families, width, percent), "jaccard")
     groups = connected_components(links)
     named = (described.groupBy("set_key").agg(F.min("doc_id").alias("least"))
@@ -188,23 +186,24 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
                     .alias("component_id"), "set_key", "text_key", "component"))
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+def _candidates(described: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of sets with equal group contents that join all sets which may be linked."""
     holders = Window.partitionBy("content")
-    held = (sets.select(F.explode("contents").alias("content"), "set_key")
+    held = (described.groupBy("set_key").agg(F.first("contents").alias("contents")).select(F.explode("contents").alias("content"), "set_key")
             .select("*", F.count("*").over(holders).alias("holders"), F.sum(F.xxhash64("set_key").cast("decimal(20,0)")).over(holders).alias("who"))
             .where("holders > 1"))
     rank = F.row_number().over(Window.partitionBy("set_key").orderBy(F.desc("holders"), "content"))
     # Near copies share many contents.  Of those with the same holders, each holder keeps the one that comes last.
     held = (held.withColumn("rank", rank).where(F.col("rank") >= SHARED_GROUPS)
             .groupBy("set_key", "who").agg(F.max("content").alias("content"), F.first("holders").alias("holders")))
-    points = held.join(sets.select("set_key", "size", "counts"), "set_key")
+    sets = described.groupBy("set_key").agg(F.first("n_shingles").alias("size"), F.first("counts").alias("counts"))
+    points = held.join(sets, "set_key")
     dealt = _dealt(points, "content", F.ceil(F.col("holders") / PART_TEXTS).cast("int"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, "task"):
             keys, part = run.column("set_key").to_numpy(), run.column("part").to_numpy()
-            counts = folded([np.frombuffer(c, np.uint16) for c in run.column("counts").to_pylist()])
+            counts = folded([np.frombuffer(c, np.uint8) for c in run.column("counts").to_pylist()])
             found = close_points(counts, run.column("size").to_numpy(), percent, part if len(set(part)) > 1 else None)
             yield _pairs(keys, found)
 
