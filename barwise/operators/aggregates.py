@@ -45,20 +45,41 @@ def feature_stats(df: DataFrame, col: str, bounds: dict[str, tuple[float | None,
     return stats
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+# Share of the rows by which an estimated quantile may miss its rank.
+RANK_ERROR = 1e-4
+
+
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row per feature: n, mean, sample std, min, interpolated quartiles, max.
 
-    A feature with no values still gets a row with n = 0.
+    A feature with no values still gets a row with n = 0.  Quartiles are exact: a first pass
+    estimates a narrow range of values around each of them, a second one counts what lies
+    below the ranges and sorts only the values inside.  ``df`` is read twice.
     """
     long = df.select(*[F.col(c).cast("double") for c in cols]).unpivot([], cols, "feature", "value")
     v = F.col("value")
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    agg = long.groupBy("feature").agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-        q.alias("_q"), F.max(v).alias("max"),
-    )
-    return agg.select("feature", "n", "mean", "std", "min",
-                      F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
+    near = [min(max(q + side * 2 * RANK_ERROR, 0.0), 1.0) for q in QUARTILES for side in (-1, 1)]
+    stats = long.groupBy("feature").agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"),
+        F.percentile_approx(v, near, round(1 / RANK_ERROR)).alias("near"))
+    # One row per feature, so this side is small whatever the number of rows.
+    ranges = F.array(*[F.struct(F.lit(i).alias("quartile"), F.col("near")[2 * i].alias("low"), F.col("near")[2 * i + 1].alias("high"))
+                       for i in range(len(QUARTILES))])
+    values = long.where(v.isNotNull()).join(F.broadcast(stats.select("feature", ranges.alias("ranges"))), "feature")
+    # Values below a range are counted as one.
+    placed = values.select("feature", "value", F.explode(F.filter("ranges", lambda r: v <= r["high"])).alias("r")).select(
+        "feature", "r.quartile", F.when(v >= F.col("r.low"), v).alias("value"))
+    order = Window.partitionBy("feature", "quartile").orderBy(F.col("value").asc_nulls_first())
+    ranked = placed.groupBy("feature", "quartile", "value").agg(F.count(F.lit(1)).alias("k")).withColumn("through", F.sum("k").over(order))
+    place = F.element_at(F.array(*map(F.lit, QUARTILES)), F.col("quartile") + 1) * (F.col("n") - 1)
+    below, above = [F.min(F.when(F.col("through") > side(F.col("place")), v)) for side in (F.floor, F.ceil)]
+    part = F.first(F.col("place") - F.floor("place"))
+    found = (ranked.join(F.broadcast(stats.select("feature", "n")), "feature").withColumn("place", place).groupBy("feature", "quartile")
+             .agg(F.when(below == above, below).otherwise(below * (1 - part) + above * part).alias("at")))
+    names = ["q25", "q50", "q75"]
+    quartiles = found.groupBy("feature").agg(*[F.max(F.when(F.col("quartile") == i, F.col("at"))).alias(name) for i, name in enumerate(names)])
+    return stats.join(quartiles, "feature", "left").select("feature", "n", "mean", "std", "min", *names, "max")
 
 
 def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:

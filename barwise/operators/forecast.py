@@ -22,6 +22,8 @@ from barwise.functions.shipping import ship_by_value
 HISTORY = 252
 HORIZONS = (1, 3, 5)
 BOUND = 0.99
+# Standard deviations on either side of a forecast that hold 95 % of a normal distribution.
+HALF_WIDTH = 1.959964
 
 
 def _residuals(d: np.ndarray, phi: np.ndarray, theta: np.ndarray):
@@ -38,7 +40,7 @@ def _residuals(d: np.ndarray, phi: np.ndarray, theta: np.ndarray):
 
 
 def fit_arma11(d: np.ndarray, steps: int = 25):
-    """Conditional-least-squares ARMA(1,1) coefficients of each row of ``d``."""
+    """Conditional-least-squares ARMA(1,1) coefficients and residuals of each row of ``d``."""
     b = d.shape[0]
     phi = np.zeros(b)
     theta = np.zeros(b)
@@ -68,50 +70,96 @@ def fit_arma11(d: np.ndarray, steps: int = 25):
         e = np.where(better[:, None], ne, e)
         jp = np.where(better[:, None], njp, jp)
         jt = np.where(better[:, None], njt, jt)
-    return phi, theta, e[:, -1]
+    return phi, theta, e
 
 
-def arima111_forecast(closes: np.ndarray, horizons=HORIZONS) -> np.ndarray:
-    """Percent change of the ARIMA(1,1,1) forecast ``h`` bars ahead from the last close."""
+def arima111_forecast(closes: np.ndarray, horizons=HORIZONS) -> tuple[np.ndarray, np.ndarray]:
+    """Prices that an ARIMA(1,1,1) expects ``h`` bars after the last close, and their standard errors.
+
+    The error ``h`` bars ahead adds up the shocks of all bars until then; a shock moves
+    the price of its own bar by 1 and that of the ``j``-th next one by
+    ``1 + (phi + theta) * (1 + phi + ... + phi^(j-1))``.
+    """
     d = np.diff(closes, axis=1)
-    phi, theta, last_e = fit_arma11(d)
-    last = closes[:, -1]
-    step = phi * d[:, -1] + theta * last_e
-    level = last + step
-    out = {1: level.copy()}
-    for h in range(2, max(horizons) + 1):
-        step = phi * step
+    phi, theta, e = fit_arma11(d)
+    step = phi * d[:, -1] + theta * e[:, -1]
+    level, moved, change = closes[:, -1], np.ones(len(d)), phi + theta
+    variance = np.zeros(len(d))
+    levels, errors = [], []
+    for _ in range(max(horizons)):
         level = level + step
-        out[h] = level.copy()
-    return np.stack([100.0 * (out[h] / last - 1.0) for h in horizons], axis=1)
+        step = phi * step
+        variance = variance + moved ** 2
+        moved = moved + change
+        change = phi * change
+        levels.append(level)
+        errors.append(np.sqrt(variance * (e * e).mean(axis=1)))
+    chosen = [h - 1 for h in horizons]
+    return np.stack(levels, axis=1)[:, chosen], np.stack(errors, axis=1)[:, chosen]
 
 
-FORECAST_COLUMNS = [f"arima_fcst_{h}" for h in HORIZONS]
+_FORECAST = T.StructType([T.StructField("price", T.ArrayType(T.DoubleType())), T.StructField("error", T.ArrayType(T.DoubleType())),
+                          T.StructField("failed", T.IntegerType())])
 
 
 def _forecast_batch(seg: pd.Series) -> pd.DataFrame:
-    out = np.full((len(seg), len(HORIZONS)), np.nan)
-    ok = seg.notna().to_numpy()
-    if ok.any():
-        y = np.stack([np.asarray(s, dtype=float) for s in seg[ok]])
+    out = pd.DataFrame({"price": None, "error": None, "failed": None}, index=range(len(seg)), dtype=object)
+    ok = np.flatnonzero(seg.notna())
+    if len(ok):
+        closes = np.stack([np.asarray(s, dtype=float) for s in seg.iloc[ok]])
         with np.errstate(all="ignore"):
-            out[ok] = arima111_forecast(y)
-    out[~np.isfinite(out)] = np.nan
-    return pd.DataFrame(out, columns=FORECAST_COLUMNS)
+            price, error = arima111_forecast(closes)
+        failed = ~(np.isfinite(price) & np.isfinite(error)).all(axis=1)
+        price[failed], error[failed] = closes[failed, -1:], 0.0
+        for name, values in (("price", price), ("error", error), ("failed", failed.astype(int))):
+            out[name] = pd.Series(list(values), index=ok, dtype=object).reindex(out.index)
+    return out
 
 
-def rolling_arima_forecast(bars: DataFrame, length: int = HISTORY) -> DataFrame:
-    """``ticker, date`` and the 1, 3 and 5-bar forecasts per bar, as percent changes from its close.
+def price_forecasts(bars: DataFrame, length: int = HISTORY) -> DataFrame:
+    """Bars with ``last``, the close before each, and the forecast ``f`` made at that point.
 
-    The model of a bar is fitted on the ``length`` closes before it; NULL until
-    there are so many or when one of them is missing.
+    ``f`` holds the expected ``price`` and its standard ``error`` for each horizon.  The model
+    is fitted on the ``length`` closes before the bar; ``f`` is NULL until there are so many or
+    when one of them is missing.  A fit without a finite answer is marked as ``failed`` and
+    expects the last close.
     """
     ship_by_value(sys.modules[__name__])
     frame = Window.partitionBy("ticker").orderBy("date").rowsBetween(-length, -1)
     seg = F.when(F.count("close").over(frame) == length, F.collect_list("close").over(frame))
-    schema = T.StructType([T.StructField(c, T.DoubleType()) for c in FORECAST_COLUMNS])
-    udf = F.pandas_udf(_forecast_batch, schema)
     return (bars.select("ticker", "date", "close", seg.alias("seg"))
-            .select("ticker", "date", udf("seg").alias("f"), (F.element_at("seg", -1) / F.col("close")).alias("step"))
-            .select("ticker", "date", *(((1 + F.col(f"f.{c}") / 100) * F.col("step") * 100 - 100).alias(c)
-                                        for c in FORECAST_COLUMNS)))
+            .select("ticker", "date", "close", F.element_at("seg", -1).alias("last"), F.pandas_udf(_forecast_batch, _FORECAST)("seg").alias("f")))
+
+
+def rolling_arima_forecast(bars: DataFrame, length: int = HISTORY) -> DataFrame:
+    """``ticker, date`` and the 1, 3 and 5-bar forecasts per bar, as percent changes from its close.
+
+    ``arima_width_*`` is the width of the 95 % interval as a share of the forecast price and
+    ``arima_failed`` marks fits that fell back on the last close.  All are NULL without a fit.
+    """
+    price, error = F.col("f.price"), F.col("f.error")
+    return price_forecasts(bars, length).select(
+        "ticker", "date", *[(F.try_divide(price[i], "close") * 100 - 100).alias(f"arima_fcst_{h}") for i, h in enumerate(HORIZONS)],
+        *[F.when(price[i] == 0, 0.0).otherwise(F.try_divide(2 * HALF_WIDTH * error[i], price[i])).alias(f"arima_width_{h}")
+          for i, h in enumerate(HORIZONS)], F.col("f.failed").alias("arima_failed"))
+
+
+def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
+    """Mean error of the forecasts against that of the last close, and how often the 95 % interval holds.
+
+    ``forecasts`` comes from ``price_forecasts``.  A forecast for horizon ``h`` made before a
+    bar is a price of the ``h``-th bar from there, that bar included; without a close there, it
+    doesn't count.  Errors are percentages of the actual close; ``coverage`` leaves failed fits out.
+    """
+    ahead = Window.partitionBy("ticker").orderBy("date")
+    sides = F.array(*[F.struct(F.lit(h).alias("horizon"), F.lead("close", h - 1).over(ahead).alias("actual"),
+                               F.col("f.price")[i].alias("price"), F.col("f.error")[i].alias("error")) for i, h in enumerate(HORIZONS)])
+    rows = (forecasts.select("ticker", "last", "f", sides.alias("sides")).where("f is not null")
+            .select("ticker", "last", "f.failed", F.explode("sides").alias("s")).select("ticker", "last", "failed", "s.*")
+            .where("actual <> 0"))
+    miss, fitted = F.abs(F.col("price") - F.col("actual")), F.col("failed") == 0
+    return rows.groupBy("ticker", "horizon").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~fitted).alias("failed"),
+        F.avg(100 * F.abs(F.col("last") - F.col("actual")) / F.col("actual")).alias("naive_error"),
+        F.avg(100 * miss / F.col("actual")).alias("model_error"),
+        F.avg(F.when(fitted, (miss <= HALF_WIDTH * F.col("error")).cast("double"))).alias("coverage"))

@@ -119,30 +119,53 @@ _W_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("ti
                           T.StructField("weight", T.DoubleType())])
 
 
-def _single_linkage_order(dist: np.ndarray) -> list[int]:
-    """Leaf order of a single-linkage tree; each merge lists its older cluster first."""
-    n = dist.shape[0]
-    d = dist.astype(float).copy()
-    np.fill_diagonal(d, np.inf)
-    members = [[i] for i in range(n)]
-    alive = np.ones(n, dtype=bool)
-    for _ in range(n - 1):
-        masked = np.where(alive[:, None] & alive[None, :], d, np.inf)
-        i, j = divmod(int(np.argmin(masked)), n)
-        i, j = min(i, j), max(i, j)
-        members[i] = members[i] + members[j]
-        d[i, :] = np.minimum(d[i, :], d[j, :])
-        d[:, i] = d[i, :]
-        d[i, i] = np.inf
-        alive[j] = False
-    return members[int(np.argmax(alive))] if n else []
+def closest_links(dist: np.ndarray) -> list[tuple[float, int, int]]:
+    """Minimum spanning tree of a distance matrix, shortest link first; ties go to the first pair.
+
+    The tree grows by the shortest link to an asset outside it, so time and memory are
+    quadratic in the assets.
+    """
+    n = len(dist)
+    outside = np.arange(1, n)
+    reach, source = dist[0, 1:].astype(float), np.zeros(max(n - 1, 0), dtype=int)
+    links = []
+    while len(outside):
+        at = np.lexsort((np.maximum(source, outside), np.minimum(source, outside), reach))[0] \
+            if (reach == reach.min()).sum() > 1 else int(np.argmin(reach))
+        new = outside[at]
+        links.append((float(reach[at]), int(min(source[at], new)), int(max(source[at], new))))
+        outside, reach, source = (np.delete(x, at) for x in (outside, reach, source))
+        d = dist[new, outside]
+        pair, old = (np.minimum(new, outside) * n + np.maximum(new, outside), np.minimum(source, outside) * n + np.maximum(source, outside))
+        nearer = (d < reach) | ((d == reach) & (pair < old))
+        reach, source = np.where(nearer, d, reach), np.where(nearer, new, source)
+    return sorted(links)
+
+
+def single_linkage(dist: np.ndarray) -> list[tuple[float, list[int], list[int]]]:
+    """Merges of a single-linkage tree: distance and both clusters, the one with the first asset on the left."""
+    home = list(range(len(dist)))
+    members = {i: [i] for i in home}
+    merges = []
+    for d, a, b in closest_links(dist):
+        first, second = sorted((home[a], home[b]))
+        left, right = members[first], members.pop(second)
+        merges.append((d, left, right))
+        members[first] = left + right
+        for i in right:
+            home[i] = first
+    return merges
+
+
+def correlation_distance(cov: np.ndarray) -> np.ndarray:
+    sd = np.sqrt(np.clip(np.diag(cov), 1e-300, None))
+    return np.sqrt((1.0 - np.clip(cov / np.outer(sd, sd), -1.0, 1.0)) / 2.0)
 
 
 def _hrp(cov: np.ndarray) -> np.ndarray:
     """Recursive bisection weights of a covariance matrix."""
-    sd = np.sqrt(np.clip(np.diag(cov), 1e-300, None))
-    corr = np.clip(cov / np.outer(sd, sd), -1.0, 1.0)
-    order = _single_linkage_order(np.sqrt(np.clip((1.0 - corr) / 2.0, 0.0, None)))
+    merges = single_linkage(correlation_distance(cov))
+    order = merges[-1][1] + merges[-1][2] if merges else list(range(len(cov)))
     w = np.ones(len(order))
     clusters = [order]
     while clusters:
@@ -166,11 +189,16 @@ def _hrp(cov: np.ndarray) -> np.ndarray:
     return w / w.sum()
 
 
+def _matrix(pdf: pd.DataFrame) -> tuple[list[str], np.ndarray]:
+    """Assets in order and their covariance matrix."""
+    m = pdf.pivot_table(index="a", columns="b", values="cov", aggfunc="first").sort_index().sort_index(axis=1)
+    return list(m.index), m.to_numpy(dtype=float)
+
+
 def _hrp_group(pdf: pd.DataFrame) -> pd.DataFrame:
     end_date = pdf["end_date"].iloc[0]
-    m = pdf.pivot_table(index="a", columns="b", values="cov", aggfunc="first").sort_index().sort_index(axis=1)
-    names = list(m.index)
-    w = _hrp(m.to_numpy(dtype=float)) if len(names) > 1 else np.ones(len(names))
+    names, m = _matrix(pdf)
+    w = _hrp(m) if len(names) > 1 else np.ones(len(names))
     return pd.DataFrame({"date": [end_date] * len(names), "ticker": names, "weight": w})
 
 
@@ -180,6 +208,26 @@ def hrp_weights(cov: DataFrame) -> DataFrame:
     return cov.groupBy("end_date").applyInPandas(_hrp_group, _W_SCHEMA)
 
 
+def _cluster_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    names, m = _matrix(pdf)
+    merges = single_linkage(correlation_distance(m))
+    return pd.DataFrame({
+        "end_date": [pdf["end_date"].iloc[0]] * len(merges), "step": range(1, len(merges) + 1), "distance": [d for d, _, _ in merges],
+        "left_assets": [[names[i] for i in sorted(left)] for _, left, _ in merges],
+        "right_assets": [[names[i] for i in sorted(right)] for _, _, right in merges]})
+
+
+def asset_clusters(cov: DataFrame) -> DataFrame:
+    """Merges of the cluster tree of each rebalance date, closest clusters first.
+
+    Two assets are ``sqrt((1 - correlation) / 2)`` apart, two clusters as far as their
+    closest members.  A date with one asset has no merges.
+    """
+    ship_by_value(sys.modules[__name__])
+    return cov.groupBy("end_date").applyInPandas(
+        _cluster_group, "end_date date, step int, distance double, left_assets array<string>, right_assets array<string>")
+
+
 def inverse_variance_weights(returns: DataFrame) -> DataFrame:
     """``date, ticker, weight`` proportional to 1 / sample variance of the window's returns."""
     v = returns.groupBy("end_date", "ticker").agg(F.var_samp("ret").alias("v")).filter(F.col("v") > 0)
@@ -261,3 +309,31 @@ def held_backtest(weights: DataFrame, prices: DataFrame, fee: float = 0.0003,
                     (F.coalesce("move", F.lit(0.0)) - fee * F.coalesce("turnover", F.lit(0.0))).alias("ret")))
     growth_all = F.exp(F.sum(F.log1p("ret")).over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)))
     return days.select("date", "ret", "turnover", growth_all.alias("growth"))
+
+
+def held_assets(windows: DataFrame, min_share: float = 0.5, days: int = 250) -> DataFrame:
+    """``end_date, ticker`` of the book bought at each rebalance date.
+
+    It holds the assets with a close on every date of the trailing window; where the window
+    has fewer than ``days * min_share`` dates, those with a close on the rebalance date.
+    """
+    dates = windows.groupBy("end_date").agg(F.count_distinct("date").alias("n_dates"))
+    closes = windows.groupBy("end_date", "ticker").agg(
+        F.count("close").alias("n_close"), F.count(F.when(F.col("date") == F.col("end_date"), F.col("close"))).alias("at_end"))
+    full = F.when(F.col("n_dates") >= days * min_share, F.col("n_close") == F.col("n_dates")).otherwise(F.col("at_end") > 0)
+    return closes.join(dates, "end_date").where(full).select("end_date", "ticker")
+
+
+def forced_sales(held: DataFrame, exits: DataFrame, ends: DataFrame) -> DataFrame:
+    """The first of the ``exits`` (``ticker, date, reason``) of every held asset between two rebalance dates.
+
+    An exit on a rebalance date concerns the book held until then.  A sold asset stays in
+    cash until the next rebalance.  On one date the first reason by name counts.
+    """
+    # One row per calendar day: the rebalance date of the book held on it.
+    following = F.coalesce(F.lead("end_date").over(Window.orderBy("end_date")), exits.agg(F.max("date")).scalar(), F.col("end_date"))
+    spans = ends.select("end_date", following.alias("until")).where("until > end_date")
+    books = spans.select("end_date", F.explode(F.sequence(F.date_add("end_date", 1), F.col("until"))).alias("date"))
+    sold = exits.join(books, "date").join(held, ["end_date", "ticker"], "left_semi")
+    return (sold.groupBy("end_date", "ticker").agg(F.min(F.struct("date", "reason")).alias("exit"))
+            .select("ticker", "exit.date", "exit.reason"))

@@ -55,6 +55,22 @@ def triple_barrier(df: DataFrame, horizons=HORIZONS, vol: str = "atr_14", event:
     return touched.select("*", *labels).drop("_up_at", "_dn_at")
 
 
+def decision_dates(df: DataFrame, horizon: int, vol: str = "atr_14", event: str = "cusum_event") -> DataFrame:
+    """``ticker, date`` and ``decided``, the date whose close settles the row's label.
+
+    That is the first touch of a barrier or else the last of the next ``horizon`` rows.  A
+    row that gets no label, or has no later row, is decided on its own date.
+    """
+    touched = first_touches(df, vol, max_horizon=horizon)
+    dates = F.collect_list("date").over(series().rowsBetween(1, horizon))
+    # The first touch; a barrier that is never touched has place 0.
+    touch = F.least(*[F.when(F.col(c) > 0, F.col(c)) for c in ("_up_at", "_dn_at")])
+    looks = (F.col(event) != 0) & F.col(vol).isNotNull()
+    return touched.select("ticker", "date", "_up_at", "_dn_at", looks.alias("looks"), dates.alias("dates")).select(
+        "ticker", "date", F.when(F.col("looks") & (F.size("dates") > 0), F.element_at("dates", F.coalesce(touch, F.lit(-1))))
+        .otherwise(F.col("date")).alias("decided"))
+
+
 def label_columns(df: DataFrame, prefix: str = "tbm_") -> list[str]:
     return [c for c in df.columns if c.startswith(prefix)]
 

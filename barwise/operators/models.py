@@ -71,6 +71,20 @@ def walk_forward_folds(df: DataFrame, folds: int = 5) -> DataFrame:
             .select(F.col("fold").cast("int"), *KEYS, "role"))
 
 
+def label_overlap(folds: DataFrame, decided: DataFrame) -> DataFrame:
+    """Training rows of each fold whose label was settled (``decided``) on or after the first test date.
+
+    ``same_day`` counts the training rows dated on that day itself.
+    """
+    starts = folds.where("role = 'test'").groupBy("fold").agg(F.min("date").alias("test_start"))
+    train = folds.where("role = 'train'").join(decided, KEYS).join(F.broadcast(starts), "fold")
+    day = F.col("test_start")
+    late = F.count_if((F.col("decided") >= day) | (F.col("date") == day))
+    return train.groupBy("fold", "test_start").agg(
+        F.count(F.lit(1)).alias("train_rows"), F.count_if(F.col("date") == day).alias("same_day"), late.alias("overlapping"),
+        (late / F.count(F.lit(1))).alias("share"))
+
+
 def holdout_split(df: DataFrame, months: int = 2) -> DataFrame:
     """``ticker, date, role``: 'test' on and after the latest date minus ``months`` calendar months."""
     cut = df.agg(F.add_months(F.max("date"), -months).alias("cut"))
@@ -319,6 +333,20 @@ def fold_classification_report(scored: DataFrame) -> DataFrame:
                     *[F.coalesce(c, F.lit(0)).alias(c) for c in calls], "auc"))
 
 
+def cutoff_counts(scored: DataFrame, proba: str, label: str, by: list[str], cutoffs=(0.5, 0.6, 0.7, 0.8, 0.9)) -> DataFrame:
+    """Right and wrong calls of ``proba >= cutoff`` against a 0/1 ``label`` in every group ``by``, with their ratios.
+
+    A ratio without a denominator is 0.
+    """
+    called, true = F.col(proba) >= F.col("cutoff"), F.col(label) == 1
+    kinds = {"tp": called & true, "fp": called & ~true, "fn": ~called & true, "tn": ~called & ~true}
+    counts = (scored.select(*by, proba, label, F.explode(F.array(*[F.lit(float(c)) for c in cutoffs])).alias("cutoff"))
+              .groupBy(*by, "cutoff").agg(*[F.count_if(kind).alias(name) for name, kind in kinds.items()]))
+    tp, fp, fn, tn = map(F.col, kinds)
+    ratios = {"precision": (tp, tp + fp), "recall": (tp, tp + fn), "accuracy": (tp + tn, tp + fp + fn + tn), "f1": (2 * tp, 2 * tp + fp + fn)}
+    return counts.select("*", *[F.coalesce(F.try_divide(part, whole), F.lit(0.0)).alias(name) for name, (part, whole) in ratios.items()])
+
+
 def threshold_metrics(pred: DataFrame, proba: str, label: str, cutoffs=(0.5, 0.6, 0.7, 0.8, 0.9)) -> DataFrame:
     """Precision, recall, F1 and the number of positive calls of ``proba >= cutoff``
     against a 0/1 ``label`` for each cutoff, from one pass of conditional sums."""

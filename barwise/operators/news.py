@@ -89,6 +89,20 @@ def news_requests(tickers: DataFrame, start: str, end: str, months: int = 3) ->
                     F.concat(F.lit("("), F.col("ticker"), F.lit(") " + SEARCH_TOPICS)).alias("query")))
 
 
+def missing_replies(requests: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Requests without a usable reply, with the number and the latest time of their failed ones.
+
+    A reply is usable when it is a JSON object with a list of articles, even an empty one.
+    """
+    articles = F.try_variant_get(F.try_parse_json("payload"), "$.articles", "variant")
+    usable = F.coalesce(F.schema_of_variant(articles).startswith("ARRAY"), F.lit(False))
+    keys = ["ticker", "date_from", "date_to"]
+    replies = payloads.groupBy(*keys).agg(F.count(F.lit(1)).alias("attempts"), F.max("fetched_ts").alias("last_fetched_ts"),
+                                          F.max(usable).alias("settled"))
+    return (requests.join(replies, keys, "left").where("settled is not true")
+            .select(*keys, "query", F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_fetched_ts"))
+
+
 # ---------------------------------------------------------------- sentiment
 
 PROBS = T.StructType([T.StructField(n, T.DoubleType()) for n in ("positive", "negative", "neutral")])
@@ -127,26 +141,29 @@ def lexicon_scorer(lang: str) -> Callable[[Column], Column]:
     return score
 
 
-def batch_model_scorer(predict: Callable, batch_size: int = 64) -> Callable[[Column], Column]:
+def batch_model_scorer(load: Callable, batch_size: int = 64) -> Callable[[Column], Column]:
     """Wrap a pretrained model as a scorer.
 
-    ``predict`` maps a NumPy array of texts to an ``(n, 3)`` array of logits in
-    the order positive, negative, neutral.  It runs Arrow-batched on executors
-    and its logits are turned into probabilities with a softmax.
+    ``load`` runs once in every Python worker and returns the model: a function from a NumPy
+    array of texts to an ``(n, 3)`` array of logits in the order positive, negative, neutral.
+    Texts reach it in batches of at most ``batch_size``; a softmax turns the logits into
+    probabilities.  A missing text is scored as an empty one.
     """
     import numpy as np
     from pyspark.ml.functions import predict_batch_udf
 
     def make():
+        model = load()
+
         def run(texts):
-            logits = np.asarray(predict(texts), dtype=float)
+            logits = np.asarray(model(texts), dtype=float)
             e = np.exp(logits - logits.max(axis=1, keepdims=True))
             p = e / e.sum(axis=1, keepdims=True)
             return {"positive": p[:, 0], "negative": p[:, 1], "neutral": p[:, 2]}
         return run
 
-    udf = predict_batch_udf(make, return_type=PROBS, batch_size=batch_size, input_tensor_shapes=None)
-    return lambda text: udf(text)
+    udf = predict_batch_udf(make, return_type=PROBS, batch_size=batch_size)
+    return lambda text: udf(F.coalesce(text, F.lit("")))
 
 
 def default_scorers() -> dict[str, Callable[[Column], Column]]:

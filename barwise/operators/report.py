@@ -79,6 +79,34 @@ def lookback_returns(equity: DataFrame, cash: float) -> DataFrame:
                       ret(F.lit(cash)).alias("inception_return_pct"))
 
 
+def lookback_comparison(equity: DataFrame, closes: DataFrame, cash: float) -> DataFrame:
+    """Return of each strategy over the usual periods up to its last date, next to equal parts of all shares.
+
+    A period starts at the strategy's latest date up to the end of the last month or year,
+    or up to 3 to 60 months before its end; without such a date it is left out.  ``all``
+    starts with ``cash`` at the first date.  A delisted share keeps its last close.
+    """
+    day = F.col("date")
+    ends = equity.groupBy("strategy").agg(F.min("date").alias("first"), F.max("date").alias("end_date"), F.max_by("equity", "date").alias("last"))
+    limits = {"mtd": F.date_sub(F.trunc("end_date", "month"), 1), "ytd": F.date_sub(F.trunc("end_date", "year"), 1)}
+    limits |= {name: F.add_months("end_date", -months) for name, months in (("3m", 3), ("6m", 6), ("1y", 12), ("3y", 36), ("5y", 60))}
+    periods = F.explode(F.array(*[F.struct(F.lit(name).alias("period"), limit.alias("limit")) for name, limit in limits.items()]))
+    bases = (equity.join(ends.select("strategy", "end_date", "last", periods.alias("p")), "strategy").where(day <= F.col("p.limit"))
+             .groupBy("strategy", "p.period", "end_date", "last").agg(F.max("date").alias("base_date"), F.max_by("equity", "date").alias("start")))
+    whole = ends.select("strategy", F.lit("all").alias("period"), "end_date", "last", F.col("first").alias("base_date"), F.lit(cash).alias("start"))
+    spans = bases.unionByName(whole)
+    known = closes.where("close is not null")
+    # One row per strategy and period: this side stays small.
+    dates = spans.select("base_date", "end_date").distinct()
+    bought = known.where("close <> 0").join(F.broadcast(dates), day == F.col("base_date")).select("ticker", "base_date", "end_date", F.col("close").alias("paid"))
+    latest = (known.join(F.broadcast(dates.select("end_date").distinct()), day <= F.col("end_date"))
+              .groupBy("ticker", "end_date").agg(F.max_by("close", "date").alias("worth")))
+    market = bought.join(latest, ["ticker", "end_date"]).groupBy("base_date", "end_date").agg((F.avg(F.col("worth") / F.col("paid")) - 1).alias("benchmark_ret"))
+    return spans.join(market, ["base_date", "end_date"], "left").select(
+        "strategy", "period", "base_date", "end_date", (F.col("last") / F.col("start") - 1).alias("ret"), "benchmark_ret",
+        (F.col("last") / F.col("start") - 1 - F.col("benchmark_ret")).alias("excess"))
+
+
 def benchmark_return(closes: DataFrame, equity: DataFrame) -> DataFrame:
     """Equal-weight buy-and-hold of every ticker over each strategy's span, in percent."""
     span = equity.groupBy("strategy").agg(F.min("date").alias("a"), F.max("date").alias("b"))

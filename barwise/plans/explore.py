@@ -7,10 +7,12 @@ panel; every operator takes any DataFrame and column list.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwise.operators import aggregates as agg
 from barwise.plans import features
-from barwise.plans.features import RETURN_STATISTICS_SQL
+from barwise.plans.features import MOVING_AVERAGE_FEATURES_SQL, RETURN_STATISTICS_SQL
+from barwise.session import materialize
 
 RETURN_FEATURES = ["ret", "log_ret", "close_std_14", "hist_vol_20", "skew_14", "kurt_14", "zscore_20", "autocorr_10_5"]
 
@@ -21,7 +23,23 @@ def feature_stats(spark: SparkSession, root: str, col: str = "zscore_20",
 
 
 def describe_features(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
-    return agg.describe(features.return_statistics(spark, root), cols or RETURN_FEATURES)
+    cols = cols or RETURN_FEATURES
+    return agg.describe(materialize(features.return_statistics(spark, root).select(*cols)), cols)
+
+
+def feature_series(spark: SparkSession, root: str, feature: str = "close_to_sma_20", tickers: list[str] | None = None,
+                   start: str | None = None, end: str | None = None, family=features.moving_average_features) -> DataFrame:
+    """``ticker, date, value`` of one feature for the chosen tickers and dates, both ends included.
+
+    ``family`` is the feature job that has the column.  Values rest on each ticker's whole
+    history, whatever the start.
+    """
+    rows = family(spark, root).select("ticker", "date", F.col(feature).cast("double").alias("value"))
+    if tickers is not None:
+        rows = rows.where(F.col("ticker").isin(tickers))
+    if start is not None:
+        rows = rows.where(F.col("date") >= F.lit(start).cast("date"))
+    return rows if end is None else rows.where(F.col("date") <= F.lit(end).cast("date"))
 
 
 def histogram(spark: SparkSession, root: str, col: str = "ret", bins: int = 50) -> DataFrame:
@@ -52,6 +70,8 @@ SELECT feature, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std
 FROM u GROUP BY feature
 """
 
+FEATURE_SERIES_SQL = f"SELECT ticker, date, close_to_sma_20 AS value FROM ({MOVING_AVERAGE_FEATURES_SQL})"
+
 HISTOGRAM_SQL = f"""
 WITH {_RS}, v AS (SELECT ret AS x FROM rs WHERE ret IS NOT NULL),
 p AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 50 AS w FROM v),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barwise.operators import clean
 from barwise.operators import hrp
 from barwise.plans import panel
-from barwise.plans.panel import TRAILING_WINDOW_SQL
+from barwise.plans.panel import BARS_SQL, LAST_TRADING_DATES_SQL, SPLITS_SQL, TRAILING_WINDOW_SQL
 from barwise.session import materialize
 
 WINDOW_DAYS = 250
@@ -29,6 +29,26 @@ def cap_weights(spark: SparkSession, root: str, cap: float = 0.10) -> DataFrame:
     return hrp.cap_weights(hrp.inverse_variance_weights(window_returns(spark, root)), cap)
 
 
+def asset_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster tree of the shares at each rebalance date, from their shrunk covariance."""
+    returns = materialize(window_returns(spark, root))
+    return hrp.asset_clusters(hrp.ledoit_wolf(returns, hrp.sample_covariance(returns)))
+
+
+def hrp_forced_exits(spark: SparkSession, root: str, days: int = WINDOW_DAYS) -> DataFrame:
+    """When the held book must sell a ticker: on its last trading date or on the trading date before a split."""
+    bars = panel.normalized(spark, root)
+    ends = clean.quarter_starts(bars)
+    last = (clean.last_trading_dates(panel.bars(spark, root)).where("not is_panel_end")
+            .select("ticker", F.col("last_date").alias("date"), F.lit("delisting").alias("reason")))
+    calendar = clean.panel_dates(bars).select("date", F.lag("date").over(Window.orderBy("date")).alias("before"))
+    events = panel.splits(spark, root).join(bars.select("ticker", "date"), ["ticker", "date"], "left_semi")
+    split = (events.join(calendar, "date").where("before is not null")
+             .select("ticker", F.col("before").alias("date"), F.lit("split").alias("reason")))
+    held = hrp.held_assets(clean.trailing_window(bars, ends, days), days=days)
+    return hrp.forced_sales(held, last.unionByName(split), ends)
+
+
 def rolling_hrp_weights(spark: SparkSession, root: str, cap: float = 0.10) -> DataFrame:
     """Quarterly HRP weights from Ledoit-Wolf shrunk covariance, capped at ``cap``."""
     returns = materialize(window_returns(spark, root))
@@ -69,6 +89,22 @@ r AS (SELECT w.end_date, w.ticker, w.date,
       FROM w SEMI JOIN ok ON ok.end_date = w.end_date AND ok.ticker = w.ticker)
 """
 
+HRP_FORCED_EXITS_SQL = f"""
+WITH w AS ({TRAILING_WINDOW_SQL}), bars AS ({BARS_SQL}), cal AS (SELECT DISTINCT date FROM bars),
+c AS (SELECT end_date, count(DISTINCT date) AS n FROM w GROUP BY ALL),
+held AS (SELECT end_date, ticker FROM w JOIN c USING (end_date) GROUP BY end_date, ticker, n
+         HAVING CASE WHEN n >= 125 THEN count(close) = n ELSE count(close) FILTER (date = end_date) > 0 END),
+e AS (SELECT end_date, lead(end_date) OVER (ORDER BY end_date) AS until FROM (SELECT DISTINCT end_date FROM w)),
+x AS (SELECT ticker, last_date AS date, 'delisting' AS reason FROM ({LAST_TRADING_DATES_SQL}) WHERE NOT is_panel_end
+      UNION ALL
+      SELECT s.ticker, (SELECT max(cal.date) FROM cal WHERE cal.date < s.date), 'split'
+      FROM ({SPLITS_SQL}) s SEMI JOIN bars b ON b.ticker = s.ticker AND b.date = s.date)
+SELECT x.ticker, x.date, x.reason
+FROM x JOIN e ON x.date > e.end_date AND (e.until IS NULL OR x.date <= e.until)
+SEMI JOIN held h ON h.end_date = e.end_date AND h.ticker = x.ticker
+QUALIFY row_number() OVER (PARTITION BY x.ticker, e.end_date ORDER BY x.date, x.reason) = 1
+"""
+
 SAMPLE_COVARIANCE_SQL = f"""
 WITH {_RETURNS}
 SELECT x.end_date, x.ticker AS a, y.ticker AS b, covar_samp(x.ret, y.ret) * 252 AS cov

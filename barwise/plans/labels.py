@@ -83,7 +83,7 @@ def _ema_step(x: str, prev: str, nn: str, cs: str, n: int, alpha: float | None =
 _CUSUM_UP = "greatest(0.0, r.up + b.ret)"
 _CUSUM_DN = "least(0.0, r.dn + b.ret)"
 
-_MARKED_CTE = f"""
+LABEL_TOUCHES_CTE = f"""
 n AS ({NORMALIZED_SQL}),
 b AS (SELECT ticker, date, close, row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn,
              close / nullif(lag(close) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS ret,
@@ -125,10 +125,10 @@ def _label(h: str) -> str:
 _LABELS = ", ".join([f"{_label(str(h))} AS tbm_{h}d" for h in lb.HORIZONS]
                     + [f"{_label('greatest(0, 4 - (isodow(date) - 1))')} AS tbm_friday"])
 
-CUSUM_EVENTS_SQL = f"WITH RECURSIVE {_MARKED_CTE} SELECT ticker, date, CAST(cusum_event AS INTEGER) AS cusum_event FROM m"
+CUSUM_EVENTS_SQL = f"WITH RECURSIVE {LABEL_TOUCHES_CTE} SELECT ticker, date, CAST(cusum_event AS INTEGER) AS cusum_event FROM m"
 
 TRIPLE_BARRIER_LABELS_SQL = f"""
-WITH RECURSIVE {_MARKED_CTE}, l AS (SELECT ticker, date, cusum_event, {_LABELS} FROM t)
+WITH RECURSIVE {LABEL_TOUCHES_CTE}, l AS (SELECT ticker, date, cusum_event, {_LABELS} FROM t)
 SELECT ticker, date, CAST(tbm_2d AS INTEGER) AS tbm_2d, CAST(tbm_10d AS INTEGER) AS tbm_10d,
        CAST(tbm_60d AS INTEGER) AS tbm_60d, CAST(tbm_friday AS INTEGER) AS tbm_friday
 FROM l
@@ -137,14 +137,14 @@ FROM l
 _LABEL_NAMES = [f"tbm_{h}d" for h in lb.HORIZONS] + ["tbm_friday"]
 
 LABEL_DISTRIBUTION_SQL = f"""
-WITH RECURSIVE {_MARKED_CTE}, l AS (SELECT {_LABELS} FROM t),
+WITH RECURSIVE {LABEL_TOUCHES_CTE}, l AS (SELECT {_LABELS} FROM t),
 u AS (UNPIVOT l ON {', '.join(_LABEL_NAMES)} INTO NAME label VALUE class),
 c AS (SELECT label, CAST(class AS INTEGER) AS class, count(*) AS n FROM u WHERE class IS NOT NULL GROUP BY ALL)
 SELECT label, class, n, round_even(100.0 * n / sum(n) OVER (PARTITION BY label), 2) AS pct FROM c
 """
 
 BARRIER_HIT_RATE_BY_TICKER_SQL = f"""
-WITH RECURSIVE {_MARKED_CTE}, l AS (SELECT ticker, cusum_event, {_label('10')} AS tbm_10d FROM t),
+WITH RECURSIVE {LABEL_TOUCHES_CTE}, l AS (SELECT ticker, cusum_event, {_label('10')} AS tbm_10d FROM t),
 c AS (SELECT ticker, CAST(tbm_10d AS INTEGER) AS tbm_10d, count(*) AS n FROM l WHERE cusum_event <> 0 GROUP BY ALL)
 SELECT ticker, tbm_10d, n, n / sum(n) OVER (PARTITION BY ticker) AS share FROM c
 """

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.operators import boosting, clean
+from barwise.operators import labels as lb
 from barwise.operators import models as md
 from barwise.operators import portfolio as pf
 from barwise.operators.bundles import Bundle, load_bundle, save_bundle
+from barwise.operators.recursive import series_kernel
 from barwise.plans import dataset, labels, panel
 from barwise.plans.dataset import HEADLINE_FEATURES
-from barwise.plans.labels import TRIPLE_BARRIER_LABELS_SQL
+from barwise.plans.labels import LABEL_TOUCHES_CTE, TRIPLE_BARRIER_LABELS_SQL
 from barwise.sources.versions import new_version, newest_version
 from barwise.session import checkpoint_root, fresh_state_dir, materialize
 
@@ -51,6 +53,13 @@ def holdout_split(spark: SparkSession, root: str, months: int = 2) -> DataFrame:
     return md.holdout_split(labels.triple_barrier_labels(spark, root), months)
 
 
+def label_overlap_check(spark: SparkSession, root: str) -> DataFrame:
+    """How many training rows of each fold learn from prices of its test period through their 10-bar label."""
+    marked = series_kernel(panel.normalized(spark, root), ["atr_14", "cusum_event"], keep=["close"])
+    decided = materialize(lb.decision_dates(marked, LABEL_BARS))
+    return md.label_overlap(md.walk_forward_folds(decided), decided)
+
+
 def sequence_windows(spark: SparkSession, root: str, lookback: int = 32) -> DataFrame:
     """Sliding ``lookback``-row sequences of the headline features, labelled by the last row."""
     return md.sequence_windows(dataset.feature_panel(spark, root), HEADLINE_FEATURES, lookback)
@@ -136,16 +145,46 @@ def save_final_model(spark: SparkSession, root: str, name: str, train: DataFrame
     save_bundle(spark, Bundle(model, features, {"kind": name, "target": md.TARGET, "top_15": ranked[:15]}), model_store(spark, root, name))
 
 
+# Estimator of each saved tree model, and whether its classes are balanced.
+TREE_MODELS = {"forest": (md.forest_estimator, True), "tree": (md.tree_estimator, False)}
+
+
+def save_final_tree_model(spark: SparkSession, root: str, name: str) -> None:
+    """Fit a forest or a single tree on all rows and save it."""
+    make, balanced = TREE_MODELS[name]
+    data = training_rows(spark, root)
+    whole = data.withColumn("label", md.class_index(F.col(md.TARGET)))
+    save_final_model(spark, root, name, md.with_balanced_weights(whole) if balanced else whole, md.feature_columns(data), make())
+
+
+def feature_importance(spark: SparkSession, root: str, edge: int = 20) -> DataFrame:
+    """Features of the saved boosted, forest and tree models by their share of the impurity decrease.
+
+    ``band`` marks the ``edge`` best and the ``edge`` last features of a model.  A model that
+    was never saved is fitted first.
+    """
+    found = []
+    for name in ("boosted", *TREE_MODELS):
+        store = model_store(spark, root, name)
+        if load_bundle(spark, store) is None:
+            boosted_folds(spark, root) if name == "boosted" else save_final_tree_model(spark, root, name)
+        bundle = load_bundle(spark, store)
+        shares = bundle.model.importances() if name == "boosted" else bundle.model.stages[-1].featureImportances.toArray()
+        ranked = sorted(zip(bundle.features, shares.tolist()), key=lambda pair: (-pair[1], pair[0]))
+        found += [(name, feature, share, rank, "top" if rank <= edge else "bottom" if rank > len(ranked) - edge else None)
+                  for rank, (feature, share) in enumerate(ranked, 1)]
+    return spark.createDataFrame(found, "model string, feature string, importance double, rank int, band string")
+
+
 def train_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fold reports of a balanced random forest and a single Gini tree; both are refitted on all rows and saved."""
     data = training_rows(spark, root)
     feats = md.feature_columns(data)
     folds = md.walk_forward_folds(data)
-    whole = data.withColumn("label", md.class_index(F.col(md.TARGET)))
     reports = []
-    for name, make, balanced in (("forest", md.forest_estimator, True), ("tree", md.tree_estimator, False)):
+    for name, (make, balanced) in TREE_MODELS.items():
         rep = md.fold_report(md.scored_folds(md.fit_fold_models(data, folds, feats, make, balanced=balanced)), folds)
-        save_final_model(spark, root, name, md.with_balanced_weights(whole) if balanced else whole, feats, make())
+        save_final_tree_model(spark, root, name)
         reports.append(rep.select(F.lit(name).alias("model"), "fold", "test_start", "test_end", "accuracy",
                                   "buy_precision"))
     return reports[0].unionByName(reports[1])
@@ -165,8 +204,8 @@ def train_mlp_classifier(spark: SparkSession, root: str, rows: int = 1000) -> Da
     return md.fold_report(md.scored_folds(runs), folds).select("fold", "test_start", "test_end", "accuracy")
 
 
-def logistic_experiment(spark: SparkSession, root: str) -> DataFrame:
-    """Buy-versus-rest logistic regression with four penalties over a two-month holdout."""
+def buy_models(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Training and test rows of a two-month holdout, scored by a buy-versus-rest logistic regression for each penalty."""
     panel = materialize(dataset.feature_panel(spark, root).dropna(subset=HEADLINE_FEATURES))
     split = md.holdout_split(panel)
     rows = (panel.join(split, KEYS)
@@ -175,10 +214,21 @@ def logistic_experiment(spark: SparkSession, root: str) -> DataFrame:
     train = md.assembler(HEADLINE_FEATURES).transform(train).persist()
     test = md.assembler(HEADLINE_FEATURES).transform(test).persist()
     n_train = train.count()
+    models = {penalty: md.logistic(penalty, n_train).fit(train) for penalty in ("none", "l1", "l2", "elasticnet")}
+    return {penalty: (model.transform(train), model.transform(test)) for penalty, model in models.items()}
+
+
+def buy_cutoff_report(spark: SparkSession, root: str) -> DataFrame:
+    """Calls of each buy model at rising probability cutoffs, on training and test rows, to choose a cutoff."""
+    scored = [rows.select(F.lit(penalty).alias("penalty"), F.lit(role).alias("role"), vector_to_array("probability")[1].alias("p"), "label")
+              for penalty, sides in buy_models(spark, root).items() for role, rows in zip(("train", "test"), sides)]
+    return md.cutoff_counts(reduce(DataFrame.unionByName, scored), "p", "label", ["penalty", "role"])
+
+
+def logistic_experiment(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and AUC of the buy models on the holdout, by penalty."""
     out = []
-    for penalty in ("none", "l1", "l2", "elasticnet"):
-        model = md.logistic(penalty, n_train).fit(train)
-        scored = model.transform(test)
+    for penalty, (_, scored) in buy_models(spark, root).items():
         acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
         out.append((penalty, acc, md.auc(scored)))
     return spark.createDataFrame(out, "penalty string, accuracy double, auc double")
@@ -240,6 +290,20 @@ SELECT CAST(fold AS INTEGER) AS fold, ticker, date,
 FROM f WHERE i < n - (4 - fold) * t
 """
 
+LABEL_OVERLAP_CHECK_SQL = f"""
+WITH RECURSIVE {LABEL_TOUCHES_CTE},
+k AS (SELECT *, row_number() OVER s AS rn, count(*) OVER (PARTITION BY ticker) AS n,
+             least(CASE WHEN up_at BETWEEN 1 AND 10 THEN up_at ELSE 10 END, CASE WHEN dn_at BETWEEN 1 AND 10 THEN dn_at ELSE 10 END) AS ahead
+      FROM t WINDOW s AS (PARTITION BY ticker ORDER BY date)),
+d AS (SELECT k.ticker, k.date, l.date AS decided
+      FROM k JOIN k l ON l.ticker = k.ticker
+       AND l.rn = CASE WHEN k.cusum_event = 0 OR k.atr_14 IS NULL THEN k.rn ELSE least(k.rn + k.ahead, k.n) END),
+f AS ({WALK_FORWARD_FOLDS_SQL}), s AS (SELECT fold, min(date) AS test_start FROM f WHERE role = 'test' GROUP BY fold)
+SELECT fold, test_start, count(*) AS train_rows, count(*) FILTER (date = test_start) AS same_day,
+       count(*) FILTER (decided >= test_start) AS overlapping, count(*) FILTER (decided >= test_start) / count(*) AS share
+FROM f JOIN s USING (fold) JOIN d USING (ticker, date) WHERE role = 'train' GROUP BY fold, test_start
+"""
+
 HOLDOUT_SPLIT_SQL = f"""
 WITH {_LABELS}, c AS (SELECT CAST(max(date) - INTERVAL 2 MONTH AS DATE) AS cut FROM lab)
 SELECT ticker, date, CASE WHEN date >= cut THEN 'test' ELSE 'train' END AS role FROM lab, c

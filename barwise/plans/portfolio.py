@@ -39,6 +39,12 @@ def returns_once(spark: SparkSession, root: str) -> DataFrame:
     return materialize(portfolio_returns(spark, root))
 
 
+def lookback_returns(spark: SparkSession, root: str, cash: float = 1_000_000.0) -> DataFrame:
+    """Each strategy's return over the usual look-back periods, next to holding all shares in equal parts."""
+    from barwise.operators import report
+    return report.lookback_comparison(returns_once(spark, root), panel.normalized(spark, root).select("ticker", "date", "close"), cash)
+
+
 def drawdowns(spark: SparkSession, root: str) -> DataFrame:
     return pf.drawdowns(returns_once(spark, root))
 
@@ -242,6 +248,27 @@ k AS (SELECT CAST(row_number() OVER (ORDER BY total_return DESC NULLS LAST, stra
 SELECT * FROM k WHERE rank <= 3
 """
 
+LOOKBACK_RETURNS_SQL = f"""
+WITH {_PR}, n AS ({NORMALIZED_SQL}),
+e AS (SELECT strategy, min(date) AS first_date, max(date) AS end_date, arg_max(equity, date) AS last FROM pr GROUP BY ALL),
+a AS (SELECT *, 'mtd' AS period, CAST(date_trunc('month', end_date) - INTERVAL 1 DAY AS DATE) AS lim FROM e
+      UNION ALL SELECT *, 'ytd', CAST(date_trunc('year', end_date) - INTERVAL 1 DAY AS DATE) FROM e
+      UNION ALL SELECT *, '3m', CAST(end_date - INTERVAL 3 MONTH AS DATE) FROM e
+      UNION ALL SELECT *, '6m', CAST(end_date - INTERVAL 6 MONTH AS DATE) FROM e
+      UNION ALL SELECT *, '1y', CAST(end_date - INTERVAL 1 YEAR AS DATE) FROM e
+      UNION ALL SELECT *, '3y', CAST(end_date - INTERVAL 3 YEAR AS DATE) FROM e
+      UNION ALL SELECT *, '5y', CAST(end_date - INTERVAL 5 YEAR AS DATE) FROM e),
+b AS (SELECT a.strategy, period, max(pr.date) AS base_date, a.end_date, last, arg_max(equity, pr.date) AS start
+      FROM a JOIN pr ON pr.strategy = a.strategy AND pr.date <= a.lim GROUP BY a.strategy, period, a.end_date, last
+      UNION ALL SELECT strategy, 'all', first_date, end_date, last, 1000000 FROM e),
+m AS (SELECT base_date, end_date, avg(worth / close) - 1 AS ret
+      FROM (SELECT d.*, n.close, (SELECT arg_max(l.close, l.date) FROM n l
+                                  WHERE l.ticker = n.ticker AND l.date <= d.end_date AND l.close IS NOT NULL) AS worth
+            FROM (SELECT DISTINCT base_date, end_date FROM b) d JOIN n ON n.date = d.base_date WHERE n.close <> 0) GROUP BY ALL)
+SELECT strategy, period, base_date, end_date, last / start - 1 AS ret, m.ret AS benchmark_ret, last / start - 1 - m.ret AS excess
+FROM b LEFT JOIN m USING (base_date, end_date)
+"""
+
 CHECK_TRADE_SIGNALS_SQL = f"""
 WITH bars AS ({BARS_SQL}),
 g AS (SELECT strategy, signal_date, ticker, count(*) AS n, bool_or(signal IS NULL) AS missing,

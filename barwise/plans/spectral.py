@@ -27,6 +27,11 @@ def rolling_arima_forecast(spark: SparkSession, root: str) -> DataFrame:
     return fc.rolling_arima_forecast(panel.normalized(spark, root))
 
 
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the forecasts of each ticker beat its last known price, by horizon."""
+    return fc.forecast_accuracy(fc.price_forecasts(panel.normalized(spark, root)))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _MAGS = ", ".join(

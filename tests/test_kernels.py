@@ -4,8 +4,10 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from barwise.operators import forecast, hrp, models, quotes, spectral
 
@@ -50,7 +52,9 @@ def test_arma_estimates_recover_the_simulated_process():
 def test_arima_forecast_of_a_straight_line_nearly_continues_it():
     # Without a constant the AR coefficient sits at its bound just below one.
     closes = (100.0 + np.arange(252.0))[None, :]
-    f = forecast.arima111_forecast(closes)[0]
+    prices, errors = forecast.arima111_forecast(closes)
+    f = 100 * (prices[0] / 351.0 - 1)
+    assert np.all(errors[0] >= 0)
     linear = np.array([100 * h / 351.0 for h in (1, 3, 5)])
     assert np.all(np.diff(f) > 0) and np.allclose(f, linear, rtol=0.05)
 
@@ -62,10 +66,94 @@ def test_hrp_weights_are_a_portfolio():
     assert np.all(w > 0) and math.isclose(w.sum(), 1.0)
 
 
-def test_single_linkage_keeps_close_assets_together():
-    d = np.array([[0, 1, 9, 9], [1, 0, 9, 9], [9, 9, 0, 2], [9, 9, 2, 0]], dtype=float)
-    order = hrp._single_linkage_order(d)
-    assert sorted(order[:2]) == [0, 1] or sorted(order[:2]) == [2, 3]
+def plain_linkage(d):
+    """Merge the two clusters with the first closest pair until one is left."""
+    clusters, merges = [[i] for i in range(len(d))], []
+    while len(clusters) > 1:
+        dist, a, b = min((d[i, j], i, j) for c in clusters for k in clusters if c is not k for i in c for j in k if i < j)
+        left, right = sorted((next(c for c in clusters if i in c) for i in (a, b)), key=min)
+        merges.append((dist, sorted(left), sorted(right)))
+        clusters = [c for c in clusters if c is not left and c is not right] + [left + right]
+    return merges
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_single_linkage_equals_plain_merging(seed):
+    # Whole numbers give many ties.
+    d = np.random.default_rng(seed).integers(1, 4 + 20 * (seed % 2), size=(14, 14)).astype(float)
+    d = np.minimum(d, d.T)
+    found = [(dist, sorted(left), sorted(right)) for dist, left, right in hrp.single_linkage(d)]
+    assert found == plain_linkage(d)
+
+
+def test_single_linkage_of_two_thousand_assets_takes_seconds():
+    import time
+    x = np.random.default_rng(1).normal(size=(250, 2000))
+    start = time.monotonic()
+    assert len(hrp.single_linkage(hrp.correlation_distance(np.cov(x, rowvar=False)))) == 1999
+    assert time.monotonic() - start < 20
+
+
+def test_forecast_errors_follow_from_the_shocks():
+    # A made-up random walk: each further bar adds the same variance.
+    closes = 1000 + np.random.default_rng(2).normal(size=(40, 253)).cumsum(axis=1)
+    _, errors = forecast.arima111_forecast(closes)
+    assert errors[:, 0].mean() == pytest.approx(1, rel=0.05)
+    assert (errors[:, 1] / errors[:, 0]).mean() == pytest.approx(math.sqrt(3), rel=0.1)
+
+
+def test_forecast_accuracy_by_hand(spark):
+    # Made-up forecasts: two fits, one of them failed.
+    day = dt.date(2024, 1, 1)
+    rows = [("T", day, 10.0, None, None), ("T", day + dt.timedelta(1), 20.0, 10.0, ([19.0, 1.0, 1.0], [1.0, 1.0, 1.0], 0)),
+            ("T", day + dt.timedelta(2), 40.0, 20.0, ([20.0, 20.0, 20.0], [0.0, 0.0, 0.0], 1))]
+    df = spark.createDataFrame(rows, "ticker string, date date, close double, last double, "
+                                     "f struct<price: array<double>, error: array<double>, failed: int>")
+    found = [tuple(r) for r in forecast.forecast_accuracy(df).collect()]
+    assert found == [("T", 1, 2, 1, 50.0, pytest.approx((5 + 50) / 2), 1.0)]
+
+
+def test_describe_selects_exact_quartiles(spark):
+    from barwise.operators.aggregates import describe
+    rng = np.random.default_rng(4)
+    columns = {"wide": rng.standard_cauchy(50_000), "tied": rng.integers(0, 3, 50_000).astype(float), "same": np.ones(50_000)}
+    table = pd.DataFrame(columns)
+    df = spark.createDataFrame(table).withColumn("none", F.lit(None).cast("double"))
+    found = {r.feature: r for r in describe(df, [*columns, "none"]).collect()}
+    for name, values in columns.items():
+        assert tuple(found[name])[5:8] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]), rel=1e-12)
+    assert tuple(found["none"])[1:] == (0, None, None, None, None, None, None, None)
+
+
+def test_model_scorer_loads_its_model_and_scores_batches(spark):
+    from barwise.operators.news import batch_model_scorer, score_articles
+
+    def load():
+        import numpy
+        words = ("up", "down", "flat")  # a made-up stand-in for a language model
+        return lambda texts: numpy.array([[5.0 * str(t).count(w) for w in words] for t in texts])
+    texts = spark.createDataFrame([("english", "up"), ("English", "down"), ("english", None), ("french", "up")],
+                                  "language string, full_text string")
+    got = [r.probs for r in score_articles(texts, {"eng": batch_model_scorer(load, 2)}).collect()]
+    assert got[0].positive > 0.98 and got[1].negative > 0.98
+    assert got[2].neutral == pytest.approx(1 / 3) and got[3] is None
+
+
+def test_cutoff_counts_by_hand(spark):
+    df = spark.createDataFrame([("a", 0.5, 1), ("a", 0.95, 0), ("a", 0.1, 1), ("a", 0.2, 0)], "side string, p double, y int")
+    got = {r.cutoff: tuple(r)[2:] for r in models.cutoff_counts(df, "p", "y", ["side"]).collect()}
+    assert got[0.5] == (1, 1, 1, 1, 0.5, 0.5, 0.5, 0.5)
+    assert got[0.9] == (0, 1, 2, 1, 0.0, 0.0, 0.25, 0.0)
+
+
+def test_missing_replies_by_hand(spark):
+    from barwise.operators.news import missing_replies
+    # Made-up replies, some of them broken.
+    replies = {"A": ['{"articles": []}', "{"], "B": ['{"articles": [{"url"', "<html>", None], "C": ["{}", '{"articles": null}', "[]"]}
+    rows = [(t, "1", "2", dt.datetime(2024, 1, 1 + i), p) for t, sent in replies.items() for i, p in enumerate(sent)]
+    payloads = spark.createDataFrame(rows, "ticker string, date_from string, date_to string, fetched_ts timestamp, payload string")
+    plan = spark.createDataFrame([(t, "1", "2", "q") for t in "ABCD"], "ticker string, date_from string, date_to string, query string")
+    assert {r.ticker: r.attempts for r in missing_replies(plan, payloads).collect()} == {"B": 3, "C": 3, "D": 0}
 
 
 def test_cap_weights_example(spark):
