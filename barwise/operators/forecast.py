@@ -103,7 +103,7 @@ _FORECAST = T.StructType([T.StructField("price", T.ArrayType(T.DoubleType())), T
 
 
 def _forecast_batch(seg: pd.Series) -> pd.DataFrame:
-    out = pd.DataFrame({"price": None, "error": None, "failed": None}, index=range(len(seg)), dtype=object)
+    found = {name: np.full(len(seg), None, dtype=object) for name in _FORECAST.names}
     ok = np.flatnonzero(seg.notna())
     if len(ok):
         closes = np.stack([np.asarray(s, dtype=float) for s in seg.iloc[ok]])
@@ -111,9 +111,9 @@ def _forecast_batch(seg: pd.Series) -> pd.DataFrame:
             price, error = arima111_forecast(closes)
         failed = ~(np.isfinite(price) & np.isfinite(error)).all(axis=1)
         price[failed], error[failed] = closes[failed, -1:], 0.0
-        for name, values in (("price", price), ("error", error), ("failed", failed.astype(int))):
-            out[name] = pd.Series(list(values), index=ok, dtype=object).reindex(out.index)
-    return out
+        for i, row in zip(ok, zip(price, error, failed)):
+            found["price"][i], found["error"][i], found["failed"][i] = row[0], row[1], int(row[2])
+    return pd.DataFrame(found)
 
 
 def price_forecasts(bars: DataFrame, length: int = HISTORY) -> DataFrame:

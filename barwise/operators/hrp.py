@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from barwise.functions.joins import broadcast_if_small
 from barwise.functions.shipping import ship_by_value
+from barwise.session import materialize
 
 PERIODS = 252
 
@@ -337,3 +338,61 @@ def forced_sales(held: DataFrame, exits: DataFrame, ends: DataFrame) -> DataFram
     sold = exits.join(books, "date").join(held, ["end_date", "ticker"], "left_semi")
     return (sold.groupBy("end_date", "ticker").agg(F.min(F.struct("date", "reason")).alias("exit"))
             .select("ticker", "exit.date", "exit.reason"))
+
+
+def transactions(weights: DataFrame, sales: DataFrame, closes: DataFrame, cash: float = 1_000_000.0, fee: float = 0.0003) -> DataFrame:
+    """Every change of a holding of a book that starts with ``cash``, net by day and ticker.
+
+    ``weights`` (``date, ticker, weight``) are the targets of each rebalance date, bought at the
+    closes of that day; ``sales`` (``ticker, date``) turn a holding into cash until the next
+    rebalance.  A ticker without a close is worth its latest one.  Commissions are ``fee``
+    times the traded amount and are paid from cash.
+
+    Equity at a rebalance depends on the commission of the one before, so one small
+    aggregation runs for each rebalance date; only its totals reach the driver.
+    """
+    spark = weights.sparkSession
+    starts = weights.select(F.col("date").alias("start")).distinct()
+    following = F.lead("start").over(Window.orderBy("start"))
+    spans = starts.select("start", F.coalesce(following, closes.agg(F.max("date")).scalar()).alias("until"), following.isNull().alias("final"))
+    days = (closes.select("date").distinct().join(spans.select("start", "until", "final", F.explode(F.sequence("start", "until")).alias("date")), "date"))
+    held = weights.select(F.col("date").alias("start"), "ticker", "weight").where("weight <> 0")
+    # Sales on a rebalance date are part of that day's rebalancing.
+    sold = (sales.join(days.where("date > start and (date < until or final)"), "date").groupBy("start", "ticker").agg(F.min("date").alias("sold")))
+    past = Window.partitionBy("start", "ticker").orderBy("date")
+    price = F.last("close", ignorenulls=True).over(past)
+    # For each unit of equity at the start: ``units`` bought, ``worth`` of what is left of them on a day.
+    book = (held.join(days, "start").join(closes.select("ticker", "date", "close"), ["ticker", "date"], "left").join(sold, ["start", "ticker"], "left")
+            .withColumn("close", F.when(F.col("sold").isNull() | (F.col("date") <= F.col("sold")), F.col("close")))
+            .withColumn("price", price).withColumn("units", F.col("weight") / F.first("price").over(past)))
+    book = materialize(book.withColumn("left", F.when(F.col("date") > F.col("sold"), 0.0).otherwise(F.col("units")))
+                       .withColumn("worth", F.col("units") * F.col("price") * F.when(F.col("date") > F.col("sold"), 1 - fee).otherwise(1.0)))
+    before = book.where("date = until and not final").select(F.col("until").alias("start"), "ticker", F.col("left").alias("had"), F.col("price").alias("old_price"))
+    now = book.where("date = start").select("start", "ticker", "weight", "price", F.col("units").alias("has"))
+    changes = materialize(now.join(before, ["start", "ticker"], "full").select(
+        "start", "ticker", F.coalesce("weight", F.lit(0.0)).alias("weight"), F.coalesce("price", "old_price").alias("price"),
+        F.coalesce("has", F.lit(0.0)).alias("has"), F.coalesce("had", F.lit(0.0)).alias("had")))
+    worth = {(r.start, r.date): r.worth for r in book.groupBy("start", "date").agg(F.sum("worth").alias("worth"))
+             .join(spans.select("start", "until"), "start").where("date in (start, until)").select("start", "date", "worth").collect()}
+    state, equity, last = [], cash, 0.0
+    for start, until in sorted((r.start, r.until) for r in spans.collect()):
+        traded = changes.where(F.col("start") == F.lit(start)).agg(F.sum(F.abs(F.col("has") * equity - F.col("had") * last) * F.col("price"))).first()[0] or 0.0
+        # Cash after trading, commission included.
+        rest = equity * (1 - worth.get((start, start), 0.0)) - fee * traded
+        state.append((start, equity, last, rest))
+        equity, last = rest + equity * worth.get((start, until), 0.0), equity
+    scale = F.broadcast(spark.createDataFrame(state, "start date, equity double, last double, rest double"))
+    rebalanced = changes.join(scale, "start").select(
+        F.col("start").alias("date"), "ticker", "weight", (F.col("has") * F.col("equity") - F.col("had") * F.col("last")).alias("quantity"), "price", "equity")
+    value = book.groupBy("start", "date").agg(F.sum("worth").alias("worth"))
+    left = book.where("date = sold").select("start", "date", "ticker", "units", "price").join(value, ["start", "date"])
+    sales_rows = left.join(scale, "start").select("date", "ticker", F.lit(0.0).alias("weight"), (-F.col("units") * F.col("equity")).alias("quantity"), "price",
+                                                  (F.col("rest") + F.col("equity") * F.col("worth")).alias("equity"))
+    amount = F.col("quantity") * F.col("price")
+    return rebalanced.unionByName(sales_rows).where("quantity <> 0").select(
+        "date", "ticker", "weight", "quantity", "price", amount.alias("amount"), (fee * F.abs(amount)).alias("commission"), "equity")
+
+
+def trading_costs(trades: DataFrame) -> DataFrame:
+    """Number of transactions, total turnover and total commission."""
+    return trades.agg(F.count(F.lit(1)).alias("transactions"), F.sum(F.abs("amount")).alias("turnover"), F.sum("commission").alias("commission"))

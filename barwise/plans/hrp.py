@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from barwise.plans.panel import BARS_SQL, LAST_TRADING_DATES_SQL, SPLITS_SQL, TR
 from barwise.session import materialize
 
 WINDOW_DAYS = 250
+LOG = logging.getLogger(__name__)
 
 
 def window_returns(spark: SparkSession, root: str, days: int = WINDOW_DAYS) -> DataFrame:
@@ -77,6 +80,15 @@ def rolling_hrp(spark: SparkSession, root: str, cap: float = 0.10, fee: float =
     return hrp.held_backtest(weights, prices, fee, forced_exits(spark, root))
 
 
+def hrp_transactions(spark: SparkSession, root: str, cap: float = 0.10, cash: float = 1_000_000.0, fee: float = 0.0003) -> DataFrame:
+    """Purchases and sales of the held risk-parity book with their commissions; the totals are logged."""
+    weights = materialize(rolling_hrp_weights(spark, root, cap))
+    prices = panel.normalized(spark, root).select("ticker", "date", "close")
+    trades = materialize(hrp.transactions(weights, hrp_forced_exits(spark, root), prices, cash, fee))
+    LOG.info("%d transactions, turnover %s, commission %s", *hrp.trading_costs(trades).first())
+    return trades
+
+
 # ---------------------------------------------------------------- DuckDB statements of the same results
 
 _RETURNS = f"""

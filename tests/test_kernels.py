@@ -102,6 +102,17 @@ def test_forecast_errors_follow_from_the_shocks():
     assert (errors[:, 1] / errors[:, 0]).mean() == pytest.approx(math.sqrt(3), rel=0.1)
 
 
+def test_rolling_forecast_starts_after_its_history(spark):
+    closes = np.random.default_rng(3).uniform(9, 11, 40)  # made-up prices with one gap
+    rows = [("T", dt.date(2024, 1, 1) + dt.timedelta(i), None if i == 25 else float(c)) for i, c in enumerate(closes)]
+    df = spark.createDataFrame(rows, "ticker string, date date, close double")
+    found = forecast.rolling_arima_forecast(df, 20).orderBy("date").collect()
+    assert [r.arima_failed for r in found] == [None] * 20 + [0] * 6 + [None] * 14
+    price, error = forecast.arima111_forecast(closes[None, :20])
+    assert found[20].arima_fcst_5 == pytest.approx(100 * (price[0, 2] / closes[20] - 1))
+    assert found[20].arima_width_5 == pytest.approx(2 * 1.959964 * error[0, 2] / price[0, 2])
+
+
 def test_forecast_accuracy_by_hand(spark):
     # Made-up forecasts: two fits, one of them failed.
     day = dt.date(2024, 1, 1)
@@ -156,6 +167,33 @@ def test_missing_replies_by_hand(spark):
     assert {r.ticker: r.attempts for r in missing_replies(plan, payloads).collect()} == {"B": 3, "C": 3, "D": 0}
 
 
+def test_transactions_equal_a_plain_ledger(spark):
+    # Made-up closes with a gap, two rebalances and sales between, on and after them.
+    rng = np.random.default_rng(6)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range(12)]
+    closes = {(t, d): None if (t, i) in (("B", 6), ("D", 11)) else float(rng.uniform(5, 20)) for t in "ABCD" for i, d in enumerate(days)}
+    targets = {days[0]: {"A": 0.5, "B": 0.25, "C": 0.25}, days[6]: {"A": 0.3, "C": 0.3, "D": 0.4}}
+    sales = [("B", days[3]), ("C", days[6]), ("A", days[9]), ("D", days[11])]
+    fee, cash, units, worth, expected = 0.01, 1000.0, dict.fromkeys("ABCD", 0.0), {}, []
+    for d in days:
+        worth |= {t: closes[t, d] for t in "ABCD" if closes[t, d] is not None}
+        equity = cash + sum(units[t] * worth.get(t, 0) for t in units)
+        wanted = {t: targets[d].get(t, 0) * equity / worth[t] for t in units} if d in targets else \
+            {t: 0.0 if (t, d) in sales else units[t] for t in units}
+        for t in sorted(units):
+            amount = (wanted[t] - units[t]) * worth[t]
+            if wanted[t] != units[t]:
+                expected.append((d, t, targets.get(d, {}).get(t, 0.0), wanted[t] - units[t], worth[t], amount, fee * abs(amount), equity))
+                cash -= amount + fee * abs(amount)
+                units[t] = wanted[t]
+    weights = spark.createDataFrame([(d, t, w) for d, book in targets.items() for t, w in book.items()], "date date, ticker string, weight double")
+    prices = spark.createDataFrame([(t, d, c) for (t, d), c in closes.items()], "ticker string, date date, close double")
+    found = hrp.transactions(weights, spark.createDataFrame(sales, "ticker string, date date"), prices, 1000.0, fee)
+    rows = [tuple(r) for r in found.orderBy("date", "ticker").collect()]
+    assert [r[:2] for r in rows] == [r[:2] for r in expected]
+    assert np.allclose([r[2:] for r in rows], [r[2:] for r in expected])
+
+
 def test_cap_weights_example(spark):
     day = dt.date(2024, 1, 2)
     w = spark.createDataFrame([Row(date=day, ticker=t, weight=v) for t, v in (("A", 0.6), ("B", 0.3), ("C", 0.1))])
