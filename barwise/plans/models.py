@@ -4,6 +4,7 @@ out-of-fold predictions, meta-labelling and ensemble voting."""
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import numpy as np
@@ -214,8 +215,13 @@ def buy_models(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, Dat
     train = md.assembler(HEADLINE_FEATURES).transform(train).persist()
     test = md.assembler(HEADLINE_FEATURES).transform(test).persist()
     n_train = train.count()
-    models = {penalty: md.logistic(penalty, n_train).fit(train) for penalty in ("none", "l1", "l2", "elasticnet")}
-    return {penalty: (model.transform(train), model.transform(test)) for penalty, model in models.items()}
+    # Each fit is a long row of short jobs: few partitions, and all penalties side by side.
+    packed = train.coalesce(-(-n_train // md.ROWS_PER_TASK) or 1).persist()
+    penalties = ("none", "l1", "l2", "elasticnet")
+    with ThreadPoolExecutor(len(penalties)) as pool:
+        models = list(pool.map(lambda penalty: md.logistic(penalty, n_train).fit(packed), penalties))
+    packed.unpersist()
+    return {penalty: (model.transform(train), model.transform(test)) for penalty, model in zip(penalties, models)}
 
 
 def buy_cutoff_report(spark: SparkSession, root: str) -> DataFrame:
