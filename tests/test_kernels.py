@@ -332,3 +332,22 @@ def test_daily_sentiment_is_bounded_and_counts_articles(spark):
     assert -1.0 <= stats[0] <= stats[1] <= 1.0
     assert stats[2] >= stats[3] > 0
     assert daily.groupBy("ticker", "news_date").count().filter("count > 1").count() == 0
+
+
+def test_feature_importance_ranks_saved_models(spark):
+    from barwise.operators import boosting
+    from barwise.operators.bundles import Bundle, save_bundle
+    from barwise.plans import models as plans
+    names = ["a", "b", "c"]
+    trees = np.zeros((1, 3, 3), boosting.NODE)
+    trees["feature"] = -1
+    trees["feature"][0, 0, 0], trees["gain"][0, 0, 0] = 1, 2.0
+    save_bundle(spark, Bundle(boosting.BoostedModel(names, trees), names, {"kind": "boosted"}), plans.model_store(spark, "made-up", "boosted"))
+    # Made-up rows: only the last feature tells the classes apart.
+    rows = spark.createDataFrame([(1.0, float(i % 3), float(i % 2), float(i % 2), 1.0) for i in range(40)],
+                                 "a double, b double, c double, label double, weight double")
+    for name in ("forest", "tree"):
+        plans.save_final_model(spark, "made-up", name, rows, names, plans.TREE_MODELS[name][0]())
+    found = {(r.model, r["rank"]): (r.feature, r.importance, r.band) for r in plans.feature_importance(spark, "made-up", 1).collect()}
+    assert [found["boosted", i] for i in (1, 2, 3)] == [("b", 1.0, "top"), ("a", 0.0, None), ("c", 0.0, "bottom")]
+    assert found["tree", 1] == ("c", 1.0, "top") and found["forest", 1][0] == "c" and len(found) == 9
