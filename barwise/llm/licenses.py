@@ -33,7 +33,10 @@ STATEMENTS = {
     "mit": "Released under the MIT License",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
                  " associated documentation files",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+           " granted",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "unlicense": "This is free and unencumbered software released into the public domain",
 }
 
 # What tells a statement from those of similar licences, as a pattern over lower-case words.
@@ -46,6 +49,10 @@ MARKS = {
     "mpl-2.0": r"\bmozilla public license ([a-z]+ ){0,3}v?2\b",
 }
 
+# Stands between two sentences: no statement goes on after a full stop and a capital letter.
+STOP = "\uE000"
+SENTENCE_END = r"[.!?][\x22\x27)\]]*\s+(?=[A-Z])"
+
 
 def _words(text):
     return F.array_remove(F.split(F.translate(text, UPPER, LOWER), GAP), "")
@@ -57,7 +64,9 @@ def find_statements(docs: DataFrame, statements: dict[str, str] | None = None, p
 
     Blocks are overlapping runs of words across line breaks, so that a statement of up
     to twice the longest known one lies within a block wherever it is wrapped.  With
-    ``marks``, a block must also match the pattern of the label, if it has one.
+    ``marks``, the words must also stand together: within one sentence, in a stretch at
+    most an eighth longer than the statement, with half of its neighbouring words still
+    neighbours, and matching the pattern of the label, if it has one.
 
     An exact set-similarity join.  Statement words are ordered from the rarest in
     the blocks to the most common.  A block that meets the threshold holds one of the
@@ -67,7 +76,7 @@ def find_statements(docs: DataFrame, statements: dict[str, str] | None = None, p
     """
     spark: SparkSession = docs.sparkSession
     known = (spark.createDataFrame(list((statements or STATEMENTS).items()), "label string, text string")
-             .select("label", F.array_distinct(_words(F.col("text"))).alias("tokens"))
+             .select("label", _words(F.col("text")).alias("said"), F.array_distinct(_words(F.col("text"))).alias("tokens"))
              .withColumn("least", F.ceil(F.size("tokens") * percent / 100).cast("int")))
     longest = max(len(text.split()) for text in (statements or STATEMENTS).values()) + 8
     # The vocabulary is that of the statements alone, a few hundred words at most.
@@ -75,9 +84,14 @@ def find_statements(docs: DataFrame, statements: dict[str, str] | None = None, p
     fewest = known.agg(F.min("least")).first()[0]
     listed = F.array(*map(F.lit, vocabulary))
     # A text that lacks the words as a whole has no block with them.
-    able = [F.size(F.array_intersect("held", F.array(*map(F.lit, row.tokens)))) >= row.least for row in known.collect()]
-    whole = (docs.withColumn("words", _words(F.col("text"))).withColumn("held", F.array_intersect("words", listed))
-             .where(reduce(or_, able)))
+    rows = known.collect()
+    able = [F.size(F.array_intersect("held", F.array(*map(F.lit, row.tokens)))) >= row.least for row in rows]
+    # Nor has a text that lacks more of a statement's words than may be missing; the longest are looked up before it is split.
+    telling = sorted({word for row in rows for word in sorted(row.tokens, key=len)[row.least - 1:]})
+    lowered = F.lower("text")
+    whole = (docs.where(reduce(or_, [F.contains(lowered, F.lit(word)) for word in telling]))
+             .withColumn("words", _words(F.regexp_replace("text", SENTENCE_END, f" {STOP} ")))
+             .withColumn("held", F.array_intersect("words", listed)).where(reduce(or_, able)))
     blocks = whole.select("key", F.explode(F.expr(
         f"transform(sequence(0, greatest(size(words) - {2 * longest} - 1, 0), {longest}), i -> slice(words, i + 1, {3 * longest}))"
     )).alias("block"))
@@ -85,18 +99,34 @@ def find_statements(docs: DataFrame, statements: dict[str, str] | None = None, p
                    .where(F.size("held") >= fewest), "statements")
     counts = held.select(F.explode("held").alias("token")).groupBy("token").count()
     order = Window.partitionBy("label").orderBy(F.coalesce("count", F.lit(0)), "token")
-    ranked = (known.select("label", "tokens", "least", F.explode("tokens").alias("token")).join(counts, "token", "left")
+    ranked = (known.select("label", "said", "tokens", "least", F.explode("tokens").alias("token")).join(counts, "token", "left")
               .withColumn("position", F.row_number().over(order) - 1))
     prefix = ranked.where(F.col("position") <= F.size("tokens") - F.col("least"))
     pairs = (held.select("key", "block", "held", F.explode("held").alias("token"))
              .join(F.broadcast(prefix), "token")
              .where((F.size("held") >= F.col("least")) & (F.size("tokens") - F.col("position") >= F.col("least"))))
-    share = F.size(F.array_intersect("held", "tokens"))
-    marked = F.lit(True)
-    for label, pattern in (marks or {}).items():
-        marked &= (F.col("label") != label) | F.col("block").rlike(pattern)
-    return (pairs.where((share >= F.col("least")) & marked).groupBy("key", "label")
-            .agg(F.max(share / F.size("tokens")).alias("score")))
+    pairs = pairs.withColumn("share", F.size(F.array_intersect("held", "tokens"))).where("share >= least")
+    if marks is not None:
+        pairs = _together(pairs, marks).where("share >= least")
+    return pairs.groupBy("key", "label").agg(F.max(F.col("share") / F.size("tokens")).alias("score"))
+
+
+def _together(pairs: DataFrame, marks: dict[str, str]) -> DataFrame:
+    """Set ``share`` to the most words of the statement that one stretch of the block holds together."""
+    mark = F.lit("")
+    for label, pattern in marks.items():
+        mark = F.when(F.col("label") == label, pattern).otherwise(mark)
+    neighbours = "transform(sequence(1, size({0}) - 1), i -> concat({0}[i - 1], ' ', {0}[i]))"
+    return (pairs.dropDuplicates(["key", "label", "block"]).withColumn("mark", mark)
+            .withColumn("words", F.split("block", " ")).withColumn("span", F.expr("size(said) + size(said) div 8"))
+            .withColumn("steps", F.expr(neighbours.format("words"))).withColumn("known_steps", F.expr(neighbours.format("said")))
+            .withColumn("starts", F.expr("""filter(sequence(1, size(words)), i ->
+                2 * size(array_intersect(slice(steps, i, span - 1), known_steps)) >= size(array_distinct(known_steps)))"""))
+            # A stretch ends where its sentence does.
+            .withColumn("stretches", F.expr(f"""transform(transform(starts, i -> slice(words, i, span)), w ->
+                slice(w, 1, coalesce(cast(nullif(array_position(w, '{STOP}'), 0) as int) - 1, size(w))))"""))
+            .withColumn("share", F.expr("""coalesce(array_max(transform(filter(stretches, w -> array_join(w, ' ') rlike mark),
+                w -> size(array_intersect(w, tokens)))), 0)""")))
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text", percent: int = 80) -> DataFrame:

@@ -112,6 +112,27 @@ def test_wrapped_and_similar_statements(spark):
     assert {r.row.text: r.statements for r in found} == expected
 
 
+def test_scattered_words_are_no_statement(spark):
+    texts = ["He was released under the custody of MIT license holders.",
+             "This work is licensed under the GNU GPL v2, a general public license. Version 3 of our tool is out.",
+             "To work under this law, the author has, to the full extent possible, no rights, and all related copyright or"
+             " neighboring claims are waived.",
+             "Released under the Apache License. We like the MIT license."]
+    found = scan_licenses(spark.createDataFrame([(text,) for text in texts], "text string")).collect()
+    assert {r.row.text: r.statements for r in found} == dict.fromkeys(texts, [])
+
+
+def test_licence_phrases_equal_a_plain_search(spark, documents):
+    df, _ = documents
+    extra = spark.createDataFrame([(-1, "CC BY cc-by\ncc: by"), (-2, "All rights reserved, all RIGHTS  reserved é"), (None, "general\u00a0public license")],
+                                  "doc_id long, text string")
+    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    for r in scan_licenses(df.select("doc_id", "text").unionByName(extra)).collect():
+        words = re.findall(r"[0-9a-z\x80-\U0010FFFF]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.row.text or ""))
+        expected = [(i, name) for i in range(len(words)) for phrase, name in phrases.items() if tuple(words[i:i + len(phrase)]) == phrase]
+        assert (r.n_words, [tuple(p) for p in r.places]) == (len(words), expected)
+
+
 def test_statement_join_equals_all_comparisons(spark):
     from barwise.llm.licenses import STATEMENTS, find_statements
     words = {k: set(re.findall("[a-z0-9]+", v.lower())) for k, v in STATEMENTS.items()}
