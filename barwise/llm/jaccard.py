@@ -39,6 +39,13 @@ SHARED_GROUPS = 16
 COUNTED, FANOUT = 5.6, 32
 # Largest part of a family, or of the texts with equal contents, that one task compares: texts and their bytes.
 PART_TEXTS, PART_BYTES = 4000, 16 << 20
+# Group contents that a task passes on at once.
+CONTENT_ROWS = 1 << 18
+
+
+def set_key(items: np.ndarray) -> int:
+    """Hash of a whole set as a signed number; 0 for the empty set."""
+    return int(mix(np.array([mix(items).sum() + np.uint64(len(items))], np.uint64)).view(np.int64)[0]) if len(items) else 0
 
 
 def group_contents(items: np.ndarray, percent: int) -> np.ndarray:
@@ -158,21 +165,19 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, contents, counts = [], [], [], []
+            keys, sizes, counts = [], [], []
             for items in shingle_sets(encoded(batch.column("text")), width):
-                key = mix(np.array([mix(items).sum() + np.uint64(len(items))], np.uint64)) if len(items) else [0]
-                keys.append(np.array(key, np.uint64).view(np.int64)[0])
+                keys.append(set_key(items))
                 sizes.append(len(items))
-                contents.append(group_contents(items, percent).view(np.int64))
                 counts.append(count_vector(items).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(contents, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
-                ["doc_id", "text_key", "set_key", "n_shingles", "contents", "counts"])
+                 pa.array(counts, pa.binary())],
+                ["doc_id", "text_key", "set_key", "n_shingles", "counts"])
 
     described = written(source.withColumn("text_key", F.xxhash64("text")).mapInArrow(
-        describe, "doc_id long, text_key long, set_key long, n_shingles long, contents array<long>, counts binary"), "jaccard")
-    families = connected_components(_candidates(described.where("n_shingles > 0"), percent))
+        describe, "doc_id long, text_key long, set_key long, n_shingles long, counts binary"), "jaccard")
+    families = connected_components(_candidates(_contents(source, width, percent), described.where("n_shingles > 0"), percent))
     links = written(_family_links(source, described, families, width, percent), "jaccard")
     groups = connected_components(links)
     named = (described.groupBy("set_key").agg(F.min("doc_id").alias("least"))
@@ -186,12 +191,46 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
                     .alias("component_id"), "set_key", "text_key", "component"))
 
 
-def _candidates(described: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of sets with equal group contents that join all sets which may be linked."""
+def _contents(source: DataFrame, width: int, percent: int) -> DataFrame:
+    """Group contents ``(content, set_key)`` of every set, once for each task that meets the set."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
+        keys, contents, rows = [], [], 0
+
+        def taken() -> pa.RecordBatch:
+            repeated = np.repeat(np.array(keys, np.int64), [len(c) for c in contents])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(contents).view(np.int64)), pa.array(repeated)],
+                                              ["content", "set_key"])
+
+        for batch in batches:
+            for items in shingle_sets(encoded(batch.column("text")), width):
+                key = set_key(items)
+                if not len(items) or key in met:
+                    continue
+                met.add(key)
+                keys.append(key)
+                contents.append(group_contents(items, percent))
+                rows += len(contents[-1])
+                if rows >= CONTENT_ROWS:
+                    yield taken()
+                    keys, contents, rows = [], [], 0
+        if keys:
+            yield taken()
+
+    return source.select("text").mapInArrow(spread, "content long, set_key long")
+
+
+def _candidates(contents: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of sets with equal group contents that join all sets which may be linked.
+
+    A set that several tasks met has as many rows for each of its contents.  That
+    changes neither which contents have the same holders nor their common order.
+    """
     holders = Window.partitionBy("content")
-    held = (described.groupBy("set_key").agg(F.first("contents").alias("contents")).select(F.explode("contents").alias("content"), "set_key")
-            .select("*", F.count("*").over(holders).alias("holders"), F.sum(F.xxhash64("set_key").cast("decimal(20,0)")).over(holders).alias("who"))
-            .where("holders > 1"))
+    held = (contents.select("*", F.count("*").over(holders).alias("holders"),
+                            F.sum(F.xxhash64("set_key").cast("decimal(20,0)")).over(holders).alias("who"),
+                            F.min("set_key").over(holders).alias("low"), F.max("set_key").over(holders).alias("high"))
+            .where("low <> high").groupBy("content", "set_key").agg(F.first("holders").alias("holders"), F.first("who").alias("who")))
     rank = F.row_number().over(Window.partitionBy("set_key").orderBy(F.desc("holders"), "content"))
     # Near copies share many contents.  Of those with the same holders, each holder keeps the one that comes last.
     held = (held.withColumn("rank", rank).where(F.col("rank") >= SHARED_GROUPS)
