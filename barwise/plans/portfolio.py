@@ -295,5 +295,5 @@ FROM r WHERE held GROUP BY strategy, ticker, run
 """
 TRADE_LOG_SQL = f"""
 SELECT strategy, ticker, entry_date, nullif(exit_date, DATE '0001-01-01') AS exit_date, entry_price, exit_price,
-       exit_price / entry_price - 1 AS ret, bars FROM ({TRADE_LOG_SQL})
+       exit_price / nullif(entry_price, 0) - 1 AS ret, bars FROM ({TRADE_LOG_SQL})
 """

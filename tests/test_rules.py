@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barwise.operators import aggregates, diagnostics, features, forecast, hrp, models, report
+from barwise.operators import aggregates, diagnostics, features, forecast, hrp, models, portfolio, report
 from barwise.operators.diagnostics import ADF_TAU_STAR, adf_pvalue
 from barwise.operators.recursive import compute_outputs
 
@@ -70,6 +70,15 @@ def test_trade_earns_the_bar_after_its_last_weight(spark):
     assert spell.pnl == pytest.approx(1.1 * 1.2 - 1)
 
 
+def test_trade_entered_at_a_close_of_zero_has_no_return(spark):
+    weights = spark.createDataFrame([("s", t, d, float(d < 3)) for t in "AB" for d in range(1, 4)],
+                                    "strategy string, ticker string, date int, weight double")
+    bars = spark.createDataFrame([("A", 1, 0.0), ("A", 2, 1.0), ("A", 3, 2.0), ("B", 1, 4.0), ("B", 2, 0.0), ("B", 3, 5.0)],
+                                 "ticker string, date int, close double")
+    found = {r.ticker: (r.entry_price, r.exit_price, r.ret, r.bars) for r in portfolio.trades(weights, bars).collect()}
+    assert found == {"A": (0.0, 2.0, None, 2), "B": (4.0, 5.0, 0.25, 2)}
+
+
 def test_findings_are_worst_first_with_both_redundant_features(spark):
     found = diagnostics.diagnostics_report(
         spark.createDataFrame([], "feature string, label string, corr double"),
