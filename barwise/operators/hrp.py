@@ -14,7 +14,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,20 +25,26 @@ from barwise.session import materialize
 PERIODS = 252
 
 
+def _usable_closes() -> Column:
+    """Number of closes that a return can start from, and the one on the end date; no return follows from a close of 0."""
+    return F.count_if((F.col("close") != 0) | (F.col("close").isNotNull() & (F.col("date") == F.col("end_date"))))
+
+
 def window_returns(windows: DataFrame, min_share: float = 0.5, days: int = 250) -> DataFrame:
     """``end_date, ticker, date, ret`` of the assets usable in each trailing window.
 
     A window with fewer than ``days * min_share`` distinct dates is skipped; an
-    asset with a missing or NULL close on any of its window's dates is left out.
-    The first date of a window has no return.
+    asset with a missing or NULL close on any of its window's dates is left out, and
+    so is one whose close was 0 before the last date.  The first date of a window has no
+    return.
     """
     dates = windows.groupBy("end_date").agg(F.count_distinct("date").alias("n_dates"))
     dates = dates.filter(F.col("n_dates") >= days * min_share)
-    full = (windows.groupBy("end_date", "ticker").agg(F.count("close").alias("n_close"))
+    full = (windows.groupBy("end_date", "ticker").agg(_usable_closes().alias("n_close"))
             .join(dates, "end_date").filter(F.col("n_close") == F.col("n_dates")).select("end_date", "ticker"))
     rows = windows.join(full, ["end_date", "ticker"], "left_semi")
     prev = F.lag("close").over(Window.partitionBy("end_date", "ticker").orderBy("date"))
-    return rows.select("end_date", "ticker", "date", (F.col("close") / prev - 1).alias("ret"))
+    return rows.select("end_date", "ticker", "date", (F.try_divide("close", prev) - 1).alias("ret"))
 
 
 _COV_SCHEMA = T.StructType([T.StructField("end_date", T.DateType()), T.StructField("a", T.StringType()),
@@ -262,7 +268,8 @@ def held_backtest(weights: DataFrame, prices: DataFrame, fee: float = 0.0003,
     (the whole book on the first date); fees are ``fee`` times turnover.
     ``exits`` (``ticker, exit_date``) forces a holding to cash from its first
     exit date in a period until the next rebalance; the sale counts as turnover
-    of that day and pays its fee.
+    of that day and pays its fee.  A holding is worth what its closes say, also after a
+    close of 0; one bought at such a close keeps its value.
     """
     order = Window.orderBy("start")
     starts = (weights.select(F.col("date").alias("start")).distinct()
@@ -270,10 +277,7 @@ def held_backtest(weights: DataFrame, prices: DataFrame, fee: float = 0.0003,
     cal = prices.select("date").distinct()
     periods = cal.join(F.broadcast(starts), (F.col("date") >= F.col("start"))
                        & (F.col("next_start").isNull() | (F.col("date") <= F.col("next_start"))))
-    r = prices.select("ticker", "date", (F.col("close") / F.lag("close").over(
-        Window.partitionBy("ticker").orderBy("date")) - 1).alias("ret"))
-    held = (weights.withColumnRenamed("date", "start").join(periods, "start").join(r, ["ticker", "date"], "left")
-            .withColumn("ret", F.when(F.col("date") == F.col("start"), 0.0).otherwise(F.coalesce("ret", F.lit(0.0)))))
+    held = weights.withColumnRenamed("date", "start").join(periods, "start").join(prices.select("ticker", "date", "close"), ["ticker", "date"], "left")
     if exits is not None:
         first_exit = (weights.select(F.col("date").alias("start"), "ticker").join(F.broadcast(starts), "start")
                       .join(broadcast_if_small(exits), "ticker")
@@ -281,18 +285,18 @@ def held_backtest(weights: DataFrame, prices: DataFrame, fee: float = 0.0003,
                               & (F.col("next_start").isNull() | (F.col("exit_date") < F.col("next_start"))))
                       .groupBy("start", "ticker").agg(F.min("exit_date").alias("exit_date")))
         held = (held.join(first_exit, ["start", "ticker"], "left")
-                .withColumn("ret", F.when(F.col("date") > F.col("exit_date"), F.lit(0.0)).otherwise(F.col("ret"))))
+                .withColumn("close", F.when(F.col("exit_date").isNull() | (F.col("date") <= F.col("exit_date")), F.col("close"))))
     else:
         held = held.withColumn("exit_date", F.lit(None).cast("date"))
-    growth = F.exp(F.sum(F.log1p("ret")).over(Window.partitionBy("start", "ticker").orderBy("date")
-                                               .rowsBetween(Window.unboundedPreceding, 0)))
-    held = held.withColumn("value", F.col("weight") * growth).persist()
+    past = Window.partitionBy("start", "ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    growth = F.try_divide(F.last("close", ignorenulls=True).over(past), F.first("close", ignorenulls=True).over(past))
+    held = held.withColumn("value", F.col("weight") * F.coalesce(growth, F.lit(1.0))).persist()
     book = held.groupBy("start", "date").agg(F.sum("value").alias("value"))
     moves = (book.withColumn("prev", F.lag("value").over(Window.partitionBy("start").orderBy("date")))
              .filter(F.col("date") > F.col("start"))
-             .select("date", (F.col("value") / F.col("prev") - 1).alias("move")))
+             .select("date", (F.try_divide("value", "prev") - 1).alias("move")))
     drift = (held.filter(F.col("date") == F.col("next_start"))
-             .withColumn("drift", F.col("value") / F.sum("value").over(Window.partitionBy("start")))
+             .withColumn("drift", F.try_divide("value", F.sum("value").over(Window.partitionBy("start"))))
              .filter(F.col("exit_date").isNull())
              .select(F.col("next_start").alias("start"), "ticker", "drift"))
     targets = weights.select(F.col("date").alias("start"), "ticker", "weight")
@@ -302,25 +306,25 @@ def held_backtest(weights: DataFrame, prices: DataFrame, fee: float = 0.0003,
     # A holding is sold on the last bar date up to its exit date.
     sold = (held.filter(F.col("date") <= F.col("exit_date")).groupBy("start", "ticker")
             .agg(F.max("date").alias("date"), F.max_by("value", "date").alias("sold"))
-            .join(book, ["start", "date"]).select("date", (F.col("sold") / F.col("value")).alias("traded")))
+            .join(book, ["start", "date"]).select("date", F.try_divide("sold", "value").alias("traded")))
     turnover = rebalanced.unionByName(sold).groupBy("date").agg(F.sum("traded").alias("turnover"))
     days = (cal.join(starts.select("start"), cal["date"] >= F.col("start"), "left_semi")
             .join(moves, "date", "left").join(turnover, "date", "left")
             .select("date", F.coalesce("turnover", F.lit(0.0)).alias("turnover"),
                     (F.coalesce("move", F.lit(0.0)) - fee * F.coalesce("turnover", F.lit(0.0))).alias("ret")))
-    growth_all = F.exp(F.sum(F.log1p("ret")).over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)))
+    growth_all = F.product(1 + F.col("ret")).over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
     return days.select("date", "ret", "turnover", growth_all.alias("growth"))
 
 
 def held_assets(windows: DataFrame, min_share: float = 0.5, days: int = 250) -> DataFrame:
     """``end_date, ticker`` of the book bought at each rebalance date.
 
-    It holds the assets with a close on every date of the trailing window; where the window
+    It holds the assets whose returns are known on every date of the trailing window; where the window
     has fewer than ``days * min_share`` dates, those with a close on the rebalance date.
     """
     dates = windows.groupBy("end_date").agg(F.count_distinct("date").alias("n_dates"))
     closes = windows.groupBy("end_date", "ticker").agg(
-        F.count("close").alias("n_close"), F.count(F.when(F.col("date") == F.col("end_date"), F.col("close"))).alias("at_end"))
+        _usable_closes().alias("n_close"), F.count(F.when(F.col("date") == F.col("end_date"), F.col("close"))).alias("at_end"))
     full = F.when(F.col("n_dates") >= days * min_share, F.col("n_close") == F.col("n_dates")).otherwise(F.col("at_end") > 0)
     return closes.join(dates, "end_date").where(full).select("end_date", "ticker")
 
@@ -364,7 +368,7 @@ def transactions(weights: DataFrame, sales: DataFrame, closes: DataFrame, cash:
     # For each unit of equity at the start: ``units`` bought, ``worth`` of what is left of them on a day.
     book = (held.join(days, "start").join(closes.select("ticker", "date", "close"), ["ticker", "date"], "left").join(sold, ["start", "ticker"], "left")
             .withColumn("close", F.when(F.col("sold").isNull() | (F.col("date") <= F.col("sold")), F.col("close")))
-            .withColumn("price", price).withColumn("units", F.col("weight") / F.first("price").over(past)))
+            .withColumn("price", price).withColumn("units", F.try_divide("weight", F.first("price").over(past))))
     book = materialize(book.withColumn("left", F.when(F.col("date") > F.col("sold"), 0.0).otherwise(F.col("units")))
                        .withColumn("worth", F.col("units") * F.col("price") * F.when(F.col("date") > F.col("sold"), 1 - fee).otherwise(1.0)))
     before = book.where("date = until and not final").select(F.col("until").alias("start"), "ticker", F.col("left").alias("had"), F.col("price").alias("old_price"))

@@ -95,9 +95,9 @@ _RETURNS = f"""
 w AS ({TRAILING_WINDOW_SQL}),
 nd AS (SELECT end_date, count(DISTINCT date) AS n_dates FROM w GROUP BY end_date HAVING count(DISTINCT date) >= 125),
 ok AS (SELECT w.end_date, w.ticker FROM w JOIN nd USING (end_date) GROUP BY ALL
-       HAVING count(w.close) = any_value(nd.n_dates)),
+       HAVING count(*) FILTER (w.close <> 0 OR w.close IS NOT NULL AND w.date = w.end_date) = any_value(nd.n_dates)),
 r AS (SELECT w.end_date, w.ticker, w.date,
-             w.close / lag(w.close) OVER (PARTITION BY w.end_date, w.ticker ORDER BY w.date) - 1 AS ret
+             w.close / nullif(lag(w.close) OVER (PARTITION BY w.end_date, w.ticker ORDER BY w.date), 0) - 1 AS ret
       FROM w SEMI JOIN ok ON ok.end_date = w.end_date AND ok.ticker = w.ticker)
 """
 
@@ -105,7 +105,7 @@ HRP_FORCED_EXITS_SQL = f"""
 WITH w AS ({TRAILING_WINDOW_SQL}), bars AS ({BARS_SQL}), cal AS (SELECT DISTINCT date FROM bars),
 c AS (SELECT end_date, count(DISTINCT date) AS n FROM w GROUP BY ALL),
 held AS (SELECT end_date, ticker FROM w JOIN c USING (end_date) GROUP BY end_date, ticker, n
-         HAVING CASE WHEN n >= 125 THEN count(close) = n ELSE count(close) FILTER (date = end_date) > 0 END),
+         HAVING CASE WHEN n >= 125 THEN count(*) FILTER (close <> 0 OR close IS NOT NULL AND date = end_date) = n ELSE count(close) FILTER (date = end_date) > 0 END),
 e AS (SELECT end_date, lead(end_date) OVER (ORDER BY end_date) AS until FROM (SELECT DISTINCT end_date FROM w)),
 x AS (SELECT ticker, last_date AS date, 'delisting' AS reason FROM ({LAST_TRADING_DATES_SQL}) WHERE NOT is_panel_end
       UNION ALL

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from barwise.operators import aggregates, diagnostics, features, forecast, hrp, models, portfolio, report
 from barwise.operators.diagnostics import ADF_TAU_STAR, adf_pvalue
@@ -79,6 +80,18 @@ def test_trade_entered_at_a_close_of_zero_has_no_return(spark):
     assert found == {"A": (0.0, 2.0, None, 2), "B": (4.0, 5.0, 0.25, 2)}
 
 
+def test_held_book_goes_through_a_close_of_zero(spark):
+    closes = {"A": [10.0, 0.0, 5.0, 5.0], "B": [10.0, 10.0, 10.0, 10.0], "C": [0.0, 3.0, 0.0, 3.0]}
+    prices = spark.createDataFrame([(t, f"2024-01-0{i}", c) for t, row in closes.items() for i, c in enumerate(row, 1)],
+                                   "ticker string, date string, close double").withColumn("date", F.col("date").cast("date"))
+    weights = spark.createDataFrame([("2024-01-01", "A", 0.5), ("2024-01-01", "B", 0.5)],
+                                    "date string, ticker string, weight double").withColumn("date", F.col("date").cast("date"))
+    rows = hrp.held_backtest(weights, prices, fee=0.0).orderBy("date").collect()
+    assert [r.growth for r in rows] == pytest.approx([1.0, 0.5, 0.75, 0.75])
+    windows = prices.withColumn("end_date", F.lit("2024-01-04").cast("date"))
+    assert {r.ticker for r in hrp.window_returns(windows, days=4).collect()} == {"B"}
+
+
 def test_findings_are_worst_first_with_both_redundant_features(spark):
     found = diagnostics.diagnostics_report(
         spark.createDataFrame([], "feature string, label string, corr double"),
