@@ -87,6 +87,15 @@ def test_decontamination_equals_window_lookup(spark, documents):
         assert (r.n_words, r.n_hit, r.items) == (len(own), len(hit), sorted(held))
 
 
+def test_every_stretch_with_a_statement_is_compared_by_itself(spark):
+    from barwise.llm import licenses
+    said = "released under the mit license".split()
+    pairs = spark.createDataFrame([(1, "mit", " ".join(said + ["word"] * 20 + said), said, said, 4)],
+                                  "key long, label string, block string, said array<string>, tokens array<string>, least int")
+    found = licenses._together(pairs, licenses.MARKS)
+    assert [r.share for r in found.where("share = 5").collect()] == [5, 5]
+
+
 def test_licence_phrases_and_statements(spark):
     rows = [(1, "CC-BY, cc by cc\nby! All rights\n\nreserved."), (2, None), (3, ""), (4, "text\nLicensed under the APACHE License 2.0.\nmore"),
             (5, "General public licenses"), (5, "General public licenses"), (6, "this work is licensed under the gnu general public license version 3")]
