@@ -1,5 +1,7 @@
 """Rules of single operators on small rows with values worked out by hand."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -102,3 +104,15 @@ def test_findings_are_worst_first_with_both_redundant_features(spark):
         spark.createDataFrame([(f, 7) for f in "abcd"], "feature string, n long"))
     assert [(r.feature, r.other, r.n) for r in found.orderBy("position").collect()] == [
         ("a", "b", 7), ("b", "a", 7), ("d", None, 7), ("c", None, 7)]
+
+
+def test_memory_of_the_forecasts_does_not_follow_the_batch():
+    closes = 100 + np.random.default_rng(3).normal(size=(4000, 120)).cumsum(axis=1)
+    batch = pd.Series(list(closes) + [None])
+    tracemalloc.start()
+    found = forecast._forecast_batch(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * closes.nbytes
+    alone = forecast._forecast_batch(batch[3990:].reset_index(drop=True))
+    assert np.array_equal(np.stack(found.price[3990:4000]), np.stack(alone.price[:10])) and found.price[4000] is None
