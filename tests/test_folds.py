@@ -29,3 +29,8 @@ def test_sides_are_filters_without_a_shuffle(rows):
     for side in md.fold_sides(rows, md.walk_forward_folds(rows))[3]:
         plan = side._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_latest_rows_in_date_and_ticker_order(rows):
+    found = md.latest_rows(rows, 4).select("date", "ticker").collect()
+    assert sorted((r.date.day, r.ticker) for r in found) == [(10, "c"), (11, "a"), (11, "b"), (11, "c")]
