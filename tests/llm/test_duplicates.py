@@ -3,8 +3,10 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -153,3 +155,20 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.jaccard_groups(none).count() == 0
     assert repeats.remove_repeats(none).count() == 0
+
+
+def test_fingerprints_of_a_group_take_little_memory():
+    """Made-up texts of 4 MB are laid out in short runs; their windows are told apart without several copies of them."""
+    rng = np.random.default_rng(5)
+    texts = [rng.integers(97, 123, 4000, np.uint8).tobytes() for _ in range(1000)]
+    texts += texts[:10]
+    tracemalloc.start()
+    leads, again = repeats._distinct(*(laid.leads for _, laid in repeats.laid_out(texts, 400)))
+    lead_peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.reset_peak()
+    windows, twice = repeats._distinct(*(laid.windows(laid.starts(leads)) for _, laid in repeats.laid_out(texts, 400)))
+    window_peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(windows) == 1000 * 3601 and len(twice) == 10 * 3601 and len(again)
+    assert lead_peak < 80e6
+    assert window_peak < 5.5 * windows.nbytes
