@@ -351,3 +351,11 @@ def test_feature_importance_ranks_saved_models(spark):
     found = {(r.model, r["rank"]): (r.feature, r.importance, r.band) for r in plans.feature_importance(spark, "made-up", 1).collect()}
     assert [found["boosted", i] for i in (1, 2, 3)] == [("b", 1.0, "top"), ("a", 0.0, None), ("c", 0.0, "bottom")]
     assert found["tree", 1] == ("c", 1.0, "top") and found["forest", 1][0] == "c" and len(found) == 9
+
+
+def test_long_fits_are_spread_over_tasks_on_little_data(spark):
+    bars = spark.range(40).selectExpr("concat('t', id % 20) AS ticker", "date_add(date'2024-01-01', int(id)) AS date", "double(id) AS close")
+    earlier = bars.repartition("ticker")
+    expected = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert forecast.price_forecasts(earlier).rdd.getNumPartitions() == expected
+    assert spectral.stl_features(earlier).rdd.getNumPartitions() == expected
