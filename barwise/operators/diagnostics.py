@@ -211,20 +211,18 @@ def stationarity_check(df: DataFrame, features: list[str], p: float = 0.05, key:
                        order: str = "date") -> DataFrame:
     """Mean ADF p-value per feature across series; flagged when above ``p`` (a unit root is likely).
 
-    Each (feature, series) pair is one task-local group of one series' history.
+    One series' history is a group, with all its features side by side.
     """
     ship_by_value(sys.modules[__name__])
-    long = long_values(df, features, keep=[key, order])
-    schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField(key, T.StringType()),
-                           T.StructField("adf_stat", T.DoubleType()), T.StructField("p_value", T.DoubleType())])
+    wide = df.select(key, order, *[_finite(c).alias(c) for c in features])
+    schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("p_value", T.DoubleType())])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order)
-        stat = adf_stat(pdf["value"].to_numpy(dtype=float))
-        return pd.DataFrame({"feature": [pdf["feature"].iloc[0]], key: [pdf[key].iloc[0]],
-                             "adf_stat": [stat], "p_value": [adf_pvalue(stat) if stat is not None else None]})
+        stats = [(name, adf_stat(pdf[name].to_numpy(dtype=float))) for name in features]
+        return pd.DataFrame([(name, adf_pvalue(stat)) for name, stat in stats if stat is not None], columns=["feature", "p_value"])
 
-    per_series = long.groupBy("feature", key).applyInPandas(run, schema).filter(F.col("p_value").isNotNull())
+    per_series = wide.groupBy(key).applyInPandas(run, schema).filter(F.col("p_value").isNotNull())
     per_feature = per_series.groupBy("feature").agg(F.avg("p_value").alias("mean_p_value"),
                                                     F.count(F.lit(1)).alias("series"))
     return per_feature.select("feature", "mean_p_value", "series", (F.col("mean_p_value") > p).alias("non_stationary"))
