@@ -10,12 +10,17 @@ from barwise.plans import features, labels
 from barwise.plans.dataset import HEADLINE_FEATURES, HEADLINE_LABELS, feature_panel
 
 
+def kept_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The feature panel for checks that read it more than once; its windows are computed only the first time."""
+    return feature_panel(spark, root).persist()
+
+
 def leakage_check(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
-    return dg.leakage_check(feature_panel(spark, root), HEADLINE_FEATURES, HEADLINE_LABELS, threshold)
+    return dg.leakage_check(kept_panel(spark, root), HEADLINE_FEATURES, HEADLINE_LABELS, threshold)
 
 
 def redundancy_check(spark: SparkSession, root: str, threshold: float = 0.95) -> DataFrame:
-    return dg.redundancy_check(feature_panel(spark, root), HEADLINE_FEATURES, threshold)
+    return dg.redundancy_check(kept_panel(spark, root), HEADLINE_FEATURES, threshold)
 
 
 def low_variance_check(spark: SparkSession, root: str, threshold: float = 1e-4) -> DataFrame:
@@ -27,11 +32,11 @@ def stationarity_check(spark: SparkSession, root: str, p: float = 0.05) -> DataF
 
 
 def multimodality_check(spark: SparkSession, root: str, score: float = 5000.0) -> DataFrame:
-    return dg.multimodality_check(feature_panel(spark, root), HEADLINE_FEATURES, score)
+    return dg.multimodality_check(kept_panel(spark, root), HEADLINE_FEATURES, score)
 
 
 def diagnostics_report(spark: SparkSession, root: str) -> DataFrame:
-    panel = feature_panel(spark, root).persist()
+    panel = kept_panel(spark, root)
     report = dg.diagnostics_report(
         dg.leakage_check(panel, HEADLINE_FEATURES, HEADLINE_LABELS),
         dg.redundancy_check(panel, HEADLINE_FEATURES),

@@ -10,6 +10,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from barwise.operators import forecast, hrp, models, quotes, spectral
+from barwise.plans import diagnostics as diagnostics_plans
 
 
 def test_wavelet_bands_equal_filters_over_mirrored_ends():
@@ -359,3 +360,19 @@ def test_long_fits_are_spread_over_tasks_on_little_data(spark):
     expected = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert forecast.price_forecasts(earlier).rdd.getNumPartitions() == expected
     assert spectral.stl_features(earlier).rdd.getNumPartitions() == expected
+
+
+@pytest.mark.parametrize("check", ["leakage_check", "redundancy_check", "multimodality_check"])
+def test_checks_compute_the_panel_once(spark, monkeypatch, check):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    columns = [*diagnostics_plans.HEADLINE_FEATURES, *diagnostics_plans.HEADLINE_LABELS]
+    panel = spark.range(50).selectExpr(*[f"double(hash(id, '{c}', '{check}') % 97) AS `{c}`" for c in columns])
+    monkeypatch.setattr(diagnostics_plans, "feature_panel", lambda spark, root: panel.mapInPandas(count, panel.schema))
+    getattr(diagnostics_plans, check)(spark, "").collect()
+    assert seen.value == 50
