@@ -376,3 +376,15 @@ def test_checks_compute_the_panel_once(spark, monkeypatch, check):
     monkeypatch.setattr(diagnostics_plans, "feature_panel", lambda spark, root: panel.mapInPandas(count, panel.schema))
     getattr(diagnostics_plans, check)(spark, "").collect()
     assert seen.value == 50
+
+
+def test_forecasts_take_each_close_to_a_task_once(spark):
+    df = spark.createDataFrame([], "ticker string, date date, close double")
+    # Windows of closes for every bar would be as many times larger than the table as they are long.
+    assert "collect_list" not in forecast.price_forecasts(df)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_accuracy_counts_forecasts_only(spark):
+    rows = [("T", dt.date(2024, 1, 1) + dt.timedelta(i), 10.0 + i % 3) for i in range(30)]
+    fits = forecast.price_forecasts(spark.createDataFrame(rows, "ticker string, date date, close double"), 20)
+    assert {r.horizon: r.n for r in forecast.forecast_accuracy(fits).collect()} == {1: 10, 3: 8, 5: 6}
